@@ -442,3 +442,114 @@ def incremental_report(
     reported = ready.filter(F.col("file_date") <= F.lit(reported_through)).select("file_date")
     todo = ready.join(reported, "file_date", "left_anti")
     return _report(s, todo, run_ts)
+
+
+# ---------------------------------------------------------------- jobs
+#
+# The queries below run a job into a new warehouse folder under the session's
+# shared root (see :func:`fraudmart.plans.warehouse.default_root`) and return
+# the written table read back.
+
+
+def fresh_warehouse(spark: SparkSession, name: str, root: str | None = None):
+    """A new, empty warehouse folder for one run of ``name``."""
+    import uuid
+
+    from fraudmart.plans.warehouse import Warehouse, default_root
+
+    base = (root or default_root(spark)).rstrip("/")
+    return Warehouse(spark, f"{base}/runs/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def feeds_of(s: Sources):
+    from fraudmart.plans.daily import Feeds
+
+    return Feeds(s.landing, s.feed, s.terminal_rows, s.blacklist_rows)
+
+
+def dimensions_of(s: Sources):
+    from fraudmart.plans.daily import Dimensions
+
+    return Dimensions(s.table("cards"), s.table("accounts"), s.table("holders"))
+
+
+def load_transactions(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
+    """Run the transaction load and return the stored transactions table."""
+    from fraudmart.plans import daily as D
+
+    wh = fresh_warehouse(spark, "load_transactions")
+    D.load_transactions(wh, feeds_of(Sources(spark, source_dir)), run_ts)
+    return D.stored_transactions(wh)
+
+
+def load_terminals(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
+    """Run the terminal snapshot load and return the versioned history."""
+    from fraudmart.plans import daily as D
+
+    wh = fresh_warehouse(spark, "load_terminals")
+    D.load_terminals(wh, feeds_of(Sources(spark, source_dir)), run_ts)
+    return D.terminal_history(wh).drop("history_id")
+
+
+def load_blacklist(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
+    """Run the blacklist load and return the versioned blacklist."""
+    from fraudmart.plans import daily as D
+
+    wh = fresh_warehouse(spark, "load_blacklist")
+    D.load_blacklist(wh, feeds_of(Sources(spark, source_dir)), run_ts)
+    return D.blacklist_history(wh)
+
+
+def load_dimensions(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
+    """Load the three customer dimensions and return the cards table."""
+    from fraudmart.plans import daily as D
+
+    wh = fresh_warehouse(spark, "load_dimensions")
+    D.load_dimensions(wh, dimensions_of(Sources(spark, source_dir)), run_ts)
+    return D.dimensions(wh).cards
+
+
+def daily_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = REPORT_RUN_TS) -> DataFrame:
+    """Load everything in the landing listing and report every ready day."""
+    from fraudmart.plans import daily as D
+
+    s = Sources(spark, source_dir)
+    wh = fresh_warehouse(spark, "daily_run")
+    return D.daily_run(wh, feeds_of(s), dimensions_of(s), run_ts)
+
+
+def incremental_report_job(
+    spark: SparkSession,
+    source_dir: str,
+    reported_through: _dt.date = _dt.date(2024, 3, 31),
+    run_ts: _dt.datetime = REPORT_RUN_TS,
+) -> DataFrame:
+    """Load everything, finish the ready days up to ``reported_through`` in a
+    first report run, then return the rows the next incremental run adds."""
+    from fraudmart.plans import daily as D
+
+    s = Sources(spark, source_dir)
+    wh = fresh_warehouse(spark, "incremental_report")
+    feeds = feeds_of(s)
+    D.load_dimensions(wh, dimensions_of(s), LOAD_RUN_TS)
+    D.load_transactions(wh, feeds, LOAD_RUN_TS)
+    D.load_terminals(wh, feeds, LOAD_RUN_TS)
+    D.load_blacklist(wh, feeds, LOAD_RUN_TS)
+    D.incremental_report(wh, run_ts, through=reported_through)
+    return D.incremental_report(wh, run_ts)
+
+
+def resume_after_stop(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
+    """Stop every load after its data is written but before its ledger rows,
+    run the loads again, and return the transactions table - which equals a
+    single clean load."""
+    from fraudmart.plans import daily as D
+
+    s = Sources(spark, source_dir)
+    wh = fresh_warehouse(spark, "resume_after_stop")
+    feeds = feeds_of(s)
+    for load in (D.load_transactions, D.load_terminals, D.load_blacklist):
+        load(wh, feeds, run_ts, write_ledger=False)
+    for load in (D.load_transactions, D.load_terminals, D.load_blacklist):
+        load(wh, feeds, run_ts)
+    return D.stored_transactions(wh)
