@@ -553,3 +553,32 @@ def resume_after_stop(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
     for load in (D.load_transactions, D.load_terminals, D.load_blacklist):
         load(wh, feeds, run_ts)
     return D.stored_transactions(wh)
+
+
+def ledger_after_load(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
+    """Run the three feed loads and return the ledger they wrote, one row per
+    applied file (each written after that file's data)."""
+    from fraudmart.plans import daily as D
+
+    s = Sources(spark, source_dir)
+    wh = fresh_warehouse(spark, "record_load")
+    feeds = feeds_of(s)
+    for load in (D.load_transactions, D.load_terminals, D.load_blacklist):
+        load(wh, feeds, run_ts)
+    return D.ledger(wh).select("file_path", "file_name", "category", "file_date", "process_dt", "load_id")
+
+
+def appended_after_cutoff(
+    spark: SparkSession, source_dir: str, cutoff: _dt.datetime = LEDGER_CUTOFF, run_ts: _dt.datetime = LOAD_RUN_TS
+) -> DataFrame:
+    """Load the files that arrived before ``cutoff``, then run the load again
+    over the full listing and return the rows the second run appended."""
+    from fraudmart.plans import daily as D
+
+    s = Sources(spark, source_dir)
+    wh = fresh_warehouse(spark, "append_new_transactions")
+    early = D.Feeds(s.landing.filter(F.col("modified_at") < F.lit(cutoff)), s.feed, s.terminal_rows, s.blacklist_rows)
+    D.load_transactions(wh, early, run_ts)
+    before = D.stored_transactions(wh).select("trans_id").checkpoint(eager=True)
+    D.load_transactions(wh, feeds_of(s), run_ts)
+    return D.stored_transactions(wh).join(before, "trans_id", "left_anti")
