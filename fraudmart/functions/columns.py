@@ -16,6 +16,8 @@ TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 ENTRY_DATE_SHAPE = r"^\d{1,2}\.\d{1,2}\.\d{4}$"
 AMOUNT_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 FILE_NAME_SHAPE = r"^(.*)(\d{8})\.(txt|xlsx)$"
+# Characters trimmed as surrounding white space.
+WHITESPACE = " \t\n\r\f\v"
 
 
 def _col(c: str | Column) -> Column:
@@ -25,7 +27,7 @@ def _col(c: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """True for NULL, empty or whitespace-only text."""
     c = _col(c)
-    return c.isNull() | (F.regexp_replace(c, r"^\s+|\s+$", "") == F.lit(""))
+    return c.isNull() | (F.btrim(c, F.lit(WHITESPACE)) == F.lit(""))
 
 
 def parse_amount(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
@@ -35,7 +37,7 @@ def parse_amount(c: str | Column, precision: int = 18, scale: int = 2) -> Column
     must be one plain number, so ``1 250,00``, ``12,3,4``, ``-``, ``н/д`` and blank
     text give NULL, as does NULL.
     """
-    text = F.regexp_replace(F.replace(_col(c), F.lit(","), F.lit(".")), r"^\s+|\s+$", "")
+    text = F.btrim(F.replace(_col(c), F.lit(","), F.lit(".")), F.lit(WHITESPACE))
     return F.when(text.rlike(AMOUNT_SHAPE), text.try_cast(f"decimal({precision},{scale})"))
 
 

@@ -31,3 +31,14 @@ def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
 
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``folder`` (a new sub-folder per call)
+    and read it back: later consumers scan the files instead of re-running the
+    plan, and the lineage is cut. ``folder`` must be shared by the cluster."""
+    import uuid
+
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators import rules as R
-from fraudmart.operators.owners import with_card_owner
+from fraudmart.operators.common import materialize
+from fraudmart.operators.lookups import join_valid_at
+from fraudmart.operators.sequences import previous_attempts, previous_location
 from fraudmart.schemas import (
     EVENT_AMOUNT_PROBING,
     EVENT_CITY_HOP,
@@ -29,17 +31,44 @@ def _labelled(df: DataFrame, label: str) -> DataFrame:
     return df.select(*HIT_COLUMNS).withColumn("event_type", F.lit(label))
 
 
+def enriched_transactions(
+    tx: DataFrame, owners: DataFrame, terminal_history: DataFrame, blacklist_history: DataFrame
+) -> DataFrame:
+    """Every transaction with its owner (NULL when the chain is broken), its
+    terminal as of its day (NULL when unknown) and its blacklist status - one
+    owner join and one terminal lookup shared by all four rules."""
+    hist = terminal_history.select(
+        F.col("terminal_id").alias("_terminal_id"), "terminal_city", "effective_from", "effective_to"
+    )
+    day_start = tx["trans_day"].cast("timestamp_ntz")
+    located = join_valid_at(tx, hist, ("terminal", "_terminal_id"), day_start, how="left")
+    located = located.withColumn("_known_terminal", F.col("_terminal_id").isNotNull()).drop(
+        "_terminal_id", "effective_from", "effective_to"
+    )
+    owned = located.join(owners, "card_num", "left")
+    return R.with_blacklist_status(owned, blacklist_history)
+
+
 def rule_hits(
     tx: DataFrame,
     owners: DataFrame,
     terminal_history: DataFrame,
     blacklist_history: DataFrame,
     valid_through_day: bool = False,
+    scratch: str | None = None,
 ) -> DataFrame:
-    """All rule hits with their label. The three owner rules share one owner
-    join and one pass: a row yields ``passport_invalid`` when the passport had
-    expired or was blocked, and ``contract_invalid`` when the contract had ended."""
-    owned = R.with_blacklist_status(with_card_owner(tx, owners), blacklist_history)
+    """All rule hits with their label.
+
+    The enriched transactions are computed once and, given a shared ``scratch``
+    folder, written there, so the three rule branches read them instead of each
+    re-deriving transactions and owners. The owner rules flag a successful
+    operation ``passport_invalid`` when the passport had expired or was blocked
+    and ``contract_invalid`` when the contract had ended; the window rules run
+    over all transactions (owned or not) and keep owned hits."""
+    rows = enriched_transactions(tx, owners, terminal_history, blacklist_history)
+    if scratch:
+        rows = materialize(rows, scratch)
+    has_owner = F.col("client_id").isNotNull()
     success = F.col("oper_result") == F.lit("SUCCESS")
     passport_bad = R._ended_before("passport_valid_to", valid_through_day) | F.col("blocked")
     contract_bad = R._ended_before("account_valid_to", valid_through_day)
@@ -49,10 +78,14 @@ def rule_hits(
             F.when(success & contract_bad, F.lit(EVENT_CONTRACT_INVALID)),
         )
     )
-    owner_hits = owned.select(*HIT_COLUMNS, F.explode(labels).alias("event_type"))
-    hops = _labelled(R.city_hop(tx, terminal_history, owners), EVENT_CITY_HOP)
-    probes = _labelled(R.amount_probing(tx, owners), EVENT_AMOUNT_PROBING)
-    return owner_hits.unionByName(hops).unionByName(probes)
+    owner_hits = rows.filter(has_owner).select(*HIT_COLUMNS, F.explode(labels).alias("event_type"))
+    located = rows.filter(F.col("_known_terminal"))
+    hops = R.city_hop_hits(previous_location(located)).filter(has_owner)
+    probes = R.amount_probing_hits(previous_attempts(rows, 2), 3).filter(has_owner)
+    return (
+        owner_hits.unionByName(_labelled(hops, EVENT_CITY_HOP))
+        .unionByName(_labelled(probes, EVENT_AMOUNT_PROBING))
+    )
 
 
 def report_rows(hits: DataFrame, run_ts: _dt.datetime) -> DataFrame:
@@ -88,9 +121,10 @@ def fraud_report(
     days: DataFrame,
     run_ts: _dt.datetime,
     valid_through_day: bool = False,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Report rows of the given business days."""
-    hits = rule_hits(for_days(tx, days), owners, terminal_history, blacklist_history, valid_through_day)
+    hits = rule_hits(for_days(tx, days), owners, terminal_history, blacklist_history, valid_through_day, scratch)
     return report_rows(hits, run_ts)
 
 

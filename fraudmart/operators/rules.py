@@ -67,6 +67,30 @@ def blacklisted_passport(owned: DataFrame, blacklist_history: DataFrame) -> Data
     return with_blacklist_status(owned, blacklist_history).filter(_success() & F.col("blocked"))
 
 
+def city_hop_hits(seq: DataFrame, within_s: int = CITY_HOP_WITHIN_S) -> DataFrame:
+    """Rows of a :func:`previous_location` sequence in another, known city within
+    ``within_s`` seconds of the previous row (inclusive)."""
+    return seq.filter(
+        F.col("prev_city").isNotNull()
+        & F.col("terminal_city").isNotNull()
+        & (F.col("prev_city") != F.col("terminal_city"))
+        & (F.col("trans_date") <= F.col("prev_date") + F.expr(f"INTERVAL {int(within_s)} SECONDS"))
+    ).drop("prev_city", "prev_date")
+
+
+def amount_probing_hits(seq: DataFrame, length: int = 3, within_s: int = PROBING_WITHIN_S) -> DataFrame:
+    """Successes of a :func:`previous_attempts` sequence (with ``length - 1``
+    previous attempts) that end a probing chain."""
+    n = length - 1
+    cond = _success()
+    newer = F.col("amt")
+    for i in range(1, n + 1):
+        cond = cond & (F.col(f"result{i}") == F.lit(RESULT_REJECT)) & (F.col(f"amt{i}") > newer)
+        newer = F.col(f"amt{i}")
+    cond = cond & (F.col("trans_date") <= F.col(f"date{n}") + F.expr(f"INTERVAL {int(within_s)} SECONDS"))
+    return seq.filter(cond).drop(*[f"{p}{i}" for i in range(1, n + 1) for p in ("amt", "result", "date")])
+
+
 def city_hop(
     tx: DataFrame,
     terminal_history: DataFrame,
@@ -87,15 +111,9 @@ def city_hop(
         located = with_terminal(tx, terminal_history)
     else:
         located = with_terminal(with_card_owner(tx, owners), terminal_history)
-    seq = previous_location(located, keys)
-    hops = seq.filter(
-        F.col("prev_city").isNotNull()
-        & F.col("terminal_city").isNotNull()
-        & (F.col("prev_city") != F.col("terminal_city"))
-        & (F.col("trans_date") <= F.col("prev_date") + F.expr(f"INTERVAL {int(within_s)} SECONDS"))
-    )
+    hops = city_hop_hits(previous_location(located, keys), within_s)
     if key == "card_num":
-        return with_card_owner(hops.drop("terminal_type", "terminal_city", "prev_city", "prev_date"), owners)
+        return with_card_owner(hops.drop("terminal_type", "terminal_city"), owners)
     return hops
 
 
@@ -114,16 +132,7 @@ def amount_probing(
     n = length - 1
     keys = [key] if cross_day else [key, "trans_day"]
     source = tx if key == "card_num" else with_card_owner(tx, owners)
-    seq = previous_attempts(source, n, keys)
-    cond = _success()
-    newer = F.col("amt")
-    for i in range(1, n + 1):
-        cond = cond & (F.col(f"result{i}") == F.lit(RESULT_REJECT)) & (F.col(f"amt{i}") > newer)
-        newer = F.col(f"amt{i}")
-    cond = cond & (F.col("trans_date") <= F.col(f"date{n}") + F.expr(f"INTERVAL {int(within_s)} SECONDS"))
-    hits = seq.filter(cond)
-    extra = [f"{p}{i}" for i in range(1, n + 1) for p in ("amt", "result", "date")]
-    hits = hits.drop(*extra)
+    hits = amount_probing_hits(previous_attempts(source, n, keys), length, within_s)
     if key == "card_num":
         return with_card_owner(hits, owners)
     return hits

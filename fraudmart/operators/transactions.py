@@ -95,7 +95,9 @@ def kept_transaction_rows(rows: DataFrame) -> DataFrame:
     """The one row kept per ``trans_id`` among valid ``rows`` (which carry
     ``modified_at``): earliest file, then lowest line. Keeps the source columns
     ``file_path``, ``row_no``, ``modified_at`` and ``file_date`` for summaries."""
-    valid = valid_transaction_rows(rows)
+    # The id shuffle the de-duplication needs anyway comes first, so the row
+    # parsing runs after it, spread over all tasks.
+    valid = valid_transaction_rows(rows.repartition("transaction_id"))
     return first_per_key(valid, ["trans_id"], ["modified_at", "file_path", "row_no"])
 
 

@@ -389,7 +389,7 @@ def fraud_amount_probing_length4(spark: SparkSession, source_dir: str) -> DataFr
 
 def _report(s: Sources, days: DataFrame, run_ts: _dt.datetime, valid_through_day: bool = False) -> DataFrame:
     return RP.fraud_report(
-        s.transactions, s.owners, s.terminal_history, s.blacklist_history, days, run_ts, valid_through_day
+        s.transactions, s.owners, s.terminal_history, s.blacklist_history, days, run_ts, valid_through_day, s.scratch
     )
 
 

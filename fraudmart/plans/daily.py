@@ -411,7 +411,9 @@ def incremental_report(wh: Warehouse, run_ts: _dt.datetime, through: _dt.date |
     dims = dimensions(wh)
     owners = owner_lookup(dims.cards, dims.accounts, dims.holders)
     day_df = wh.spark.createDataFrame([(d,) for d in days], "file_date date")
-    report = RP.fraud_report(tx, owners, terminal_history(wh), blacklist_history(wh), day_df, run_ts)
+    report = RP.fraud_report(
+        tx, owners, terminal_history(wh), blacklist_history(wh), day_df, run_ts, scratch=wh.path("_materialized")
+    )
     wh.append("fraud_report", report.withColumn("run_id", F.lit(run_id)), partition_by=("report_period", "run_id"))
     written = wh.read("fraud_report", REPORT_STORE).filter(F.col("run_id") == run_id)
     counts = written.groupBy("report_period").agg(F.count(F.lit(1)).alias("hits"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators import blacklist as BL
 from fraudmart.operators import terminals as TM
-from fraudmart.operators.common import bounded_broadcast
+from fraudmart.operators.common import bounded_broadcast, materialize
 from fraudmart.operators.owners import owner_lookup
 from fraudmart.operators.transactions import accepted_transaction_rows, kept_transaction_rows
 from fraudmart.schemas import TRANSACTION_COLUMNS
@@ -34,9 +34,12 @@ class Sources:
     check, broadcast: it has one row per landing file. Everything else stays a
     lazy DataFrame."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, scratch: str | None = None):
+        from fraudmart.plans.warehouse import default_root
+
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
+        self.scratch = scratch or f"{default_root(spark)}/_materialized"
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -77,7 +80,10 @@ class Sources:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return kept_transaction_rows(self.transaction_rows)
+        """Kept row per transaction id, materialised once (a reliable checkpoint
+        in the shared scratch folder) - the same role the stored
+        transactions table plays for the daily jobs."""
+        return materialize(kept_transaction_rows(self.transaction_rows), self.scratch)
 
     @cached_property
     def transactions(self) -> DataFrame:
