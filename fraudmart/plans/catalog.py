@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import parse_amount as _parse_amount
+from fraudmart.operators.common import materialize
 from fraudmart.operators import blacklist as BL
 from fraudmart.operators import history as H
 from fraudmart.operators import report as RP
@@ -530,11 +531,8 @@ def incremental_report_job(
 
     s = Sources(spark, source_dir)
     wh = fresh_warehouse(spark, "incremental_report")
-    feeds = feeds_of(s)
     D.load_dimensions(wh, dimensions_of(s), LOAD_RUN_TS)
-    D.load_transactions(wh, feeds, LOAD_RUN_TS)
-    D.load_terminals(wh, feeds, LOAD_RUN_TS)
-    D.load_blacklist(wh, feeds, LOAD_RUN_TS)
+    D.load_feeds(wh, feeds_of(s), LOAD_RUN_TS)
     D.incremental_report(wh, run_ts, through=reported_through)
     return D.incremental_report(wh, run_ts)
 
@@ -562,9 +560,7 @@ def ledger_after_load(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
 
     s = Sources(spark, source_dir)
     wh = fresh_warehouse(spark, "record_load")
-    feeds = feeds_of(s)
-    for load in (D.load_transactions, D.load_terminals, D.load_blacklist):
-        load(wh, feeds, run_ts)
+    D.load_feeds(wh, feeds_of(s), run_ts)
     return D.ledger(wh).select("file_path", "file_name", "category", "file_date", "process_dt", "load_id")
 
 
@@ -579,6 +575,6 @@ def appended_after_cutoff(
     wh = fresh_warehouse(spark, "append_new_transactions")
     early = D.Feeds(s.landing.filter(F.col("modified_at") < F.lit(cutoff)), s.feed, s.terminal_rows, s.blacklist_rows)
     D.load_transactions(wh, early, run_ts)
-    before = D.stored_transactions(wh).select("trans_id").checkpoint(eager=True)
+    before = materialize(D.stored_transactions(wh).select("trans_id"), wh.path("_materialized"))
     D.load_transactions(wh, feeds_of(s), run_ts)
     return D.stored_transactions(wh).join(before, "trans_id", "left_anti")

@@ -33,7 +33,7 @@ from fraudmart.operators import history as H
 from fraudmart.operators import report as RP
 from fraudmart.operators import terminals as TM
 from fraudmart.operators import transactions as TX
-from fraudmart.operators.common import bounded_broadcast
+from fraudmart.operators.common import bounded_broadcast, materialize
 from fraudmart.operators.owners import distinct_cards, owner_lookup
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.schemas import REPORT, REPORT_COLUMNS, TERMINAL_ATTRS, TRANSACTION_COLUMNS, TRANSACTIONS
@@ -255,18 +255,21 @@ def stored_transactions(wh: Warehouse) -> DataFrame:
     return wh.read("transactions", TRANSACTIONS).select(*TRANSACTION_COLUMNS)
 
 
-def load_transactions(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True) -> None:
+def load_transactions(
+    wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True, screened: DataFrame | None = None
+) -> None:
     """Append the new ids of newly accepted transactions files to the
     day-partitioned ``transactions`` table; rejected rows go to
     ``rejected_rows`` with their violations."""
-    accepted = screen(wh, feeds, run_ts).filter(F.col("category") == "transactions")
+    screened = screen(wh, feeds, run_ts) if screened is None else screened
+    accepted = screened.filter(F.col("category") == "transactions")
     if accepted.limit(1).count() == 0:
         return
     rows = TX.accepted_transaction_rows(feeds.txn_rows, accepted)
     bad = TX.check_transaction_rows(feeds.txn_rows, accepted)
     bad = bad.join(wh.read("rejected_rows", REJECTED_ROWS).select("file_path", "row_no"), ["file_path", "row_no"], "left_anti")
     wh.append("rejected_rows", bad.withColumn("process_dt", F.lit(run_ts).cast("timestamp_ntz")))
-    new = TX.append_new_transactions(stored_transactions(wh), rows).checkpoint(eager=True)
+    new = materialize(TX.append_new_transactions(stored_transactions(wh), rows), wh.path("_materialized"))
     wh.append("transactions", new.select(*TRANSACTION_COLUMNS), partition_by=("trans_day",))
     touched = new.select(F.col("trans_day").alias("from_day")).distinct().withColumn("to_day", F.col("from_day"))
     _mark_changed(wh, "transactions", touched)
@@ -287,11 +290,14 @@ def terminal_history(wh: Warehouse) -> DataFrame:
     return wh.read_latest("terminals_hist", TERMINAL_HIST)
 
 
-def load_terminals(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True) -> None:
+def load_terminals(
+    wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True, screened: DataFrame | None = None
+) -> None:
     """Store the newly accepted terminal snapshots and rebuild the versioned
     history, the current-state table and the change log from every stored
     snapshot. A snapshot that arrives late simply takes its place in date order."""
-    accepted = screen(wh, feeds, run_ts).filter(F.col("category") == "terminals")
+    screened = screen(wh, feeds, run_ts) if screened is None else screened
+    accepted = screened.filter(F.col("category") == "terminals")
     if accepted.limit(1).count() == 0:
         return
     stored_paths = wh.read("terminal_store", TERMINAL_STORE).select("file_path").distinct()
@@ -299,11 +305,11 @@ def load_terminals(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledg
     wh.append("terminal_store", rows.join(stored_paths, "file_path", "left_anti").select(*TERMINAL_STORE.fieldNames()))
     files = _applied_files(wh, "terminals", accepted)
     store = wh.read("terminal_store", TERMINAL_STORE)
-    first = TM.terminal_first_rows(store, files).checkpoint(eager=True)
+    first = materialize(TM.terminal_first_rows(store, files), wh.path("_materialized"))
     snap_files = TM.terminal_files(files)
     hist = TM.with_history_id(H.versions(first, snap_files, TM.KEY, TERMINAL_ATTRS))
     wh.write_generation("terminals_hist", hist.select(*TERMINAL_HIST.fieldNames()), run_ts)
-    diff = H.snapshot_diff(first, snap_files, TM.KEY, TERMINAL_ATTRS).checkpoint(eager=True)
+    diff = materialize(H.snapshot_diff(first, snap_files, TM.KEY, TERMINAL_ATTRS), wh.path("_materialized"))
     current = H.current_state(first, snap_files, diff, TM.KEY, TERMINAL_ATTRS)
     wh.write_generation("terminals_current", current, run_ts)
     log = H.change_log(diff, TM.KEY, TERMINAL_ATTRS, run_ts)
@@ -318,10 +324,13 @@ def blacklist_history(wh: Warehouse) -> DataFrame:
     return wh.read_latest("blacklist_hist", BLACKLIST_HIST)
 
 
-def load_blacklist(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True) -> None:
+def load_blacklist(
+    wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True, screened: DataFrame | None = None
+) -> None:
     """Store the newly accepted blacklist snapshots and rebuild the versioned
     blacklist (monthly expiry included) and its change log."""
-    accepted = screen(wh, feeds, run_ts).filter(F.col("category") == "passport_blacklist")
+    screened = screen(wh, feeds, run_ts) if screened is None else screened
+    accepted = screened.filter(F.col("category") == "passport_blacklist")
     if accepted.limit(1).count() == 0:
         return
     stored_paths = wh.read("blacklist_store", BLACKLIST_STORE).select("file_path").distinct()
@@ -329,7 +338,7 @@ def load_blacklist(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledg
     wh.append("blacklist_store", rows.join(stored_paths, "file_path", "left_anti").select(*BLACKLIST_STORE.fieldNames()))
     files = _applied_files(wh, "passport_blacklist", accepted)
     store = wh.read("blacklist_store", BLACKLIST_STORE)
-    first = BL.blacklist_first_rows(store, files).checkpoint(eager=True)
+    first = materialize(BL.blacklist_first_rows(store, files), wh.path("_materialized"))
     snap_files = BL.blacklist_files(files)
     hist = H.versions(first, snap_files, BL.KEY, BL.ATTRS)
     wh.write_generation("blacklist_hist", hist.select(*BLACKLIST_HIST.fieldNames()), run_ts)
@@ -437,8 +446,14 @@ def daily_run(wh: Warehouse, feeds: Feeds, dims: Dimensions, run_ts: _dt.datetim
     """Load dimensions and the three feeds, then report every ready day.
     Returns the whole current report."""
     load_dimensions(wh, dims, run_ts)
-    load_transactions(wh, feeds, run_ts)
-    load_terminals(wh, feeds, run_ts)
-    load_blacklist(wh, feeds, run_ts)
+    load_feeds(wh, feeds, run_ts)
     incremental_report(wh, run_ts)
     return current_report(wh)
+
+
+def load_feeds(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime) -> None:
+    """Screen the new landing files once, then load the three feeds."""
+    screened = screen(wh, feeds, run_ts)
+    load_transactions(wh, feeds, run_ts, screened=screened)
+    load_terminals(wh, feeds, run_ts, screened=screened)
+    load_blacklist(wh, feeds, run_ts, screened=screened)

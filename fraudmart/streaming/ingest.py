@@ -29,9 +29,7 @@ def process_arrivals(
     alert_rules: Sequence[str] = (),
 ) -> None:
     """Load one batch of newly landed files, then refresh report and alerts."""
-    D.load_transactions(wh, feeds, run_ts)
-    D.load_terminals(wh, feeds, run_ts)
-    D.load_blacklist(wh, feeds, run_ts)
+    D.load_feeds(wh, feeds, run_ts)
     if report:
         D.incremental_report(wh, run_ts)
     for rule in alert_rules:
