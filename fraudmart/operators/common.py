@@ -42,3 +42,10 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add each column of ``defaults`` that ``df`` lacks as a literal - the
+    open interval end, a run time, ``deleted_flg = false`` and the like."""
+    missing = {name: F.lit(value) for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df

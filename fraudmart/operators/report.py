@@ -20,6 +20,7 @@ from fraudmart.schemas import (
     EVENT_AMOUNT_PROBING,
     EVENT_CITY_HOP,
     EVENT_CONTRACT_INVALID,
+    EVENT_LABELS_RU,
     EVENT_PASSPORT_INVALID,
     REPORT_COLUMNS,
 )
@@ -155,3 +156,11 @@ def repeat_offenders(report: DataFrame, min_days: int = 2) -> DataFrame:
 def high_water_mark(report: DataFrame) -> DataFrame:
     """Latest report_period holding rows; NULL for an empty report."""
     return report.agg(F.max("report_period").alias("last_period"))
+
+
+def with_original_labels(report: DataFrame) -> DataFrame:
+    """The report with ``event_type`` in the original Russian report wording."""
+    label = F.col("event_type")
+    for code, text in EVENT_LABELS_RU.items():
+        label = F.when(F.col("event_type") == F.lit(code), F.lit(text)).otherwise(label)
+    return report.withColumn("event_type", label)

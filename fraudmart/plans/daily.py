@@ -423,7 +423,10 @@ def incremental_report(wh: Warehouse, run_ts: _dt.datetime, through: _dt.date |
     report = RP.fraud_report(
         tx, owners, terminal_history(wh), blacklist_history(wh), day_df, run_ts, scratch=wh.path("_materialized")
     )
-    wh.append("fraud_report", report.withColumn("run_id", F.lit(run_id)), partition_by=("report_period", "run_id"))
+    ordered = report.withColumn("run_id", F.lit(run_id)).sortWithinPartitions(
+        "report_period", "passport", "event_dt", "event_type"
+    )
+    wh.append("fraud_report", ordered, partition_by=("report_period", "run_id"))
     written = wh.read("fraud_report", REPORT_STORE).filter(F.col("run_id") == run_id)
     counts = written.groupBy("report_period").agg(F.count(F.lit(1)).alias("hits"))
     seq = wh.next_seq()
@@ -457,3 +460,37 @@ def load_feeds(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime) -> None:
     load_transactions(wh, feeds, run_ts, screened=screened)
     load_terminals(wh, feeds, run_ts, screened=screened)
     load_blacklist(wh, feeds, run_ts, screened=screened)
+
+
+# ---------------------------------------------------------------- from files
+
+
+def read_feeds(spark, folder: str, listing: DataFrame) -> Feeds:
+    """Decode the listed files of a landing ``folder``: transactions text files
+    with :func:`~fraudmart.sources.readers.read_delimited`, terminal and
+    blacklist workbooks with :func:`~fraudmart.sources.readers.read_xlsx`. Only
+    the listing (paths, names, headers) is collected."""
+    from fraudmart.schemas import FEED_COLUMNS
+    from fraudmart.sources.readers import read_delimited, read_xlsx
+
+    files = L.with_name_parts(listing.filter(F.col("header").isNotNull() & (F.col("size_bytes") > 0)))
+    rows = files.select("file_path", "file_name", "category", "header").collect()
+    texts = [(r["file_path"], list(r["header"])) for r in rows if r["file_name"].endswith(".txt")]
+    books = {c: [r["file_path"] for r in rows if r["file_name"].endswith(".xlsx") and r["category"] == c]
+             for c in ("terminals", "passport_blacklist")}
+    txn = read_delimited(spark, texts, FEED_COLUMNS["transactions"], root=folder)
+    terminals = read_xlsx(spark, books["terminals"], FEED_COLUMNS["terminals"], root=folder)
+    blacklist = read_xlsx(spark, books["passport_blacklist"], ["date", "passport"], root=folder)
+    blacklist = blacklist.withColumnRenamed("date", "entry_date")
+    return Feeds(listing, txn, terminals, blacklist)
+
+
+def daily_run_from_folder(wh: Warehouse, folder: str, dims: Dimensions, run_ts: _dt.datetime) -> DataFrame:
+    """The daily run over a landing folder: list it, decode only the files not
+    seen before, load them and report every ready day."""
+    from fraudmart.sources.landing import landing_listing
+
+    listing = bounded_broadcast(landing_listing(wh.spark, folder))
+    fresh = L.unprocessed_files(listing, ledger(wh), wh.read("rejected_files", REJECTED_FILES)).select("file_path")
+    new = listing.join(fresh, "file_path", "left_semi")
+    return daily_run(wh, read_feeds(wh.spark, folder, new), dims, run_ts)
