@@ -82,8 +82,9 @@ def expire_blacklist(blacklist_rows: DataFrame, accepted: DataFrame) -> DataFram
     """Entries of an earlier month ended by a new month's snapshot.
 
     For each file F: passports open just before F whose ``received_dt`` lies
-    before F's cutoff end at F's date with ``deleted_flg`` - once, since a
-    closed version never reopens from rows F ignores."""
+    before F's cutoff end at F's date - whether or not F lists the passport
+    again with a date of the new month - once, since a closed version never
+    reopens from rows F ignores."""
     files = blacklist_files(accepted)
     dates_ix = H.index_dates(files)
     cutoffs = latest_entry_month(blacklist_rows, accepted).select("snapshot_date", "cutoff")
@@ -92,8 +93,7 @@ def expire_blacklist(blacklist_rows: DataFrame, accepted: DataFrame) -> DataFram
     ).join(cutoffs, "snapshot_date")
     hist = H.versions_with_bounds(blacklist_first_rows(blacklist_rows, accepted), files, KEY, ATTRS)
     return (
-        hist.filter(F.col("deleted_flg"))
-        .join(F.broadcast(ends), "_last_index")
+        hist.join(F.broadcast(ends), "_last_index")
         .filter(F.col("received_dt") < F.col("cutoff"))
         .select(KEY, "received_dt", "snapshot_date", "cutoff")
     )

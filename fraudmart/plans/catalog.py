@@ -578,3 +578,38 @@ def appended_after_cutoff(
     before = materialize(D.stored_transactions(wh).select("trans_id"), wh.path("_materialized"))
     D.load_transactions(wh, feeds_of(s), run_ts)
     return D.stored_transactions(wh).join(before, "trans_id", "left_anti")
+
+
+# ---------------------------------------------------------------- more reports
+
+
+def fraud_report_original_labels(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = REPORT_RUN_TS) -> DataFrame:
+    """The fraud report with each rule shown in the original Russian wording."""
+    return RP.with_original_labels(fraud_report(spark, source_dir, run_ts))
+
+
+def fraud_city_hop_by_client_cross_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City hop over all cards of one holder, compared across midnight."""
+    s = Sources(spark, source_dir)
+    return R.as_rule_hits(R.city_hop(s.transactions, s.terminal_history, s.owners, key="client_id", cross_day=True))
+
+
+def rejected_rows_log(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
+    """Run the transaction load and return the rejected rows it recorded, with
+    their violations and the run time."""
+    from fraudmart.plans import daily as D
+
+    wh = fresh_warehouse(spark, "rejected_rows_log")
+    D.load_transactions(wh, feeds_of(Sources(spark, source_dir)), run_ts)
+    return wh.read("rejected_rows", D.REJECTED_ROWS)
+
+
+def report_runs_log(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = REPORT_RUN_TS) -> DataFrame:
+    """Run the daily job and return its finished-day records: day, run, report
+    time and hit count (zero-hit days included)."""
+    from fraudmart.plans import daily as D
+
+    s = Sources(spark, source_dir)
+    wh = fresh_warehouse(spark, "report_runs_log")
+    D.daily_run(wh, feeds_of(s), dimensions_of(s), run_ts)
+    return D.report_runs(wh).select("report_period", "report_dt", "hits")

@@ -500,3 +500,24 @@ REPEAT_OFFENDERS_SQL = (
     + ") GROUP BY passport HAVING count(DISTINCT report_period) >= 2"
 )
 REPORT_HIGH_WATER_MARK_SQL = "SELECT max(report_period) AS last_period FROM (" + FRAUD_REPORT_SQL + ")"
+
+RECORD_LOAD_SQL = _with(_FILES) + r"""
+SELECT file_path, file_name, category, file_date, TIMESTAMP '2024-04-11 06:30:00' AS process_dt, sha256(file_path) AS load_id
+FROM accepted
+"""
+LOAD_DIMENSIONS_SQL = "SELECT DISTINCT card_num, account, create_dt, update_dt FROM cards"
+
+FRAUD_CITY_HOP_BY_CLIENT_CROSS_DAY_SQL = _with(
+    *_ALL,
+    "owned_located AS (SELECT o.*, l.terminal_city FROM owned o JOIN located l USING (trans_id))",
+    _hop("client_id").replace("{src}", "owned_located"),
+) + _HITS + "hops"
+REJECTED_ROWS_LOG_SQL = (
+    CHECK_TRANSACTION_ROWS_SQL.replace("SELECT file_path, row_no, transaction_id,\n", "SELECT file_path, row_no, transaction_id, TIMESTAMP '2024-04-11 06:30:00' AS process_dt,\n", 1)
+)
+REPORT_RUNS_LOG_SQL = (
+    "WITH report AS (" + FRAUD_REPORT_SQL + "), "
+    + "days AS (SELECT file_date FROM (" + READY_DAYS_SQL + ") WHERE ready) "
+    + "SELECT d.file_date AS report_period, TIMESTAMP '2024-04-11 07:00:00' AS report_dt, count(r.passport) AS hits "
+    + "FROM days d LEFT JOIN report r ON r.report_period = d.file_date GROUP BY d.file_date"
+)

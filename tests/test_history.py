@@ -80,3 +80,12 @@ def test_folding_one_snapshot_at_a_time_equals_the_one_pass_rebuild(spark, snaps
         at = _ts(i)
         state = {k: a for k, a, f, t, _ in rebuilt if f <= at < t}
         assert state == s
+
+
+def test_history_ids_are_stable_and_distinct(spark, small_dir):
+    from fraudmart.plans import catalog as C
+
+    first = {(r["terminal_id"], r["effective_from"]): r["history_id"] for r in C.history_ids(spark, small_dir).collect()}
+    again = {(r["terminal_id"], r["effective_from"]): r["history_id"] for r in C.history_ids(spark, small_dir).collect()}
+    assert first == again
+    assert len(set(first.values())) == len(first)

@@ -12,6 +12,8 @@ from fraudmart.plans.sources import RAW_TABLES
 from conftest import data_dir
 
 QUERY_OF = {
+    "RECORD_LOAD_SQL": "record_load",
+    "LOAD_DIMENSIONS_SQL": "load_dimensions",
     "LOADED_TRANSACTIONS_SQL": "transactions",
     "TERMINAL_HISTORY_SQL": "rebuild_terminal_history",
     "BLACKLIST_HISTORY_SQL": "rebuild_blacklist_history",
