@@ -95,9 +95,10 @@ def kept_transaction_rows(rows: DataFrame) -> DataFrame:
     """The one row kept per ``trans_id`` among valid ``rows`` (which carry
     ``modified_at``): earliest file, then lowest line. Keeps the source columns
     ``file_path``, ``row_no``, ``modified_at`` and ``file_date`` for summaries."""
-    # The id shuffle the de-duplication needs anyway comes first, so the row
-    # parsing runs after it, spread over all tasks.
-    valid = valid_transaction_rows(rows.repartition("transaction_id"))
+    # No shuffle before the ranking: each map task first keeps only its own
+    # earliest copy of an id, so even an id copied a huge number of times
+    # reaches the final ranking as a handful of rows.
+    valid = valid_transaction_rows(rows)
     return first_per_key(valid, ["trans_id"], ["modified_at", "file_path", "row_no"])
 
 
