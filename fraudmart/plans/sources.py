@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators import blacklist as BL
 from fraudmart.operators import terminals as TM
-from fraudmart.operators.common import bounded_broadcast, materialize
+from fraudmart.operators.common import bounded_broadcast
 from fraudmart.operators.owners import owner_lookup
 from fraudmart.operators.transactions import accepted_transaction_rows, kept_transaction_rows
 from fraudmart.schemas import TRANSACTION_COLUMNS
@@ -80,10 +80,9 @@ class Sources:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """Kept row per transaction id, materialised once (a reliable checkpoint
-        in the shared scratch folder) - the same role the stored
-        transactions table plays for the daily jobs."""
-        return materialize(kept_transaction_rows(self.transaction_rows), self.scratch)
+        """Kept row per transaction id (lazy; the report writes its enriched
+        input once to ``scratch``, which is where sharing pays)."""
+        return kept_transaction_rows(self.transaction_rows)
 
     @cached_property
     def transactions(self) -> DataFrame:
