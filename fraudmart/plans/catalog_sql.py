@@ -518,6 +518,6 @@ REJECTED_ROWS_LOG_SQL = (
 REPORT_RUNS_LOG_SQL = (
     "WITH report AS (" + FRAUD_REPORT_SQL + "), "
     + "days AS (SELECT file_date FROM (" + READY_DAYS_SQL + ") WHERE ready) "
-    + "SELECT d.file_date AS report_period, TIMESTAMP '2024-04-11 07:00:00' AS report_dt, count(r.passport) AS hits "
+    + "SELECT d.file_date AS report_period, TIMESTAMP '2024-04-11 07:00:00' AS report_dt, count(r.event_type) AS hits "
     + "FROM days d LEFT JOIN report r ON r.report_period = d.file_date GROUP BY d.file_date"
 )
