@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fraudmart.operators import history as H
 from fraudmart.operators.snapshots import dated_rows, first_rows, snapshot_files
