@@ -5,6 +5,8 @@ of the operator with production settings."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +29,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find(table(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """Tokens of every document, and whether they exceed a training sequence."""
+    from fraudmart.llm.tokens import prefix_tokens
+
+    tokens = F.element_at("prefix_tokens", -1).cast("long")
+    return prefix_tokens(table(spark, folder, "documents"), _tokenizer()).select(
+        "doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > limit).alias("over_limit")
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    from fraudmart.llm.packing import pack
+
+    return pack(table(spark, folder, "documents"), _tokenizer())
