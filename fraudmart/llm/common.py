@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +27,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def text_or_empty(name: str = "text"):
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))
+
+
+_known_words: dict[str | bytes, int] = {}
+_FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
+
+
+def word_hashes(words: list[str] | list[bytes]) -> np.ndarray:
+    """64-bit hash of each word; a worker remembers up to about half a million words."""
+    if len(_known_words) > 500_000:
+        _known_words.clear()
+    for word in set(words).difference(_known_words):
+        _known_words[word] = xxhash.xxh64_intdigest(word)
+    return np.fromiter(map(_known_words.__getitem__, words), np.uint64, len(words))
+
+
+def rolling_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of every run of ``size`` hashed words."""
+    total = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for i in range(size):
+        total = total * _FACTOR + hashes[i : i + len(total)]
+        total ^= total >> _SHIFT
+    return total

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,3 +50,67 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     from fraudmart.llm.packing import pack
 
     return pack(table(spark, folder, "documents"), _tokenizer())
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the four fifths that are not held out."""
+    from fraudmart.llm.language import language_of, learn_languages
+
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language_of(F.col("text"), learn_languages(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that occur inside documents."""
+    from fraudmart.llm.decontaminate import contaminated
+
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def _joined(spans: Column) -> Column:
+    """``kind:start:end`` of spans, separated by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts and digest of the spans of ``kinds``, then all spans."""
+
+    def of(*wanted: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*wanted))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    digest = F.sha2(_joined(of(*kinds)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _joined(F.col("spans")).alias("spans"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document."""
+    from fraudmart.llm.secrets import find_secrets
+
+    return _span_report(find_secrets(table(spark, folder, "documents")), ("assign", "access", "hex"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier documents."""
+    from fraudmart.llm.repeats import without_repeats
+
+    left = without_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to crawl: host rules first, the URL language models for the rest."""
+    from fraudmart.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+
+    rules = [
+        Rule(ALLOW, "com"),
+        Rule(BLOCK, "example.com", "/en/"),
+        Rule(ALLOW, "www.example.com", "/en/"),
+        Rule(BLOCK, "net", "/es/"),
+        Rule(BLOCK, "net", "/fr/"),
+    ]
+    return judge_urls(table(spark, folder, "pages"), rules)

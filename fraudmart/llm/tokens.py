@@ -10,10 +10,15 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +26,11 @@ from tokenizers import Tokenizer
 from fraudmart.llm.common import text_or_empty
 
 REMEMBERED = 500_000
+#: Prefixes up to this length are shared between words.
+SHARED_LETTERS = 24
+
+#: Last token of a prefix inside a word, tokens so far, and tokens if the word ends there.
+State = tuple[str, int | None, int | None]
 
 
 def open_tokenizer(path: str) -> Tokenizer:
@@ -34,27 +44,65 @@ def open_tokenizer(path: str) -> Tokenizer:
 
 
 class WordMemory:
-    """What ``compute`` returns for a word, remembered for the next texts."""
+    """What ``compute`` returns for a word, remembered for the next texts.
+
+    The first :data:`REMEMBERED` words stay, which covers the frequent ones; later
+    ones are computed for each text anew."""
 
     def __init__(self, compute: Callable[[list[str]], list[bytes]]):
         self.compute, self.known = compute, {}
 
     def joined(self, text: bytes) -> bytes:
         """The values of the words of a text, joined."""
-        words = text.split()
-        new = list(set(words).difference(self.known))
+        words, known = text.split(), self.known
+        new = list(set(words).difference(known))
         if new:
-            if len(self.known) > REMEMBERED:
-                self.known, new = {}, list(set(words))
-            self.known.update(zip(new, self.compute([w.decode("utf-8", "replace") for w in new])))
-        return b"".join(map(self.known.__getitem__, words))
+            known.update(zip(new, self.compute([w.decode("utf-8", "replace") for w in new])))
+        values = b"".join(map(known.__getitem__, words))
+        if len(known) > REMEMBERED:
+            for word in new:
+                del known[word]
+        return values
 
 
+@cache
 def id_memory(path: str) -> WordMemory:
-    """Little-endian unsigned 32-bit token ids by word."""
-    tokenizer = open_tokenizer(path)
-    encode = tokenizer.encode_batch_fast
-    return WordMemory(lambda words: [np.array(e.ids, "<u4").tobytes() for e in encode(words, add_special_tokens=False)])
+    """Little-endian unsigned 32-bit token ids by word; one memory per Python worker."""
+    tokenizer, pieces = open_tokenizer(path), PlainPieces(path)
+    encode, merge = tokenizer.encode_batch_fast, tokenizer.model.tokenize
+
+    def ids(words: list[str]) -> list[bytes]:
+        found = [[t.id for piece in pieces(w) for t in merge(piece)] if pieces.covers(w) else None for w in words]
+        others = encode([w for w, known in zip(words, found) if known is None], add_special_tokens=False)
+        rest = (e.ids for e in others)
+        return [np.array(next(rest) if known is None else known, "<u4").tobytes() for known in found]
+
+    return WordMemory(ids)
+
+
+@cache
+def prefix_memory(path: str) -> WordMemory:
+    """How much each letter of a word changes the token count; one memory per worker."""
+    return WordMemory(PrefixCounts(path).steps)
+
+
+class PlainPieces:
+    """Splits ASCII words as the tokenizer's own pattern does.
+
+    For them lower-casing is all that its normalisation changes, so the merges can be
+    applied to the pieces directly, several times faster than by a call per word."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.special = [t["content"] for t in content["added_tokens"]]
+        self.split = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+
+    def covers(self, word: str) -> bool:
+        return word.isascii() and word.isprintable() and not any(s in word for s in self.special)
+
+    def __call__(self, word: str) -> list[str]:
+        return self.split(word.lower())
 
 
 class PrefixCounts:
@@ -77,7 +125,8 @@ class PrefixCounts:
         self.special = {t["content"] for t in content["added_tokens"]}
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.prefixes: dict[str, State] = {}
+        self.pieces = PlainPieces(path)
 
     def encoded(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -103,35 +152,40 @@ class PrefixCounts:
         fits = self.neighbours[before, token] = self.merged(*wanted) == wanted
         return fits
 
+    def after(self, letters: str, i: int, states: list[State]) -> State:
+        """The state of the first ``i`` letters, given those of all shorter prefixes."""
+        open_ = closed = inner_count = None
+        for j in range(max(0, i - self.longest), i):
+            before, count, _ = states[j]
+            if count is None:
+                continue
+            token = letters[j:i]
+            if open_ is None and token in self.vocab:
+                fits = self.neighbours.get((before, token))
+                if self.may_follow(before, token) if fits is None else fits:
+                    open_, inner_count = token, count + 1
+            if closed is None and token in self.end_tokens:
+                fits = self.neighbours.get((before, token + self.end))
+                if self.may_follow(before, token + self.end) if fits is None else fits:
+                    closed = count + 1
+            if open_ and closed:
+                break
+        return open_ or "", inner_count, closed
+
     def piece(self, letters: str) -> list[int]:
-        """Token counts of the prefixes of one run of letters, each ended as a word."""
-        inner_tokens, end_tokens, known, end = self.vocab, self.end_tokens, self.neighbours, self.end
-        last, inner, ended = [""], [0], [0]
+        """Token counts of the prefixes of one run of letters, each ended as a word.
+
+        Runs that begin alike share the states of their common prefixes."""
+        states: list[State] = [("", 0, 0)]
         for i in range(1, len(letters) + 1):
-            open_ = closed = None
-            for j in range(max(0, i - self.longest), i):
-                token = letters[j:i]
-                if (count := inner[j]) is None:
-                    continue
-                before = last[j]
-                if open_ is None and token in inner_tokens:
-                    fits = known.get((before, token))
-                    if self.may_follow(before, token) if fits is None else fits:
-                        open_ = token
-                        inner_count = count + 1
-                        if closed:
-                            break
-                if closed is None and token in end_tokens:
-                    final = token + end
-                    fits = known.get((before, final))
-                    if self.may_follow(before, final) if fits is None else fits:
-                        closed = count + 1
-                        if open_:
-                            break
-            last.append(open_ or "")
-            inner.append(inner_count if open_ else None)
-            ended.append(closed)
-        return ended
+            start = letters[:i] if i <= SHARED_LETTERS else ""
+            state = self.prefixes.get(start)
+            if state is None:
+                state = self.after(letters, i, states)
+                if start and len(self.prefixes) < 2 * REMEMBERED:
+                    self.prefixes[start] = state
+            states.append(state)
+        return [ended for _, _, ended in states]
 
     def plain(self, word: str) -> list[int]:
         """Counts of the prefixes of a word without special tokens, from length 1."""
@@ -139,20 +193,21 @@ class PrefixCounts:
         if len(normal) != len(word) or not unicodedata.is_normalized("NFC", word):
             return [self.encoded(word[:i]) for i in range(1, len(word) + 1)]
         counts, base = [], 0
-        for letters, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+        if self.pieces.covers(word):
+            ends = accumulate(map(len, parts := self.pieces(word)))
+            spans = [(part, (end - len(part), end)) for part, end in zip(parts, ends)]
+        else:
+            spans = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        for letters, (start, end) in spans:
             counts += [base] * (start - len(counts))
             if letters[0] == "'" and end - start > 1:  # 're may not end in its middle
                 inside = [self.encoded(word[start:i]) for i in range(start + 1, end + 1)]
             else:
-                if letters not in self.pieces:
-                    if len(self.pieces) > REMEMBERED:
-                        self.pieces.clear()
-                    self.pieces[letters] = self.piece(letters)
-                by_byte = self.pieces[letters]
+                by_byte = self.piece(letters)
                 if len(letters) == end - start:
                     inside = by_byte[1:]
                 else:
-                    ends = np.cumsum([len(c.encode()) for c in normal[start:end]])
+                    ends = accumulate(len(c.encode()) for c in normal[start:end])
                     inside = [by_byte[i] for i in ends]
             counts += [base + n for n in inside]
             base = counts[-1]
@@ -174,7 +229,8 @@ class PrefixCounts:
 
     def steps(self, words: list[str]) -> list[bytes]:
         """By word, how much each letter changes the count."""
-        return [np.diff(self.word(w), prepend=0).astype("<i4").tobytes() for w in words]
+        counts = (self.plain(w) if self.pieces.covers(w) else self.word(w) for w in words)
+        return [array("i", map(sub, c, [0, *c])).tobytes() for c in counts]
 
 
 def _is_space(letters: np.ndarray) -> np.ndarray:
@@ -191,7 +247,7 @@ def prefix_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     other columns of ``docs`` are ignored."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory = WordMemory(PrefixCounts(tokenizer_path).steps)
+        memory = prefix_memory(tokenizer_path)
         for rows in batches:
             for at in range(0, len(rows), 256):
                 part = rows.iloc[at : at + 256]
