@@ -6,21 +6,26 @@ import tempfile
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the session's checkpoint folder and cut its lineage.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, named by ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir``. Only a single-machine session
-    without one gets a temporary folder; a cluster has to name a shared folder,
-    because its executors cannot read each other's disks."""
-    sc = df.sparkSession.sparkContext
+    Only a single-machine session without one gets a temporary folder; a cluster has to
+    name a shared folder, because its executors cannot read each other's disks."""
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        if not sc.master.split("[")[0] == "local":
+        if sc.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the checkpoint folder and cut its lineage."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 

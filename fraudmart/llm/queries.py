@@ -114,3 +114,11 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
         Rule(BLOCK, "net", "/fr/"),
     ]
     return judge_urls(table(spark, folder, "pages"), rules)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    from fraudmart.llm.personal_data import KINDS, find_personal_data, learn
+
+    docs = table(spark, folder, "documents")
+    return _span_report(find_personal_data(docs, learn(docs)), KINDS)

@@ -87,7 +87,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = G
     """``doc_id, start, end``: word positions, end exclusive, of each stretch whose every
     window also starts in a document with a smaller id. Stretches may overlap."""
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    index = checkpointed(phrase_index(texts, window, gram))
+    index = phrase_index(texts, window, gram)
     by_content = index.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     by_anchor = (
         by_content.groupBy("anchor")
