@@ -3,7 +3,7 @@
 A run loads the three feeds and then reports every business day that has
 become ready. Each load follows the same protocol:
 
-1. *screen*: list landing files not yet in the ledger (by name) nor already
+1. *screen*: list landing files not yet in the ledger (by path) nor already
    rejected (by path); check names, dates, headers and snapshot rows; append
    the rejected ones to ``rejected_files`` with their reason - before any data
    is read;
@@ -209,7 +209,7 @@ def screen(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime) -> DataFrame:
     Returns the new accepted files (all categories), materialised as a small
     local table after a size check."""
     rejected_before = wh.read("rejected_files", REJECTED_FILES)
-    fresh = L.unprocessed_files(feeds.landing, ledger(wh), rejected_before).select("file_path")
+    fresh = L.files_to_load(feeds.landing, ledger(wh), rejected_before)
     fresh = bounded_broadcast(fresh)
     listing = feeds.landing.join(fresh, "file_path", "left_semi")
     terminal_rows = feeds.terminal_rows.join(fresh, "file_path", "left_semi")
@@ -270,9 +270,11 @@ def load_transactions(
     bad = bad.join(wh.read("rejected_rows", REJECTED_ROWS).select("file_path", "row_no"), ["file_path", "row_no"], "left_anti")
     wh.append("rejected_rows", bad.withColumn("process_dt", F.lit(run_ts).cast("timestamp_ntz")))
     new = materialize(TX.append_new_transactions(stored_transactions(wh), rows), wh.path("_materialized"))
-    wh.append("transactions", new.select(*TRANSACTION_COLUMNS), partition_by=("trans_day",))
+    # Marked first: a stop before the append marks the days again on the next run, while
+    # a stop after it would leave rows that no later run sees as new.
     touched = new.select(F.col("trans_day").alias("from_day")).distinct().withColumn("to_day", F.col("from_day"))
     _mark_changed(wh, "transactions", touched)
+    wh.append("transactions", new.select(*TRANSACTION_COLUMNS), partition_by=("trans_day",))
     if write_ledger:
         _record(wh, accepted, run_ts)
 
@@ -286,6 +288,19 @@ def _applied_files(wh: Warehouse, category: str, new: DataFrame) -> DataFrame:
     return bounded_broadcast(before.select(*cols).unionByName(new.select(*cols)).dropDuplicates(["file_path"]))
 
 
+def _write_change_log(wh: Warehouse, name: str, schema: T.StructType, log: DataFrame, run_ts: _dt.datetime) -> None:
+    """Replace a stored change log by ``log``. Changes logged before keep their time;
+    those that a late snapshot has made untrue go. NULLs compare as equal."""
+    columns = [c for c in schema.fieldNames() if c != "changed_at"]
+    logged = wh.read_latest(name, schema).select(*columns, "changed_at", F.lit(False).alias("holds"))
+    merged = (
+        logged.union(log.select(*columns, "changed_at", F.lit(True)))
+        .groupBy(*columns)
+        .agg(F.min("changed_at").alias("changed_at"), F.max("holds").alias("holds"))
+    )
+    wh.write_generation(name, merged.where("holds").drop("holds"), run_ts)
+
+
 def terminal_history(wh: Warehouse) -> DataFrame:
     return wh.read_latest("terminals_hist", TERMINAL_HIST)
 
@@ -313,8 +328,7 @@ def load_terminals(
     current = H.current_state(first, snap_files, diff, TM.KEY, TERMINAL_ATTRS)
     wh.write_generation("terminals_current", current, run_ts)
     log = H.change_log(diff, TM.KEY, TERMINAL_ATTRS, run_ts)
-    logged = wh.read("terminals_changes", TERMINAL_CHANGES).select(TM.KEY, "snapshot_date", "operation_type", *TERMINAL_ATTRS)
-    wh.append("terminals_changes", log.join(logged, [TM.KEY, "snapshot_date", "operation_type", *TERMINAL_ATTRS], "left_anti"))
+    _write_change_log(wh, "terminals_changes", TERMINAL_CHANGES, log, run_ts)
     _mark_changed(wh, "terminals", accepted.agg(F.min("file_date").alias("from_day")).withColumn("to_day", F.lit(None).cast("date")))
     if write_ledger:
         _record(wh, accepted, run_ts)
@@ -344,9 +358,7 @@ def load_blacklist(
     wh.write_generation("blacklist_hist", hist.select(*BLACKLIST_HIST.fieldNames()), run_ts)
     diff = H.snapshot_diff(first, snap_files, BL.KEY, BL.ATTRS)
     log = H.change_log(diff, BL.KEY, BL.ATTRS, run_ts)
-    keys = [BL.KEY, "snapshot_date", "operation_type", "received_dt"]
-    logged = wh.read("blacklist_changes", BLACKLIST_CHANGES).select(*keys)
-    wh.append("blacklist_changes", log.join(logged, keys, "left_anti"))
+    _write_change_log(wh, "blacklist_changes", BLACKLIST_CHANGES, log, run_ts)
     _mark_changed(wh, "passport_blacklist", accepted.agg(F.min("file_date").alias("from_day")).withColumn("to_day", F.lit(None).cast("date")))
     if write_ledger:
         _record(wh, accepted, run_ts)
@@ -491,6 +503,6 @@ def daily_run_from_folder(wh: Warehouse, folder: str, dims: Dimensions, run_ts:
     from fraudmart.sources.landing import landing_listing
 
     listing = bounded_broadcast(landing_listing(wh.spark, folder))
-    fresh = L.unprocessed_files(listing, ledger(wh), wh.read("rejected_files", REJECTED_FILES)).select("file_path")
+    fresh = L.files_to_load(listing, ledger(wh), wh.read("rejected_files", REJECTED_FILES))
     new = listing.join(fresh, "file_path", "left_semi")
     return daily_run(wh, read_feeds(wh.spark, folder, new), dims, run_ts)

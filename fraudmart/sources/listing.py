@@ -178,6 +178,15 @@ def unprocessed_files(landing: DataFrame, ledger: DataFrame, rejected: DataFrame
     return files.select("file_path", "file_name")
 
 
+def files_to_load(landing: DataFrame, ledger: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Paths of the discovered files that no run has applied or rejected yet.
+
+    A file sent again under its old name has a new path and is loaded: it may hold
+    new rows, and rows that are already stored are skipped by their id."""
+    seen = ledger.select("file_path").union(rejected.select("file_path"))
+    return discover_files(landing).select("file_path").join(seen, "file_path", "left_anti")
+
+
 def load_id(file_path: Column) -> Column:
     """Ledger row id: a hash of the object path, equal across reruns."""
     return F.sha2(file_path, 256)

@@ -3,6 +3,7 @@ import sys
 import tempfile
 
 import pytest
+from data_folders import data_dir
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -13,10 +14,6 @@ def _build(**conf):
     return build_session("local[*]", **conf)
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

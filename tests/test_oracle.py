@@ -3,14 +3,13 @@
 import os
 
 import pytest
+from data_folders import data_dir
 
 from fraudmart.plans import catalog as C
 from fraudmart.plans import catalog_sql as S
 from fraudmart.plans.compare import diff_rows
 from fraudmart.plans.sources import RAW_TABLES
 
-from conftest import data_dir
-
 QUERY_OF = {
     "RECORD_LOAD_SQL": "record_load",
     "LOAD_DIMENSIONS_SQL": "load_dimensions",
