@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest table turned into a broadcast side after a size check.
-BROADCAST_MAX_ROWS = 200_000
-
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the session's checkpoint folder and cut its lineage.
 
-    The rows are materialised once into a local relation (so the check and the
-    broadcast see the same data and the upstream plan is not re-run per join).
-    Beyond the bound ``df`` is returned as is and Spark plans a shuffle join,
-    which adaptive execution may still turn into a broadcast at run time."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    local = df.sparkSession.createDataFrame(rows, df.schema)
-    return F.broadcast(local)
+    Only a single-machine session without such a folder gets a temporary one; a
+    cluster has to name a shared one in ``spark.checkpoint.dir``, because its
+    executors cannot read each other's disks."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return df.checkpoint()
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -34,7 +33,8 @@ def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``folder`` (a new sub-folder per call)
     and read it back: later consumers scan the files instead of re-running the
-    plan, and the lineage is cut. ``folder`` must be shared by the cluster."""
+    plan, and the lineage is cut. Spark knows the size of the files, so it picks the
+    right join for them. ``folder`` must be shared by the cluster."""
     import uuid
 
     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"

@@ -2,107 +2,59 @@
 
 Transactions of one group (a card and day, a card, or a holder and day) are
 ordered by ``trans_date`` with ties broken by ``trans_id`` (text order), and each
-row gets the values of the rows before it with ``lag``. All lags of one group
-share a single window, so Spark sorts each group once.
+row gets the values of the rows before it with ``lag``.
 
-A window sends a whole group to one task, and a single card may hold a large
-share of all rows. Groups above ``hot_rows`` rows are therefore split into
-time buckets sized to hold about ``hot_rows`` rows each; every bucket is given,
-as context, the last ``n`` rows of the buckets before it (the tails of its ``n``
-previous non-empty buckets), so the lags stay exact. Only the hot groups pay
-for the extra steps; the list of hot groups holds at most ``rows / hot_rows``
-keys and is broadcast after a size check.
+A window sends a whole group to one task, and a single card, or the rows without
+a card, may be a large share of all rows. All rows are therefore sorted by group
+and time into ranges of about equal row counts, which cut through large groups,
+bursts included. A range needs only the last ``n`` rows before it as context to
+give the same lags as a window over the whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.operators.common import bounded_broadcast
+from fraudmart.operators.common import checkpointed
 
 ORDER = ("trans_date", "trans_id")
-HOT_ROWS = 200_000
-
-
-def _seconds(ts: str) -> Column:
-    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})")
-
-
-def _lags(df: DataFrame, w: Window, cols: dict[str, str], n: int) -> DataFrame:
-    return df.withColumns(
-        {f"{prefix}{i}": F.lag(c, i).over(w) for i in range(1, n + 1) for c, prefix in cols.items()}
-    )
 
 
 def previous_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    cols: dict[str, str],
-    n: int = 1,
-    order: Sequence[str] = ORDER,
-    hot_rows: int = HOT_ROWS,
+    df: DataFrame, keys: Sequence[str], cols: dict[str, str], n: int = 1, order: Sequence[str] = ORDER
 ) -> DataFrame:
     """Add, for ``i`` in ``1..n``, the value of column ``c`` in the ``i``-th
     preceding row of the group as ``<prefix><i>`` for each ``c -> prefix`` of
-    ``cols``. NULL where there is no such row. ``order[0]`` must be a timestamp."""
-    keys = list(keys)
-    ts = order[0]
-    sec = _seconds(ts)
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_t0"), F.max(sec).alias("_t1"))
-        .filter(F.col("_n") > F.lit(hot_rows))
-    )
-    hot = bounded_broadcast(
-        stats.select(
-            *keys,
-            "_t0",
-            F.greatest(
-                F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(hot_rows) / F.col("_n"))
-            ).cast("long").alias("_width"),
-        )
+    ``cols``. NULL where there is no such row. Rows with a NULL key form a group
+    of their own."""
+    by = [*keys, *order]
+    # Stored, so that every later step sees the same ranges.
+    rows = checkpointed(df.repartitionByRange(*by).withColumn("_range", F.spark_partition_id()))
+    from_end = Window.partitionBy("_range").orderBy(*[F.col(c).desc() for c in by])
+    ends = (
+        rows.withColumn("_place", F.row_number().over(from_end))
+        .filter(F.col("_place") <= n)
+        .groupBy("_range")
+        .agg(F.collect_list(F.struct(*df.columns)).alias("_end"))
     )
-    if hot.limit(1).count() == 0:
-        return _lags(df, Window.partitionBy(*keys).orderBy(*order), cols, n)
-
-    rows = df.join(hot, keys, "left").withColumn(
-        "_bucket",
-        F.when(F.col("_width").isNotNull(), F.floor((sec - F.col("_t0")) / F.col("_width"))).otherwise(F.lit(-1)),
-    )
-    rows = rows.drop("_t0", "_width")
-    split = rows.filter(F.col("_bucket") >= 0)
-    # Last n rows of every bucket of a hot group.
-    tail_w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).desc() for c in order])
-    tails = split.withColumn("_r", F.row_number().over(tail_w)).filter(F.col("_r") <= n).drop("_r")
-    # Each bucket's n previous non-empty buckets.
-    bucket_w = Window.partitionBy(*keys).orderBy("_bucket")
-    sources = (
-        split.select(*keys, "_bucket")
-        .distinct()
-        .withColumns({f"_src{i}": F.lag("_bucket", i).over(bucket_w) for i in range(1, n + 1)})
-        .select(*keys, "_bucket", F.explode(F.array(*[F.col(f"_src{i}") for i in range(1, n + 1)])).alias("_src"))
-        .filter(F.col("_src").isNotNull())
-    )
-    context = (
-        sources.join(tails.withColumnRenamed("_bucket", "_src"), [*keys, "_src"])
-        .drop("_src")
-        .withColumn("_context", F.lit(True))
+    # One row per range, so a single task can put them in order.
+    before = Window.orderBy("_range").rowsBetween(-n, -1)
+    context = ends.select("_range", F.flatten(F.collect_list("_end").over(before)).alias("_end")).select(
+        F.inline("_end"), "_range", F.lit(True).alias("_context")
     )
-    augmented = rows.withColumn("_context", F.lit(False)).unionByName(context)
-    out = _lags(augmented, Window.partitionBy(*keys, "_bucket").orderBy(*order), cols, n)
-    added = [f"{prefix}{i}" for i in range(1, n + 1) for prefix in cols.values()]
-    return out.filter(~F.col("_context")).select(*df.columns, *added)
+    group = Window.partitionBy(*keys, "_range").orderBy(*order)
+    lags = {f"{prefix}{i}": F.lag(c, i).over(group) for i in range(1, n + 1) for c, prefix in cols.items()}
+    out = rows.withColumn("_context", F.lit(False)).unionByName(context).withColumns(lags)
+    return out.filter(~F.col("_context")).drop("_context", "_range")
 
 
-def previous_location(
-    located: DataFrame, keys: Sequence[str] = ("card_num", "trans_day"), hot_rows: int = HOT_ROWS
-) -> DataFrame:
+def previous_location(located: DataFrame, keys: Sequence[str] = ("card_num", "trans_day")) -> DataFrame:
     """Each transaction at a known terminal with the city and time of the
     group's previous such transaction: ``prev_city``, ``prev_date``."""
-    out = previous_rows(located, keys, {"terminal_city": "_city", "trans_date": "_date"}, 1, hot_rows=hot_rows)
+    out = previous_rows(located, keys, {"terminal_city": "_city", "trans_date": "_date"}, 1)
     return out.withColumnsRenamed({"_city1": "prev_city", "_date1": "prev_date"})
 
 
@@ -112,11 +64,7 @@ def decided_attempts(tx: DataFrame) -> DataFrame:
     return tx.filter(F.col("oper_result").isin("SUCCESS", "REJECT"))
 
 
-def previous_attempts(
-    tx: DataFrame, n: int = 2, keys: Sequence[str] = ("card_num", "trans_day"), hot_rows: int = HOT_ROWS
-) -> DataFrame:
+def previous_attempts(tx: DataFrame, n: int = 2, keys: Sequence[str] = ("card_num", "trans_day")) -> DataFrame:
     """Each decided operation with amount, result and time of the group's ``n``
     previous decided operations: ``amt<i>``, ``result<i>``, ``date<i>``."""
-    return previous_rows(
-        decided_attempts(tx), keys, {"amt": "amt", "oper_result": "result", "trans_date": "date"}, n, hot_rows=hot_rows
-    )
+    return previous_rows(decided_attempts(tx), keys, {"amt": "amt", "oper_result": "result", "trans_date": "date"}, n)

@@ -33,7 +33,7 @@ from fraudmart.operators import history as H
 from fraudmart.operators import report as RP
 from fraudmart.operators import terminals as TM
 from fraudmart.operators import transactions as TX
-from fraudmart.operators.common import bounded_broadcast, materialize
+from fraudmart.operators.common import materialize
 from fraudmart.operators.owners import distinct_cards, owner_lookup
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.schemas import REPORT, REPORT_COLUMNS, TERMINAL_ATTRS, TRANSACTION_COLUMNS, TRANSACTIONS
@@ -206,15 +206,14 @@ def ledger(wh: Warehouse) -> DataFrame:
 def screen(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime) -> DataFrame:
     """Check the landing files not seen before and quarantine the rejected ones.
 
-    Returns the new accepted files (all categories), materialised as a small
-    local table after a size check."""
+    Returns the new accepted files (all categories), stored as a small table."""
     rejected_before = wh.read("rejected_files", REJECTED_FILES)
     fresh = L.files_to_load(feeds.landing, ledger(wh), rejected_before)
-    fresh = bounded_broadcast(fresh)
+    fresh = materialize(fresh, wh.path("_materialized"))
     listing = feeds.landing.join(fresh, "file_path", "left_semi")
     terminal_rows = feeds.terminal_rows.join(fresh, "file_path", "left_semi")
     blacklist_rows = feeds.blacklist_rows.join(fresh, "file_path", "left_semi")
-    checked = bounded_broadcast(L.checked_files(listing, terminal_rows, blacklist_rows))
+    checked = materialize(L.checked_files(listing, terminal_rows, blacklist_rows), wh.path("_materialized"))
     rejected = checked.filter(F.col("reason").isNotNull()).join(
         rejected_before.select("file_path"), "file_path", "left_anti"
     )
@@ -285,7 +284,8 @@ def load_transactions(
 def _applied_files(wh: Warehouse, category: str, new: DataFrame) -> DataFrame:
     before = ledger(wh).filter(F.col("category") == category)
     cols = ["file_path", "file_name", "category", "file_date", "modified_at"]
-    return bounded_broadcast(before.select(*cols).unionByName(new.select(*cols)).dropDuplicates(["file_path"]))
+    files = before.select(*cols).unionByName(new.select(*cols)).dropDuplicates(["file_path"])
+    return materialize(files, wh.path("_materialized"))
 
 
 def _write_change_log(wh: Warehouse, name: str, schema: T.StructType, log: DataFrame, run_ts: _dt.datetime) -> None:
@@ -502,7 +502,7 @@ def daily_run_from_folder(wh: Warehouse, folder: str, dims: Dimensions, run_ts:
     seen before, load them and report every ready day."""
     from fraudmart.sources.landing import landing_listing
 
-    listing = bounded_broadcast(landing_listing(wh.spark, folder))
+    listing = materialize(landing_listing(wh.spark, folder), wh.path("_materialized"))
     fresh = L.files_to_load(listing, ledger(wh), wh.read("rejected_files", REJECTED_FILES))
     new = listing.join(fresh, "file_path", "left_semi")
     return daily_run(wh, read_feeds(wh.spark, folder, new), dims, run_ts)

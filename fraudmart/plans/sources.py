@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators import blacklist as BL
 from fraudmart.operators import terminals as TM
-from fraudmart.operators.common import bounded_broadcast
+from fraudmart.operators.common import materialize
 from fraudmart.operators.owners import owner_lookup
 from fraudmart.operators.transactions import accepted_transaction_rows, kept_transaction_rows
 from fraudmart.schemas import TRANSACTION_COLUMNS
@@ -30,9 +30,8 @@ class Sources:
     """Lazily built inputs over a folder of raw Parquet tables
     (``<name>.parquet`` for each of :data:`RAW_TABLES`).
 
-    The accepted-file list is computed once per instance and, after a size
-    check, broadcast: it has one row per landing file. Everything else stays a
-    lazy DataFrame."""
+    The accepted-file list, one row per landing file, is computed once per
+    instance and stored in ``scratch``. Everything else stays a lazy DataFrame."""
 
     def __init__(self, spark: SparkSession, source_dir: str, scratch: str | None = None):
         from fraudmart.plans.warehouse import default_root
@@ -65,14 +64,11 @@ class Sources:
 
     @cached_property
     def checked(self) -> DataFrame:
-        return bounded_broadcast(checked_files(self.landing, self.terminal_rows, self.blacklist_rows))
+        return materialize(checked_files(self.landing, self.terminal_rows, self.blacklist_rows), self.scratch)
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return bounded_broadcast(accepted_files(self.landing, self.terminal_rows, self.blacklist_rows))
-
-    def accepted_where(self, cond) -> DataFrame:
-        return self.accepted.filter(cond)
+        return materialize(accepted_files(self.landing, self.terminal_rows, self.blacklist_rows), self.scratch)
 
     @cached_property
     def transaction_rows(self) -> DataFrame:

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from fraudmart.schemas import LANDING_FILES
 from fraudmart.sources.readers import ship_decoder
 
-_PROBE_BYTES = 1 << 16
-
 
 def _open(path: str):
     from pyarrow import fs
@@ -42,9 +40,13 @@ def _probe_header(path: str, size: int) -> list[str] | None:
             with filesystem.open_input_file(inner) as fh:
                 rows = read_first_sheet(fh.read())
             return [None if v is None else str(v) for v in rows[0][1]] if rows else None
+        head = b""
         with filesystem.open_input_stream(inner) as fh:
-            head = fh.read(_PROBE_BYTES).decode("utf-8", errors="replace")
-        line = head.splitlines()[0] if head else ""
+            while chunk := fh.read(1 << 16):
+                head += chunk
+                if b"\n" in chunk or b"\r" in chunk:
+                    break
+        line = re.split(rb"[\r\n]", head, maxsplit=1)[0].decode("utf-8", errors="replace")
         return line.split(";") if line else None
     except Exception:
         return None

@@ -27,13 +27,3 @@ def test_stored_report_prunes_day_partitions(spark, small_dir):
     plan = _plan(tx.select("trans_id"))
     assert "PartitionFilters: [isnotnull(trans_day" in plan
     assert "ReadSchema: struct<trans_id:string>" in plan
-
-
-def test_hot_cards_are_windowed_by_time_bucket(spark, small_dir):
-    from fraudmart.operators.sequences import previous_rows
-
-    tx = Sources(spark, small_dir).transactions
-    split = previous_rows(tx, ["card_num", "trans_day"], {"amt": "a"}, 1, hot_rows=25)
-    plain = previous_rows(tx, ["card_num", "trans_day"], {"amt": "a"}, 1, hot_rows=10**12)
-    assert "_bucket" in split._jdf.queryExecution().executedPlan().toString()
-    assert "_bucket" not in plain._jdf.queryExecution().executedPlan().toString()

@@ -1,15 +1,27 @@
-"""The hot-group split of the per-card sequences is exact."""
+"""Lags over ranges that cut through large groups equal those over whole groups."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from fraudmart.operators.sequences import previous_rows
 from fraudmart.plans.sources import Sources
 from fraudmart.schemas import TRANSACTIONS
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(spark):
+    """Small inputs keep all their ranges instead of being put together in one."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
 def _brute_force(rows, keys, n):
     """Python reference: lags within each key group in (trans_date, trans_id) order."""
     out = {}
@@ -23,12 +35,14 @@ def _brute_force(rows, keys, n):
     return out
 
 
-def test_split_lags_equal_brute_force_on_built_rows(spark):
+def test_lags_equal_brute_force_on_built_rows(spark):
     base = dt.datetime(2024, 3, 2, 0, 0, 0)
     rows = []
-    # one hot card with bursts, ties on time and a midnight crossing; a quiet card; a NULL card
+    # one hot card with a burst within one second and a midnight crossing; a quiet card; rows without a card
     for i in range(60):
-        rows.append((f"h{i:03d}", base + dt.timedelta(seconds=37 * i + (i % 3 == 0) * 0), "HOT", Decimal(i)))
+        rows.append((f"h{i:03d}", base + dt.timedelta(seconds=37 * i), "HOT", Decimal(i)))
+    rows += [(f"b{i:03d}", base + dt.timedelta(hours=5), "HOT", Decimal(i)) for i in range(80)]
+    rows += [(f"m{i:03d}", base + dt.timedelta(seconds=i), None, Decimal(i)) for i in range(60)]
     rows.append(("h900", base + dt.timedelta(seconds=37 * 5), "HOT", Decimal(900)))
     rows.append(("h901", base + dt.timedelta(hours=23, minutes=59), "HOT", Decimal(901)))
     rows.append(("h902", base + dt.timedelta(days=1, minutes=1), "HOT", Decimal(902)))
@@ -38,17 +52,19 @@ def test_split_lags_equal_brute_force_on_built_rows(spark):
     df = spark.createDataFrame(data, TRANSACTIONS)
     for keys in (["card_num", "trans_day"], ["card_num"]):
         for n in (1, 3):
-            got = previous_rows(df, keys, {"amt": "a"}, n, hot_rows=5)
+            got = previous_rows(df, keys, {"amt": "a"}, n)
             got = {r["trans_id"]: tuple(r[f"a{i}"] for i in range(1, n + 1)) for r in got.collect()}
             want = _brute_force([r.asDict() for r in df.collect()], keys, n)
             assert got == want
 
 
 @pytest.mark.parametrize("keys", [("card_num", "trans_day"), ("card_num",)])
-def test_split_lags_equal_plain_window_on_data(spark, small_dir, keys):
+def test_lags_equal_plain_window_on_data(spark, small_dir, keys):
     tx = Sources(spark, small_dir).transactions
     cols = {"amt": "a", "oper_result": "r", "trans_date": "d"}
-    plain = previous_rows(tx, keys, cols, 2, hot_rows=10**12)
-    split = previous_rows(tx, keys, cols, 2, hot_rows=25)
+    group = Window.partitionBy(*keys).orderBy("trans_date", "trans_id")
+    plain = tx.withColumns({f"{to}{i}": F.lag(c, i).over(group) for i in (1, 2) for c, to in cols.items()})
+    split = previous_rows(tx, keys, cols, 2)
+    assert plain.columns == split.columns
     assert plain.exceptAll(split).count() == 0
     assert split.exceptAll(plain).count() == 0
