@@ -29,8 +29,9 @@ REMEMBERED = 500_000
 #: Prefixes up to this length are shared between words.
 SHARED_LETTERS = 24
 
-#: Last token of a prefix inside a word, tokens so far, and tokens if the word ends there.
-State = tuple[str, int | None, int | None]
+#: Last token of a prefix inside a word, tokens so far, tokens if the word ends there, and
+#: how much each letter changes the latter (kept for shared prefixes only).
+State = tuple[str, int | None, int | None, bytes]
 
 
 def open_tokenizer(path: str) -> Tokenizer:
@@ -125,7 +126,7 @@ class PrefixCounts:
         self.special = {t["content"] for t in content["added_tokens"]}
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.prefixes: dict[str, State] = {}
+        self.prefixes: dict[str, State] = {"": ("", 0, 0, b"")}
         self.pieces = PlainPieces(path)
 
     def encoded(self, text: str) -> int:
@@ -152,19 +153,24 @@ class PrefixCounts:
         fits = self.neighbours[before, token] = self.merged(*wanted) == wanted
         return fits
 
-    def after(self, letters: str, i: int, states: list[State]) -> State:
-        """The state of the first ``i`` letters, given those of all shorter prefixes."""
+    def after(self, letters: str, i: int, own: dict[int, State]) -> tuple[str, int | None, int | None]:
+        """The state of the first ``i`` letters; those of shorter prefixes are in ``own``
+        by length, or shared."""
         open_ = closed = inner_count = None
         for j in range(max(0, i - self.longest), i):
-            before, count, _ = states[j]
+            token = letters[j:i]
+            inner = open_ is None and token in self.vocab
+            last = closed is None and token in self.end_tokens
+            if not inner and not last:
+                continue
+            before, count, *_ = own.get(j) or self.prefixes[letters[:j]]
             if count is None:
                 continue
-            token = letters[j:i]
-            if open_ is None and token in self.vocab:
+            if inner:
                 fits = self.neighbours.get((before, token))
                 if self.may_follow(before, token) if fits is None else fits:
                     open_, inner_count = token, count + 1
-            if closed is None and token in self.end_tokens:
+            if last:
                 fits = self.neighbours.get((before, token + self.end))
                 if self.may_follow(before, token + self.end) if fits is None else fits:
                     closed = count + 1
@@ -172,20 +178,28 @@ class PrefixCounts:
                 break
         return open_ or "", inner_count, closed
 
-    def piece(self, letters: str) -> list[int]:
-        """Token counts of the prefixes of one run of letters, each ended as a word.
-
-        Runs that begin alike share the states of their common prefixes."""
-        states: list[State] = [("", 0, 0)]
-        for i in range(1, len(letters) + 1):
-            start = letters[:i] if i <= SHARED_LETTERS else ""
-            state = self.prefixes.get(start)
-            if state is None:
-                state = self.after(letters, i, states)
-                if start and len(self.prefixes) < 2 * REMEMBERED:
-                    self.prefixes[start] = state
-            states.append(state)
-        return [ended for _, _, ended in states]
+    def piece(self, letters: str) -> bytes:
+        """How much each letter of one run of letters changes its token count.
+
+        Runs that begin alike share the states of their common prefixes: the longest
+        known one is looked up, and only the letters after it are worked out."""
+        known, n = self.prefixes, min(len(letters), SHARED_LETTERS)
+        while letters[:n] not in known:
+            n -= 1
+        *_, total, shared = known[letters[:n]]
+        if n == len(letters):
+            return shared
+        own: dict[int, State] = {}
+        steps = array("i", shared)
+        for i in range(n + 1, len(letters) + 1):
+            open_, inside, ended = self.after(letters, i, own)
+            steps.append(ended - total)
+            total = ended
+            share = i <= SHARED_LETTERS and len(known) < REMEMBERED
+            own[i] = (open_, inside, ended, steps.tobytes() if share else b"")
+            if share:
+                known[letters[:i]] = own[i]
+        return steps.tobytes()
 
     def plain(self, word: str) -> list[int]:
         """Counts of the prefixes of a word without special tokens, from length 1."""
@@ -203,12 +217,9 @@ class PrefixCounts:
             if letters[0] == "'" and end - start > 1:  # 're may not end in its middle
                 inside = [self.encoded(word[start:i]) for i in range(start + 1, end + 1)]
             else:
-                by_byte = self.piece(letters)
-                if len(letters) == end - start:
-                    inside = by_byte[1:]
-                else:
-                    ends = accumulate(len(c.encode()) for c in normal[start:end])
-                    inside = [by_byte[i] for i in ends]
+                inside = list(accumulate(array("i", self.piece(letters))))
+                if len(letters) != end - start:  # one letter for each byte
+                    inside = [inside[i - 1] for i in accumulate(len(c.encode()) for c in normal[start:end])]
             counts += [base + n for n in inside]
             base = counts[-1]
         return counts + [base] * (len(word) - len(counts))
@@ -229,8 +240,17 @@ class PrefixCounts:
 
     def steps(self, words: list[str]) -> list[bytes]:
         """By word, how much each letter changes the count."""
-        counts = (self.plain(w) if self.pieces.covers(w) else self.word(w) for w in words)
-        return [array("i", map(sub, c, [0, *c])).tobytes() for c in counts]
+        found = []
+        for word in words:
+            if self.pieces.covers(word):
+                if "'" not in word:
+                    found.append(b"".join(map(self.piece, self.pieces(word))))
+                    continue
+                counts = self.plain(word)
+            else:
+                counts = self.word(word)
+            found.append(array("i", map(sub, counts, [0, *counts])).tobytes())
+        return found
 
 
 def _is_space(letters: np.ndarray) -> np.ndarray:
