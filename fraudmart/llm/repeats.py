@@ -12,7 +12,8 @@ phrases finds them all:
 * at the ends of factors a phrase differs from the reference though its anchor occurs
   there. Only for those the single windows are compared.
 
-The index has one row per phrase, about one per twenty words, and is reduced by partial
+The index has one row per phrase, about one per twenty words. Anchors of one document
+only, which are most of them, drop out first. Both searches reduce the index by partial
 aggregation, so a passage that fills a third of all documents stays a few rows a task."""
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.llm.common import checkpointed, rolling_hashes, text_or_empty, word_hashes
+from fraudmart.llm.common import rolling_hashes, stored, text_or_empty, word_hashes
 
 WINDOW_WORDS = 50
 GRAM_WORDS = 8
@@ -87,16 +88,21 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = G
     """``doc_id, start, end``: word positions, end exclusive, of each stretch whose every
     window also starts in a document with a smaller id. Stretches may overlap."""
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    index = checkpointed(phrase_index(texts, window, gram))
-    by_content = index.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    by_anchor = (
-        by_content.groupBy("anchor")
-        .agg(F.min("first").alias("low"), F.max("last").alias("high"), F.count("*").alias("contents"))
+    index = stored(phrase_index(texts, window, gram))
+    shared = (
+        index.groupBy("anchor")
+        .agg(
+            F.min("doc_id").alias("low"),
+            F.max("doc_id").alias("high"),
+            F.min("content").alias("least"),
+            F.max("content").alias("most"),
+        )
         .where("low < high")
-        .select("anchor", (F.col("contents") > 1).alias("differs"))
+        .select("anchor", (F.col("least") < F.col("most")).alias("differs"))
     )
-    known = by_content.join(by_anchor, "anchor").where("differs or first < last").drop("last")
-    found = checkpointed(index.join(known, ["anchor", "content"]).where("differs or first < doc_id"))
+    candidates = stored(index.join(shared, "anchor"))
+    firsts = candidates.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"))
+    found = candidates.join(firsts, ["anchor", "content"])
 
     whole = found.where("first < doc_id").select("doc_id", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
     unsure = (
@@ -104,7 +110,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = G
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("phrases"))
     )
-    single = checkpointed(_single_windows(texts.join(unsure, "doc_id"), window))
+    single = stored(_single_windows(texts.join(unsure, "doc_id"), window))
     firsts = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     partly = single.join(firsts, ["anchor", "content"]).where("first < doc_id")
     return whole.union(partly.select("doc_id", "start", (F.col("start") + window).alias("end")))
