@@ -21,17 +21,17 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fraudmart.llm.common import text_or_empty
 
 REMEMBERED = 500_000
-#: Prefixes up to this length are shared between words.
-SHARED_LETTERS = 24
+#: Runs of letters up to this length are counted by the library, prefix by prefix.
+SHORT_RUN = 24
 
-#: Last token of a prefix inside a word, tokens so far, tokens if the word ends there, and
-#: how much each letter changes the latter (kept for shared prefixes only).
-State = tuple[str, int | None, int | None, bytes]
+#: Last token of a prefix inside a run, tokens so far, tokens if the run ends there.
+State = tuple[str, int | None, int | None]
 
 
 def open_tokenizer(path: str) -> Tokenizer:
@@ -69,11 +69,11 @@ class WordMemory:
 @cache
 def id_memory(path: str) -> WordMemory:
     """Little-endian unsigned 32-bit token ids by word; one memory per Python worker."""
-    tokenizer, pieces = open_tokenizer(path), PlainPieces(path)
-    encode, merge = tokenizer.encode_batch_fast, tokenizer.model.tokenize
+    tokenizer = open_tokenizer(path)
+    plain, encode = PlainWords(path, tokenizer), tokenizer.encode_batch_fast
 
     def ids(words: list[str]) -> list[bytes]:
-        found = [[t.id for piece in pieces(w) for t in merge(piece)] if pieces.covers(w) else None for w in words]
+        found = [[t.id for piece in plain.pieces(w) for t in plain.tokens(piece)] if plain.covers(w) else None for w in words]
         others = encode([w for w, known in zip(words, found) if known is None], add_special_tokens=False)
         rest = (e.ids for e in others)
         return [np.array(next(rest) if known is None else known, "<u4").tobytes() for known in found]
@@ -87,32 +87,44 @@ def prefix_memory(path: str) -> WordMemory:
     return WordMemory(PrefixCounts(path).steps)
 
 
-class PlainPieces:
-    """Splits ASCII words as the tokenizer's own pattern does.
+class PlainWords:
+    """Words of Latin letters, digits and signs, split as the tokenizer's own pattern does.
 
-    For them lower-casing is all that its normalisation changes, so the merges can be
-    applied to the pieces directly, several times faster than by a call per word."""
+    For them lower-casing is all that its normalisation changes, one letter for one, so
+    the merges can be applied to the pieces directly, several times faster than by a
+    call per word."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, tokenizer: Tokenizer):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         self.special = [t["content"] for t in content["added_tokens"]]
-        self.split = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.pieces_of = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.latin = re.compile("[!-~\u00a1-\u012f\u0131-\u017f]+").fullmatch  # U+0130 has two lower-case letters
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {code: as_bytes(chr(code))[0][0] for code in range(0xA1, 0x180)}
+        self.model = tokenizer.model
 
     def covers(self, word: str) -> bool:
-        return word.isascii() and word.isprintable() and not any(s in word for s in self.special)
+        return self.latin(word) is not None and not any(s in word for s in self.special)
+
+    def pieces(self, word: str) -> list[str]:
+        return self.pieces_of(word.lower())
 
-    def __call__(self, word: str) -> list[str]:
-        return self.split(word.lower())
+    def tokens(self, piece: str) -> list[Token]:
+        return self.model.tokenize(piece if piece.isascii() else piece.translate(self.letters))
 
 
 class PrefixCounts:
     """Exact token counts of all prefixes of a word by dynamic programming.
 
-    The tokens of a prefix are those of a shorter prefix and one last token. Which
-    one follows from the neighbours alone: two tokens may stand side by side if
-    merging their joined letters gives these two again. One pass over the word thus
-    settles every prefix, without encoding any of them."""
+    The count of a prefix is that of the runs of letters or signs it completes and
+    that of the run it breaks off. Runs that begin alike share the counts of their
+    common prefixes, so the library is asked once for each beginning.
+
+    In a long run that would take quadratic time. There the tokens of a prefix are
+    those of a shorter prefix and one last token, which follows from the neighbours
+    alone: two tokens may stand side by side if merging their joined letters gives
+    these two again. One pass over the run thus settles every prefix."""
 
     def __init__(self, path: str):
         self.tokenizer = open_tokenizer(path)
@@ -126,8 +138,8 @@ class PrefixCounts:
         self.special = {t["content"] for t in content["added_tokens"]}
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.prefixes: dict[str, State] = {"": ("", 0, 0, b"")}
-        self.pieces = PlainPieces(path)
+        self.beginnings: dict[str, tuple[int, bytes]] = {"": (0, b"")}
+        self.words = PlainWords(path, self.tokenizer)
 
     def encoded(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -153,9 +165,9 @@ class PrefixCounts:
         fits = self.neighbours[before, token] = self.merged(*wanted) == wanted
         return fits
 
-    def after(self, letters: str, i: int, own: dict[int, State]) -> tuple[str, int | None, int | None]:
-        """The state of the first ``i`` letters; those of shorter prefixes are in ``own``
-        by length, or shared."""
+    def after(self, letters: str, states: list[State]) -> State:
+        """The state of the next prefix; ``states`` has those of all shorter ones."""
+        i = len(states)
         open_ = closed = inner_count = None
         for j in range(max(0, i - self.longest), i):
             token = letters[j:i]
@@ -163,7 +175,7 @@ class PrefixCounts:
             last = closed is None and token in self.end_tokens
             if not inner and not last:
                 continue
-            before, count, *_ = own.get(j) or self.prefixes[letters[:j]]
+            before, count, _ = states[j]
             if count is None:
                 continue
             if inner:
@@ -178,28 +190,28 @@ class PrefixCounts:
                 break
         return open_ or "", inner_count, closed
 
-    def piece(self, letters: str) -> bytes:
-        """How much each letter of one run of letters changes its token count.
-
-        Runs that begin alike share the states of their common prefixes: the longest
-        known one is looked up, and only the letters after it are worked out."""
-        known, n = self.prefixes, min(len(letters), SHARED_LETTERS)
+    def long_run(self, letters: str) -> bytes:
+        """How much each letter of a long run changes its token count. A letter outside
+        ASCII is given, and counted, as its bytes."""
+        states: list[State] = [("", 0, 0)]
+        for _ in letters:
+            states.append(self.after(letters, states))
+        counts = [ended for _, _, ended in states]
+        return array("i", map(sub, counts[1:], counts)).tobytes()
+
+    def short_run(self, letters: str) -> bytes:
+        """How much each letter of a short run changes its token count."""
+        known, n = self.beginnings, len(letters)
         while letters[:n] not in known:
             n -= 1
-        *_, total, shared = known[letters[:n]]
-        if n == len(letters):
-            return shared
-        own: dict[int, State] = {}
-        steps = array("i", shared)
+        total, steps = known[letters[:n]]
         for i in range(n + 1, len(letters) + 1):
-            open_, inside, ended = self.after(letters, i, own)
-            steps.append(ended - total)
-            total = ended
-            share = i <= SHARED_LETTERS and len(known) < REMEMBERED
-            own[i] = (open_, inside, ended, steps.tobytes() if share else b"")
-            if share:
-                known[letters[:i]] = own[i]
-        return steps.tobytes()
+            count = len(self.words.tokens(letters[:i]))
+            steps += (count - total).to_bytes(4, "little", signed=True)
+            total = count
+            if len(known) < REMEMBERED:
+                known[letters[:i]] = total, steps
+        return steps
 
     def plain(self, word: str) -> list[int]:
         """Counts of the prefixes of a word without special tokens, from length 1."""
@@ -207,17 +219,12 @@ class PrefixCounts:
         if len(normal) != len(word) or not unicodedata.is_normalized("NFC", word):
             return [self.encoded(word[:i]) for i in range(1, len(word) + 1)]
         counts, base = [], 0
-        if self.pieces.covers(word):
-            ends = accumulate(map(len, parts := self.pieces(word)))
-            spans = [(part, (end - len(part), end)) for part, end in zip(parts, ends)]
-        else:
-            spans = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
-        for letters, (start, end) in spans:
+        for letters, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
             counts += [base] * (start - len(counts))
             if letters[0] == "'" and end - start > 1:  # 're may not end in its middle
                 inside = [self.encoded(word[start:i]) for i in range(start + 1, end + 1)]
             else:
-                inside = list(accumulate(array("i", self.piece(letters))))
+                inside = list(accumulate(array("i", self.long_run(letters))))
                 if len(letters) != end - start:  # one letter for each byte
                     inside = [inside[i - 1] for i in accumulate(len(c.encode()) for c in normal[start:end])]
             counts += [base + n for n in inside]
@@ -242,13 +249,12 @@ class PrefixCounts:
         """By word, how much each letter changes the count."""
         found = []
         for word in words:
-            if self.pieces.covers(word):
-                if "'" not in word:
-                    found.append(b"".join(map(self.piece, self.pieces(word))))
+            if "'" not in word and self.words.covers(word):
+                pieces = self.words.pieces(word)
+                if max(map(len, pieces)) <= SHORT_RUN:
+                    found.append(b"".join(map(self.short_run, pieces)))
                     continue
-                counts = self.plain(word)
-            else:
-                counts = self.word(word)
+            counts = self.word(word)
             found.append(array("i", map(sub, counts, [0, *counts])).tobytes())
         return found
 

@@ -1,4 +1,6 @@
 import os
+from array import array
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -30,6 +32,13 @@ def test_prefixes_of_words_match_encoding_each(word, library, counter):
         part = part.decode()
         expected = [len(library.encode(part[:i], add_special_tokens=False).ids) for i in range(1, len(part) + 1)]
         assert counter.word(part) == expected
+        assert list(accumulate(array("i", counter.steps([part])[0]))) == expected
+
+
+@pytest.mark.parametrize("word", ["theinthere" * 30, "été" * 40 + "7in", "ing-" * 3 + "!" * 70])
+def test_long_runs_of_letters(word, library, counter):
+    expected = [len(library.encode(word[:i], add_special_tokens=False).ids) for i in range(1, len(word) + 1)]
+    assert list(accumulate(array("i", counter.steps([word])[0]))) == expected
 
 
 def test_every_prefix_of_every_text(spark, library):
