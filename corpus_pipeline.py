@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fraudmart.llm.common import checkpoint_folder
 from fraudmart.llm.decontaminate import items_inside
 from fraudmart.llm.exact_dedup import exact_duplicates
-from fraudmart.llm.language import UNKNOWN, language_of, learn_languages
+from fraudmart.llm.language import UNKNOWN, has_letter, language_of, learn_languages
 from fraudmart.llm.packing import pack
 from fraudmart.llm.simhash import near_duplicates
 
@@ -27,9 +27,13 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: no text, or not one letter."""
-    language = language_of(F.col("text"), learn_languages(docs))
-    return docs.where(language["lang"] != UNKNOWN)
+    """Drops documents without a language: no text, or not one letter.
+
+    All others stay, also where no document has a label to learn languages from."""
+    learned = learn_languages(docs)
+    if not learned:
+        return docs.where(has_letter(F.col("text")))
+    return docs.where(language_of(F.col("text"), learned)["lang"] != UNKNOWN)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

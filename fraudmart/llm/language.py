@@ -21,6 +21,8 @@ DIMENSIONS = 512
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: What :data:`_NOT_LETTERS` leaves, for Spark: letters and numbers other than digits.
+_LETTER = r"[\p{L}\p{Nl}\p{No}]"
 _BITS = 21  # a code point
 
 
@@ -48,13 +50,19 @@ def text_vector(text: str | None) -> np.ndarray | None:
     return total
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, so that it can be in a language; false for null."""
+    return F.coalesce(text.rlike(_LETTER), F.lit(False))
+
+
 def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """Unit prototype vector by language from ``text`` and non-null ``lang``.
+    """Unit prototype vector by language from ``text`` and ``lang``; rows whose ``lang``
+    is null or :data:`UNKNOWN` teach nothing.
 
     Up to about ``rows`` documents are used, chosen by a hash of their text, so that
     learning costs the same at every size. Each task sums its own texts, and the
     driver receives one vector per language."""
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
+    labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull()).select("text", "lang")
     total = labelled.select("lang").count()
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(total, 1)))
 

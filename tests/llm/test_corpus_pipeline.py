@@ -1,3 +1,4 @@
+import pytest
 from rows import SCHEMA, no_documents
 
 import corpus_pipeline
@@ -22,5 +23,11 @@ def test_each_stage_drops_its_documents(spark, tmp_path):
     assert run(spark, tmp_path, rows) == {3, 4, 7}
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_without_labels_are_kept(spark, tmp_path, lang):
+    texts = [None, "", "123 !?", "a clean text of its own", "это другой текст"]
+    assert run(spark, tmp_path, [(i, t, lang, "s", "x", None, 1) for i, t in enumerate(texts)]) == {3, 4}
+
+
 def test_no_documents(spark, tmp_path):
     assert run(spark, tmp_path, []) == set()
