@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 512
-#: Labelled documents that the prototypes are learned from, about.
+#: Labelled documents that each language's prototype is learned from, about.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -59,12 +59,14 @@ def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str,
     """Unit prototype vector by language from ``text`` and ``lang``; rows whose ``lang``
     is null or :data:`UNKNOWN` teach nothing.
 
-    Up to about ``rows`` documents are used, chosen by a hash of their text, so that
-    learning costs the same at every size. Each task sums its own texts, and the
-    driver receives one vector per language."""
-    labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull()).select("text", "lang")
-    total = labelled.select("lang").count()
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(total, 1)))
+    Up to about ``rows`` documents of each language are used, chosen by a hash of their
+    text: all of a language with fewer, and at least one text of any, so that a rare
+    language is learned beside common ones at every size. Each task sums its own texts,
+    and the driver receives one vector per language."""
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    labelled = labelled.where((F.col("lang") != UNKNOWN) & has_letter(F.col("text"))).select("text", "lang", place.alias("place"))
+    shares = labelled.groupBy("lang").agg((F.lit(rows) / F.count("*")).alias("share"), F.min("place").alias("least"))
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.col("place") <= F.greatest("share", "least"))
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -75,7 +77,7 @@ def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str,
         for lang, vector in sums.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "value": vector.astype(float)})
 
-    sums = labelled.where(chosen).mapInPandas(add, "lang string, place int, value double")
+    sums = chosen.select("text", "lang").mapInPandas(add, "lang string, place int, value double")
     prototypes: dict[str, np.ndarray] = {}
     for row in sums.groupBy("lang", "place").agg(F.sum("value").alias("value")).collect():
         prototypes.setdefault(row["lang"], np.zeros(DIMENSIONS, np.float32))[row["place"]] = row["value"]

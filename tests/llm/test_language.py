@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 from rows import no_documents, odd_documents
 
@@ -27,6 +28,20 @@ def test_held_out_texts_are_recognised(spark):
     assert odd[5].lang in WORDS and odd[9].lang in WORDS
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    common = [("xa", f"the thing number {'abcdefghij'[i % 10]} and {i}") for i in range(3000)]
+    rare = [row for row in texts(3, 5) if row[0] != "xa"]
+    learned = learn_languages(spark.createDataFrame(common + rare, "lang string, text string"), rows=10)
+    alone = learn_languages(spark.createDataFrame(rare, "lang string, text string"))
+    assert list(learned) == ["xa", "xb", "xc"]
+    assert all(np.allclose(learned[lang], alone[lang], atol=1e-5) for lang in alone)
+
+
+def test_one_text_repeated_often_is_learned(spark):
+    rows = [(lang, words[0]) for lang, words in WORDS.items() for _ in range(500)]
+    assert list(learn_languages(spark.createDataFrame(rows, "lang string, text string"), rows=1)) == list(WORDS)
+
+
 def test_nothing_to_learn_from(spark):
     assert learn_languages(no_documents(spark)) == {}
     found = odd_documents(spark).select(language_of(F.col("text"), {}).alias("f")).collect()
