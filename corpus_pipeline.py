@@ -9,21 +9,20 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudmart.llm.common import checkpoint_folder
+from fraudmart.llm.common import checkpoint_folder, text_or_empty
 from fraudmart.llm.decontaminate import items_inside
-from fraudmart.llm.exact_dedup import exact_duplicates
+from fraudmart.llm.exact_dedup import SPACE, exact_duplicates, sha256
 from fraudmart.llm.language import UNKNOWN, has_letter, language_of, learn_languages
 from fraudmart.llm.packing import pack
 from fraudmart.llm.simhash import near_duplicates
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is in ``chosen``; a null id matches a null id."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
+def _name(digest: Column) -> Column:
+    """Names a document by content and id, as ids may be null or shared by several texts."""
+    return F.concat_ws(" ", digest, F.col("doc_id").cast("string"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +36,30 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """Keeps one document of each group of equal texts, also of rows that repeat an id."""
+    chosen = exact_duplicates(docs).where("kept").select(_name(F.col("digest")).alias("_name"))
+    named = docs.withColumn("_name", _name(sha256(F.regexp_replace(text_or_empty(), SPACE, ""))))
+    longest_first = Window.partitionBy("_name").orderBy(F.length("text").desc(), "text")
+    once = named.withColumn("_place", F.row_number().over(longest_first)).where("_place = 1")
+    return once.join(chosen, "_name", "left_semi").select(docs.columns)
 
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("component_id <=> doc_id"))
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Groups are made of hashes of id and text, so that different texts with one id, or
+    without any, are told apart. Rows that repeat both are to be dropped before."""
+    named = docs.withColumn("_name", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    groups = near_duplicates(named.select(F.col("_name").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_name"))
+    chosen = (
+        named.select("_name", "doc_id")
+        .join(groups.select(F.col("doc_id").alias("_name"), "component_id"), "_name")
+        .groupBy("component_id")
+        .agg(first.alias("first"))
+        .select("first._name")
+    )
+    return named.join(chosen, "_name", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,5 +29,22 @@ def test_documents_without_labels_are_kept(spark, tmp_path, lang):
     assert run(spark, tmp_path, [(i, t, lang, "s", "x", None, 1) for i, t in enumerate(texts)]) == {3, 4}
 
 
+def test_repeated_null_and_shared_ids(spark, tmp_path):
+    long = " ".join(f"word{i}" for i in range(600))
+    rows = [
+        (1, "sent twice"), (1, "sent twice"), (1, "sent  twice"), (0, "shared by two"), (1, "shared by two"),
+        (None, "no id but a text"), (None, "no id but a text"), (None, "another text without id"),
+        (5, long), (5, f"{long} end"), (6, "a text"), (6, "and a different one"),
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "s", "x", None, 1) for i, t in rows], SCHEMA).repartition(3)
+    unique = corpus_pipeline.one_of_equal_texts(spark, docs, "").localCheckpoint()
+    assert unique.columns == docs.columns
+    expected = [(1, "sent  twice"), (0, "shared by two"), rows[5], *rows[7:]]
+    assert sorted(((r.doc_id, r.text) for r in unique.collect()), key=str) == sorted(expected, key=str)
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_similar_texts(spark, unique, "").collect()]
+    assert len(left) == len(expected) - 1 and len({t for _, t in left if t.startswith(long)}) == 1
+    assert set(left) < set(expected)
+
+
 def test_no_documents(spark, tmp_path):
     assert run(spark, tmp_path, []) == set()
