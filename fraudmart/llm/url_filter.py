@@ -104,9 +104,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     The longest rule that fits decides; ``rule`` is null where none does and the
     models decide. A null or empty URL has the score 0. Rows that repeat an id and URL
-    give one row; other columns of ``pages`` are ignored."""
+    are returned as often as they occur; other columns of ``pages`` are ignored."""
     host, path = host_and_path(F.col("url"))
-    judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
+    row = F.monotonically_increasing_id().alias("row")
+    judged = pages.select(row, "page_id", "url", host.alias("host"), path.alias("path"))
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.name)):
         fits = r.fits(F.col("host"), F.col("path"))
@@ -115,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     held_out = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
     ratios = language_model_ratio(judged.select("triples", F.when(~held_out, F.col("by_rule")).alias("label")))
-    keys = ["page_id", "url", "host", "path", "rule", "by_rule"]
+    keys = ["row", "page_id", "url", "host", "path", "rule", "by_rule"]
     scored = (
         judged.select(*keys, F.explode_outer("triples").alias("triple"))
         .join(F.broadcast(ratios), "triple", "left")

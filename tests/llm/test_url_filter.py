@@ -42,5 +42,11 @@ def test_bound_separates_the_kinds():
     assert best_bound([(3, 5, 0)]) == best_bound([]) == 0
 
 
+def test_repeated_rows_are_all_judged(spark):
+    rows = [(1, "http://a.com/x", "h", None)] * 3 + [(1, "http://b.org/", "h", None), (None, None, "h", None), (None, None, "h", None)]
+    found = judge_urls(spark.createDataFrame(rows, SCHEMA).repartition(2), RULES).collect()
+    assert sorted(r.host for r in found) == ["", "", "a.com", "a.com", "a.com", "b.org"]
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == {}
