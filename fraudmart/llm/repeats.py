@@ -1,7 +1,7 @@
 """Passages of documents that an earlier document already has.
 
-Every document is parsed relative to all documents with smaller ids, as in relative
-Lempel-Ziv coding. A window of a document is a run of :data:`WINDOW_WORDS` words. Each
+Every document is compared with all documents with smaller ids through an index of
+phrases that its content cuts (winnowing). A window of a document is a run of :data:`WINDOW_WORDS` words. Each
 window has an anchor, the run of :data:`GRAM_WORDS` words in it that hashes lowest, and
 windows in a row with the same anchor form a phrase. As anchors depend on the words
 alone, equal passages are cut into equal phrases in every document, so an index of
