@@ -122,3 +122,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = table(spark, folder, "documents")
     return _span_report(find_personal_data(docs, learn(docs)), KINDS)
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the four fifths that are not held out."""
+    from fraudmart.llm.toxicity import learn, score_texts
+
+    docs, labels = (table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_texts(docs, learn(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how usual
+    each link between their ids is."""
+    from fraudmart.llm.alignment import align, with_link_counts
+    from fraudmart.llm.common import stored
+
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(align(table(spark, folder, "documents"), *paths).withColumn("groups_sha256", digest).drop("groups"))
+    found = with_link_counts(aligned, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"])
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
