@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -44,20 +44,23 @@ WORD = re.compile(r"(?s) .*?(?:[^\s\u180e](?= +[^ ])|\Z)")
 CUT = rf"(?s).{{{RANGE},}}?[!-~\p{{L}}](?=\x20+[^\x20])|.+"
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Aligned:
     """Tokens, groups, and links of a piece of text. ``groups`` is written as
-    ``a1,a2|b1;a3|b2,b3``; ``links`` holds pairs of ids and how often each occurs."""
+    ``a1,a2|b1;a3|b2,b3``. ``pairs`` and ``links`` are the bytes of arrays: linked ids, and
+    how often; a pair may come several times."""
 
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    links: tuple[tuple[int, ...], tuple[int, ...]]
+    pairs: bytes
+    links: bytes
 
 
-def links_of(groups: list[tuple[list[int], list[int]]]) -> tuple[tuple[int, ...], tuple[int, ...]]:
-    """Pairs of ids in a common group and how often they occur, each pair once."""
+def links_of(groups: list[tuple[list[int], list[int]]]) -> tuple[bytes, bytes]:
+    """Pairs of ids in a common group and how often they occur, each pair once. A group of
+    many tokens takes as long as it has different ids."""
     counts: Counter[int] = Counter()
     for a_ids, b_ids in groups:
         if len(a_ids) == len(b_ids) == 1:
@@ -67,7 +70,7 @@ def links_of(groups: list[tuple[list[int], list[int]]]) -> tuple[tuple[int, ...]
         for a, n in Counter(a_ids).items():
             for b, m in of_b.items():
                 counts[a << PAIR_BITS | b] += n * m
-    return tuple(counts), tuple(counts.values())
+    return np.array(list(counts), np.int32).tobytes(), np.array(list(counts.values()), np.int64).tobytes()
 
 
 def written(groups: list[tuple[list[int], list[int]]]) -> str:
@@ -88,6 +91,8 @@ class Aligner:
         self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_sizes = np.array([len(b) for b in self.b_bytes])
         if len(pieces) > 1 << PAIR_BITS or max(self.a_bytes) >= 1 << 31 - PAIR_BITS:
             raise ValueError("the vocabularies are too large for pairs of 31 bits")
         if any("▁" in p.lstrip("▁") for p in pieces):
@@ -108,16 +113,50 @@ class Aligner:
             if a_end == b_end:
                 groups.append((a_ids[a_from:i], b_ids[b_from:j]))
                 a_from, b_from = i, j
-        return Aligned(len(a_ids), len(b_ids), len(groups), written(groups), links_of(groups))
+        return Aligned(len(a_ids), len(b_ids), len(groups), written(groups), *links_of(groups))
+
+    def align_plain(self, words: list[str]) -> list[Aligned]:
+        """The same for many words at once, which are encoded as one text. They must end
+        in a letter or sign, be short, and have no U+2581, so that the tokens spell them."""
+        text = "".join(words)
+        a = np.array(self.a.encode(text, add_special_tokens=False).ids)
+        b = np.array(self.b.encode(text[1:]))
+        a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
+        a_from = np.append(0, np.flatnonzero(np.isin(a_ends, b_ends, assume_unique=True)) + 1)
+        b_from = np.append(0, np.flatnonzero(np.isin(b_ends, a_ends, assume_unique=True)) + 1)
+        n_a, n_b = np.diff(a_from), np.diff(b_from)
+
+        # Every token of one side with every one of the other, group by group.
+        starts = np.append(0, (n_a * n_b).cumsum())
+        group = np.repeat(np.arange(len(n_a)), n_a * n_b)
+        inside = np.arange(starts[-1]) - starts[group]
+        pairs = (a[a_from[group] + inside // n_b[group]] << PAIR_BITS | b[b_from[group] + inside % n_b[group]]).astype(np.int32)
+
+        a_names, b_names = map(str, a.tolist()), map(str, b.tolist())
+        groups = [
+            f"{next(a_names)}|{next(b_names)}" if n == m == 1 else f"{','.join(islice(a_names, n))}|{','.join(islice(b_names, m))}"
+            for n, m in zip(n_a.tolist(), n_b.tolist())
+        ]
+        ends = np.cumsum([len(w.encode()) for w in words])
+        last = np.searchsorted(a_ends[a_from[1:] - 1], ends) + 1
+        cuts = [np.append(0, x[last]).tolist() for x in (a_from, b_from, np.arange(len(starts)), starts)]
+        ones, out = np.ones(int(np.diff(cuts[3]).max()), np.int64).tobytes(), []
+        for (a0, a1), (b0, b1), (g0, g1), (p0, p1) in zip(*[pairwise(c) for c in cuts]):
+            out.append(Aligned(a1 - a0, b1 - b0, g1 - g0, ";".join(groups[g0:g1]), pairs[p0:p1].tobytes(), ones[: 8 * (p1 - p0)]))
+        return out
 
     def words(self, text: str) -> list[Aligned | None]:
         """The words of a text that begins with a space."""
         words = WORD.findall(text)
         new = list(set(words).difference(self.known))
-        if new:
-            a_ids = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
-            b_ids = self.b.encode([w[1:] for w in new], num_threads=1)
-            self.known.update((w, self.align(w, a, b)) for w, a, b in zip(new, a_ids, b_ids))
+        plain = [w for w in new if len(w) <= LONGEST and "▁" not in w and not w[-1].isspace() and w[-1] != "\u180e"]
+        if plain:
+            self.known.update(zip(plain, self.align_plain(plain)))
+        if len(plain) < len(new):
+            odd = [w for w in new if w not in self.known]
+            a_ids = [e.ids for e in self.a.encode_batch_fast(odd, add_special_tokens=False)]
+            b_ids = self.b.encode([w[1:] for w in odd], num_threads=1)
+            self.known.update((w, self.align(w, a, b)) for w, a, b in zip(odd, a_ids, b_ids))
         found = [self.known[w] for w in words]
         full = len(self.known) > REMEMBERED
         for word in new:
@@ -132,10 +171,9 @@ def aligner(a_path: str, b_path: str) -> Aligner:
     return Aligner(a_path, b_path)
 
 
-def summed(links: list[tuple[tuple[int, ...], tuple[int, ...]]]) -> tuple[np.ndarray, np.ndarray]:
+def summed(pairs: list[bytes], links: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Links of several pieces of text as one, sorted by pair."""
-    pairs = np.fromiter(chain.from_iterable(p for p, _ in links), np.int32)
-    counts = np.fromiter(chain.from_iterable(n for _, n in links), np.int64)
+    pairs, counts = np.frombuffer(b"".join(pairs), np.int32), np.frombuffer(b"".join(links), np.int64)
     order = np.argsort(pairs, kind="stable")
     pairs, counts = pairs[order], counts[order]
     first = np.flatnonzero(np.diff(pairs, prepend=-1))
@@ -189,7 +227,7 @@ def _align_short(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                     out.append((doc_id, block, *_NOTHING))
                     continue
                 counts = [sum(x) for x in zip(*[(w.n_a, w.n_b, w.n_groups) for w in words])]
-                out.append((doc_id, block, *counts, ";".join([w.groups for w in words]), *summed([w.links for w in words])))
+                out.append((doc_id, block, *counts, ";".join([w.groups for w in words]), *summed([w.pairs for w in words], [w.links for w in words])))
                 size += counts[2]
                 if size > BLOCK:
                     yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
@@ -231,7 +269,7 @@ def _align_long(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 text = whole((row.head, row.closed, row.tail)) if row.spelled else ""
                 groups = [tuple([int(i) for i in ids.split(",")] for ids in g.split("|")) for g in text.split(";")] if text else []
                 counts = [sum(map(len, side)) for side in zip(*groups)] or [0, 0]
-                pairs, links = summed([links_of(groups)])
+                pairs, links = summed(*[[x] for x in links_of(groups)])
                 values = (row.doc_id, -1 - row.row, *counts, len(groups), text, pairs, links)
                 yield pd.DataFrame([values], columns=[c.split()[0] for c in ALIGNED.split(", ")]).astype({"doc_id": "Int64"})
 
