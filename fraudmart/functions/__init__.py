@@ -4,7 +4,6 @@ from fraudmart.functions.columns import (
     as_midnight,
     full_name,
     is_blank,
-    null_safe_differs,
     parse_amount,
     parse_entry_date,
     parse_file_date,
@@ -16,7 +15,6 @@ __all__ = [
     "as_midnight",
     "full_name",
     "is_blank",
-    "null_safe_differs",
     "parse_amount",
     "parse_entry_date",
     "parse_file_date",

@@ -75,13 +75,3 @@ def full_name(last: str | Column, first: str | Column, middle: str | Column) ->
 def as_midnight(d: str | Column) -> Column:
     """A date as the ``timestamp_ntz`` of its midnight."""
     return _col(d).cast("timestamp_ntz")
-
-
-def null_safe_differs(cols: list[str] | tuple[str, ...], left: str, right: str) -> Column:
-    """True when any of ``cols`` differs between the ``left`` and ``right`` aliases,
-    NULL counting as a value (two NULLs are equal)."""
-    conds = [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
-    out = conds[0]
-    for cond in conds[1:]:
-        out = out | cond
-    return out

@@ -38,9 +38,12 @@ def blacklist_files(accepted: DataFrame) -> DataFrame:
 
 def latest_entry_month(blacklist_rows: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per accepted blacklist file: ``file_path, snapshot_date, cutoff``, the first
-    day of the month of its newest entry (NULL for a file without rows). The
-    maximum is reduced map-side, so a huge file costs one partial aggregate."""
-    files = blacklist_files(accepted)
+    day of the month of its newest entry (NULL for a file without rows), also where two
+    files share a date. The maximum is reduced map-side, so a huge file costs one partial
+    aggregate."""
+    files = accepted.filter(F.col("category") == "passport_blacklist").select(
+        "file_path", F.col("file_date").alias("snapshot_date")
+    )
     newest = (
         clean_blacklist(blacklist_rows.join(files.select("file_path"), "file_path", "left_semi"))
         .groupBy("file_path")
@@ -87,7 +90,11 @@ def expire_blacklist(blacklist_rows: DataFrame, accepted: DataFrame) -> DataFram
     reopens from rows F ignores."""
     files = blacklist_files(accepted)
     dates_ix = H.index_dates(files)
-    cutoffs = latest_entry_month(blacklist_rows, accepted).select("snapshot_date", "cutoff")
+    cutoffs = (
+        latest_entry_month(blacklist_rows, accepted)
+        .join(files.select("file_path"), "file_path", "left_semi")
+        .select("snapshot_date", "cutoff")
+    )
     ends = dates_ix.select(
         F.col("snapshot_index").alias("_last_index"), F.col("next_date").alias("snapshot_date")
     ).join(cutoffs, "snapshot_date")

@@ -43,7 +43,7 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
 
 
 def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
-    """Add each column of ``defaults`` that ``df`` lacks as a literal - the
-    open interval end, a run time, ``deleted_flg = false`` and the like."""
+    """Add each column of ``defaults`` that ``df`` lacks: the open interval end, a run
+    time, ``deleted_flg = false`` and the like. Values may be columns."""
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in df.columns}
     return df.withColumns(missing) if missing else df

@@ -18,7 +18,7 @@ window, which is fine because it grows with days, not with data.
 
 Intervals are half-open ``[effective_from, effective_to)`` on snapshot dates at
 midnight; the open end is ``9999-12-31 23:59:59``. Folding the snapshots one at a
-time with :func:`scd2_apply` gives the same versions as :func:`versions`.
+time with :func:`compare_with_current` gives the same versions as :func:`versions`.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudmart.operators.common import with_defaults
 from fraudmart.schemas import OP_DELETE, OP_INSERT, OP_SAME, OP_UPDATE, OPEN_END
 
 
@@ -180,49 +181,58 @@ def state_as_of(history: DataFrame, at: Column | _dt.datetime | _dt.date) -> Dat
     return history.filter((F.col("effective_from") <= at_col) & (at_col < F.col("effective_to")))
 
 
-def scd2_apply(
-    history: DataFrame,
-    snapshot: DataFrame,
-    snapshot_date: _dt.date,
-    key: str,
-    attrs: Sequence[str],
-) -> DataFrame:
-    """Apply one snapshot to a history, as a daily merge would.
-
-    Open versions absent from the snapshot are closed with ``deleted_flg``; open
-    versions whose attributes changed are closed and a new version opened; new
-    keys open a version; closed versions never change. Applying the same
-    snapshot again changes nothing (the open version already matches)."""
-    at = F.lit(snapshot_date).cast("timestamp_ntz")
-    is_open = F.col("effective_to") == _open_end()
-    closed = history.filter(~is_open)
-    current = history.filter(is_open).alias("h")
-    snap = snapshot.select(key, *attrs).alias("s")
-    joined = current.join(snap, F.col(f"h.{key}") == F.col(f"s.{key}"), "full_outer")
-    in_h = F.col(f"h.{key}").isNotNull()
-    in_s = F.col(f"s.{key}").isNotNull()
+def compare_with_current(current: DataFrame, snapshot: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Each key of the current state or of a new snapshot: ``key, op, old, new``.
+
+    ``current`` has one row per key in service with ``attrs, create_dt, update_dt`` (see
+    :func:`current_state`), ``snapshot`` one row per key with ``attrs``. Nothing else is
+    read, so a daily merge costs as much as the state, however long the history is."""
+    old = current.select(key, F.struct(*attrs, "create_dt", "update_dt").alias("old"))
+    both = old.join(snapshot.select(key, F.struct(*attrs).alias("new")), key, "full_outer")
     changed = F.lit(False)
     for c in attrs:
-        changed = changed | ~F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}"))
-    kept_open = joined.filter(in_h & in_s & ~changed).select(
-        F.col(f"h.{key}").alias(key), *[F.col(f"h.{c}").alias(c) for c in attrs], "h.effective_from", "h.effective_to", "h.deleted_flg"
+        changed = changed | ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    op = (
+        F.when(F.col("old").isNull(), OP_INSERT)
+        .when(F.col("new").isNull(), OP_DELETE)
+        .when(changed, OP_UPDATE)
+        .otherwise(OP_SAME)
     )
-    closing = joined.filter(in_h & (~in_s | changed)).select(
-        F.col(f"h.{key}").alias(key),
-        *[F.col(f"h.{c}").alias(c) for c in attrs],
-        F.col("h.effective_from"),
-        at.alias("effective_to"),
-        (~in_s).alias("deleted_flg"),
+    return both.select(key, op.alias("op"), "old", "new")
+
+
+def closed_versions(compared: DataFrame, day: _dt.date, key: str, attrs: Sequence[str]) -> DataFrame:
+    """History rows that end on ``day``: their key is gone or has other values."""
+    return compared.filter(F.col("op").isin(OP_DELETE, OP_UPDATE)).select(
+        key,
+        *[f"old.{c}" for c in attrs],
+        F.col("old.update_dt").cast("timestamp_ntz").alias("effective_from"),
+        F.lit(day).cast("timestamp_ntz").alias("effective_to"),
+        (F.col("op") == OP_DELETE).alias("deleted_flg"),
     )
-    opening = joined.filter(in_s & (~in_h | changed)).select(
-        F.col(f"s.{key}").alias(key),
-        *[F.col(f"s.{c}").alias(c) for c in attrs],
-        at.alias("effective_from"),
-        _open_end().alias("effective_to"),
-        F.lit(False).alias("deleted_flg"),
+
+
+def open_versions(current: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """The current state as history rows; what it does not say takes the defaults."""
+    rows = current.select(key, *attrs, F.col("update_dt").cast("timestamp_ntz").alias("effective_from"))
+    return with_defaults(rows, {"effective_to": _open_end(), "deleted_flg": F.lit(False)})
+
+
+def state_after(compared: DataFrame, day: _dt.date, key: str, attrs: Sequence[str]) -> DataFrame:
+    """The current state after the snapshot of ``day``."""
+    same, new = F.col("op") == OP_SAME, F.col("op") == OP_INSERT
+    return compared.filter(F.col("op") != OP_DELETE).select(
+        key,
+        *[f"new.{c}" for c in attrs],
+        F.when(new, F.lit(day)).otherwise(F.col("old.create_dt")).alias("create_dt"),
+        F.when(same, F.col("old.update_dt")).otherwise(F.lit(day)).alias("update_dt"),
     )
-    cols = [key, *attrs, "effective_from", "effective_to", "deleted_flg"]
-    return closed.select(*cols).unionByName(kept_open).unionByName(closing).unionByName(opening)
+
+
+def changes_on(compared: DataFrame, day: _dt.date, key: str, attrs: Sequence[str], run_ts: _dt.datetime) -> DataFrame:
+    """The change log of one merge, as :func:`change_log` writes it."""
+    values = [F.when(F.col("op") == OP_DELETE, F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c) for c in attrs]
+    return change_log(compared.select(key, *values, "op", F.lit(day).alias("snapshot_date")), key, attrs, run_ts)
 
 
 def version_moves(history: DataFrame, key: str, attr: str, old: str = "old_value", new: str = "new_value") -> DataFrame:

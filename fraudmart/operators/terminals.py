@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraudmart.operators import history as H
+from fraudmart.operators.common import first_per_key
 from fraudmart.operators.snapshots import dated_rows, first_rows, snapshot_files
 from fraudmart.schemas import TERMINAL_ATTRS
 
@@ -18,6 +20,14 @@ def terminal_files(accepted: DataFrame) -> DataFrame:
     return snapshot_files(accepted, "terminals")
 
 
+def file_first_rows(terminal_rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """One row per (file_path, terminal_id) of every accepted terminals file, also where
+    two files share a date: the first row of the file."""
+    files = accepted.filter(F.col("category") == "terminals").select("file_path", F.col("file_date").alias("snapshot_date"))
+    first = first_per_key(terminal_rows.join(files, "file_path"), ["file_path", KEY], ["row_no"])
+    return first.select("file_path", "snapshot_date", KEY, *TERMINAL_ATTRS, "row_no")
+
+
 def terminal_first_rows(terminal_rows: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per (snapshot_date, terminal_id): the first row of the file."""
     rows = dated_rows(terminal_rows, terminal_files(accepted))

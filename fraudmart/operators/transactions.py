@@ -19,11 +19,6 @@ from fraudmart.schemas import TRANSACTION_COLUMNS
 RAW_ATTRS = ("transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal")
 
 
-def with_amount(raw: DataFrame) -> DataFrame:
-    """Add ``amt``: the amount text parsed as ``decimal(18,2)``."""
-    return raw.withColumn("amt", parse_amount("amount"))
-
-
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Type and rename every feed row; nothing is dropped or de-duplicated."""
     return raw.select(
@@ -138,18 +133,6 @@ def daily_load_summary(feed: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def late_transactions(feed: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Loaded transactions whose kept row came from a file dated after their day."""
-    kept = kept_transaction_rows(accepted_transaction_rows(feed, accepted))
-    return kept.filter(F.col("file_date") > F.col("trans_day")).select(
-        "trans_id",
-        "trans_day",
-        "file_path",
-        "file_date",
-        F.datediff("file_date", "trans_day").alias("days_late"),
-    )
-
-
 def duplicate_transactions(feed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Ids delivered more than once among valid rows of accepted files: how many
     copies, in how many files, and whether the copies disagree (NULLs equal)."""

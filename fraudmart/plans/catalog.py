@@ -143,9 +143,9 @@ def transactions_for_day(spark: SparkSession, source_dir: str, day: _dt.date = _
 
 
 def snapshot_first_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First row per terminal of each accepted terminals snapshot."""
+    """First row per terminal of each accepted terminals file."""
     s = Sources(spark, source_dir)
-    return TM.terminal_first_rows(s.terminal_rows, s.accepted)
+    return TM.file_first_rows(s.terminal_rows, s.accepted)
 
 
 def snapshot_diff_terminals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -613,3 +613,36 @@ def report_runs_log(spark: SparkSession, source_dir: str, run_ts: _dt.datetime =
     wh = fresh_warehouse(spark, "report_runs_log")
     D.daily_run(wh, feeds_of(s), dimensions_of(s), run_ts)
     return D.report_runs(wh).select("report_period", "report_dt", "hits")
+
+
+# ---------------------------------------------------------------- merges and rewritten days
+
+
+def _merged(spark: SparkSession, source_dir: str, feed_name: str, day: _dt.date, run_ts: _dt.datetime) -> DataFrame:
+    """Load the snapshots of a feed dated before ``day``, merge the one of ``day`` and
+    return the history rows which that writes."""
+    from fraudmart.plans import daily as D
+
+    s = Sources(spark, source_dir)
+    feed, rows = {"terminals": (D.TERMINALS, s.terminal_rows), "blacklist": (D.BLACKLIST, s.blacklist_rows)}[feed_name]
+    wh = fresh_warehouse(spark, f"merge_{feed_name}")
+    D.load_snapshots(wh, feed, rows, run_ts, s.accepted.filter(F.col("file_date") < F.lit(day)))
+    of_day = s.accepted.filter(F.col("file_date") == F.lit(day))
+    snapshot = materialize(feed.first_rows(rows, of_day), wh.path("_materialized"))
+    if feed.files(of_day).isEmpty():
+        return spark.createDataFrame([], feed.hist)
+    return D.merge_snapshot(wh, feed, snapshot, day, run_ts)
+
+
+def merge_terminal_snapshot(
+    spark: SparkSession, source_dir: str, day: _dt.date = _dt.date(2024, 3, 30), run_ts: _dt.datetime = LOAD_RUN_TS
+) -> DataFrame:
+    """Terminal history rows that the merge of one day's snapshot writes."""
+    return _merged(spark, source_dir, "terminals", day, run_ts)
+
+
+def merge_blacklist_snapshot(
+    spark: SparkSession, source_dir: str, day: _dt.date = _dt.date(2024, 4, 1), run_ts: _dt.datetime = LOAD_RUN_TS
+) -> DataFrame:
+    """Blacklist history rows that the merge of a new month's first file writes."""
+    return _merged(spark, source_dir, "blacklist", day, run_ts)

@@ -328,7 +328,11 @@ FROM valid GROUP BY transaction_id HAVING count(*) >= 2
 """
 TRANSACTIONS_FOR_DAY_SQL = _with(_FILES, _TX) + "SELECT * FROM tx WHERE trans_day = DATE '2024-03-28'"
 
-SNAPSHOT_FIRST_ROWS_SQL = _with(_FILES, _TERMINALS) + "SELECT * FROM term_first"
+SNAPSHOT_FIRST_ROWS_SQL = _with(_FILES) + r"""
+SELECT t.file_path, a.file_date AS snapshot_date, t.terminal_id, t.terminal_type, t.terminal_city, t.terminal_address, t.row_no
+FROM terminal_snapshots t JOIN accepted a USING (file_path) WHERE a.category = 'terminals'
+QUALIFY row_number() OVER (PARTITION BY t.file_path, t.terminal_id ORDER BY t.row_no) = 1
+"""
 SNAPSHOT_DIFF_TERMINALS_SQL = _with(_FILES, _TERMINALS) + "SELECT snapshot_date, terminal_id, op FROM term_diff"
 TERMINAL_HISTORY_SQL = _with(_FILES, _TERMINALS) + "SELECT * FROM term_hist"
 CURRENT_TERMINALS_SQL = _with(_FILES, _TERMINALS) + r"""

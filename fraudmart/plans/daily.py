@@ -7,8 +7,8 @@ become ready. Each load follows the same protocol:
    rejected (by path); check names, dates, headers and snapshot rows; append
    the rejected ones to ``rejected_files`` with their reason - before any data
    is read;
-2. *write data*: append the accepted files' rows (idempotently) and rebuild
-   the derived tables of the feed as a new committed generation;
+2. *write data*: append the accepted files' rows (idempotently); merge newer
+   snapshots into the current state, or rebuild a feed's tables after a late one;
 3. *mark*: record which business days the load may have changed, so finished
    report days are reopened;
 4. *ledger*: append one ledger row per applied file - last.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ from fraudmart.operators import transactions as TX
 from fraudmart.operators.common import materialize
 from fraudmart.operators.owners import distinct_cards, owner_lookup
 from fraudmart.plans.warehouse import Warehouse
-from fraudmart.schemas import REPORT, REPORT_COLUMNS, TERMINAL_ATTRS, TRANSACTION_COLUMNS, TRANSACTIONS
+from fraudmart.schemas import OP_SAME, OPEN_END, REPORT, REPORT_COLUMNS, TERMINAL_ATTRS, TRANSACTION_COLUMNS, TRANSACTIONS
 from fraudmart.sources import listing as L
 
 LEDGER = T.StructType(
@@ -85,22 +86,21 @@ BLACKLIST_STORE = T.StructType(
         T.StructField("passport", T.StringType()),
     ]
 )
-TERMINAL_HIST = T.StructType(
-    [T.StructField("terminal_id", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in TERMINAL_ATTRS]
-    + [
-        T.StructField("effective_from", T.TimestampNTZType()),
-        T.StructField("effective_to", T.TimestampNTZType()),
-        T.StructField("deleted_flg", T.BooleanType()),
-        T.StructField("history_id", T.StringType()),
-    ]
-)
-TERMINAL_CURRENT = T.StructType(
-    [T.StructField("terminal_id", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in TERMINAL_ATTRS]
-    + [T.StructField("create_dt", T.DateType()), T.StructField("update_dt", T.DateType())]
-)
-TERMINAL_CHANGES = T.StructType(
+
+
+def _snapshot_tables(key: str, attrs: dict[str, T.DataType]) -> tuple[T.StructType, T.StructType, T.StructType]:
+    """Schemas of the ended versions, the current state and the change log of a feed."""
+    values = [T.StructField(key, T.StringType()), *[T.StructField(c, t) for c, t in attrs.items()]]
+    time, date = T.TimestampNTZType(), T.DateType()
+    hist = [("effective_from", time), ("effective_to", time), ("deleted_flg", T.BooleanType())]
+    current = [("create_dt", date), ("update_dt", date)]
+    changes = [("operation_type", T.StringType()), ("snapshot_date", date), ("changed_at", time)]
+    return tuple(T.StructType(values + [T.StructField(*f) for f in rest]) for rest in (hist, current, changes))
+
+
+TERMINAL_HIST, TERMINAL_CURRENT, TERMINAL_CHANGES = _snapshot_tables(TM.KEY, dict.fromkeys(TERMINAL_ATTRS, T.StringType()))
+BLACKLIST_HIST, BLACKLIST_CURRENT, BLACKLIST_CHANGES = _snapshot_tables(BL.KEY, {"received_dt": T.DateType()})
+CHANGES = T.StructType(
     [T.StructField("terminal_id", T.StringType())]
     + [T.StructField(c, T.StringType()) for c in TERMINAL_ATTRS]
     + [
@@ -237,8 +237,9 @@ def _record(wh: Warehouse, files: DataFrame, run_ts: _dt.datetime) -> None:
 
 
 def _mark_changed(wh: Warehouse, category: str, days: DataFrame) -> None:
-    """Record the business days a load may have changed (``from_day`` ..
-    ``to_day``, an open end meaning every later day too)."""
+    """Record the business days a load has changed (``from_day`` and ``to_day`` are the
+    day). A snapshot changes the report of its own date only, as every reported day has
+    snapshots of its own."""
     seq = wh.next_seq()
     wh.append("changes", days.select(F.lit(category).alias("category"), "from_day", "to_day", F.lit(seq).cast("long").alias("seq")))
     wh.append(
@@ -281,6 +282,34 @@ def load_transactions(
 # ---------------------------------------------------------------- snapshots
 
 
+@dataclass(frozen=True)
+class SnapshotFeed:
+    """A feed that lists every key each day, and its tables: the raw rows of all files
+    (``<name>_store``), ended versions (``<name>_hist``), the current state
+    (``<name>_current``) and the change log (``<name>_changes``)."""
+
+    name: str
+    category: str
+    key: str
+    attrs: tuple[str, ...]
+    store: T.StructType
+    hist: T.StructType
+    current: T.StructType
+    changes: T.StructType
+    first_rows: Callable[[DataFrame, DataFrame], DataFrame]
+    files: Callable[[DataFrame], DataFrame]
+
+
+TERMINALS = SnapshotFeed(
+    "terminals", "terminals", TM.KEY, TERMINAL_ATTRS, TERMINAL_STORE, TERMINAL_HIST, TERMINAL_CURRENT, TERMINAL_CHANGES,
+    TM.terminal_first_rows, TM.terminal_files,
+)
+BLACKLIST = SnapshotFeed(
+    "blacklist", "passport_blacklist", BL.KEY, BL.ATTRS, BLACKLIST_STORE, BLACKLIST_HIST, BLACKLIST_CURRENT, BLACKLIST_CHANGES,
+    BL.blacklist_first_rows, BL.blacklist_files,
+)
+
+
 def _applied_files(wh: Warehouse, category: str, new: DataFrame) -> DataFrame:
     before = ledger(wh).filter(F.col("category") == category)
     cols = ["file_path", "file_name", "category", "file_date", "modified_at"]
@@ -288,80 +317,120 @@ def _applied_files(wh: Warehouse, category: str, new: DataFrame) -> DataFrame:
     return materialize(files, wh.path("_materialized"))
 
 
-def _write_change_log(wh: Warehouse, name: str, schema: T.StructType, log: DataFrame, run_ts: _dt.datetime) -> None:
-    """Replace a stored change log by ``log``. Changes logged before keep their time;
-    those that a late snapshot has made untrue go. NULLs compare as equal."""
-    columns = [c for c in schema.fieldNames() if c != "changed_at"]
-    logged = wh.read_latest(name, schema).select(*columns, "changed_at", F.lit(False).alias("holds"))
-    merged = (
-        logged.union(log.select(*columns, "changed_at", F.lit(True)))
+def history(wh: Warehouse, feed: SnapshotFeed) -> DataFrame:
+    """All versions of a feed: the ended ones and the current state."""
+    ended = wh.read_latest(f"{feed.name}_hist", feed.hist)
+    current = wh.read_latest(f"{feed.name}_current", feed.current)
+    return ended.unionByName(H.open_versions(current, feed.key, feed.attrs))
+
+
+def _last_day(wh: Warehouse, feed: SnapshotFeed) -> _dt.date | None:
+    """Date of the newest snapshot that the current state includes."""
+    days = wh.committed(f"{feed.name}_day")
+    return _dt.date.fromisoformat(days[-1]) if days else None
+
+
+def rebuild_history(wh: Warehouse, feed: SnapshotFeed, files: DataFrame, run_ts: _dt.datetime) -> None:
+    """Derive all tables of a feed from the stored rows of ``files``. Changes logged before
+    keep their time; those that a late snapshot has made untrue go."""
+    stored = wh.read(f"{feed.name}_store", feed.store)
+    first, dates = materialize(feed.first_rows(stored, files), wh.path("_materialized")), feed.files(files)
+    versions = H.versions(first, dates, feed.key, feed.attrs)
+    diff = materialize(H.snapshot_diff(first, dates, feed.key, feed.attrs), wh.path("_materialized"))
+    columns = [c for c in feed.changes.fieldNames() if c != "changed_at"]
+    logged = wh.read_latest(f"{feed.name}_changes", feed.changes).select(*columns, "changed_at", F.lit(False).alias("holds"))
+    log = (
+        logged.union(H.change_log(diff, feed.key, feed.attrs, run_ts).select(*columns, "changed_at", F.lit(True)))
         .groupBy(*columns)
         .agg(F.min("changed_at").alias("changed_at"), F.max("holds").alias("holds"))
+        .where("holds")
     )
-    wh.write_generation(name, merged.where("holds").drop("holds"), run_ts)
+    tables = {
+        f"{feed.name}_hist": versions.filter(F.col("effective_to") < F.lit(OPEN_END)).select(*feed.hist.fieldNames()),
+        f"{feed.name}_current": H.current_state(first, dates, diff, feed.key, feed.attrs),
+        f"{feed.name}_changes": log.select(*feed.changes.fieldNames()),
+    }
+    newest = dates.agg(F.max("snapshot_date")).first()[0]
+    parts = {name: wh.write_part(name, df, run_ts) for name, df in tables.items()}
+    wh.commit({**parts, f"{feed.name}_day": newest.isoformat()}, run_ts)
+
+
+def merge_snapshot(wh: Warehouse, feed: SnapshotFeed, snapshot: DataFrame, day: _dt.date, run_ts: _dt.datetime) -> DataFrame:
+    """Apply the snapshot of ``day``, newer than all before, to the current state and return
+    the history rows that this writes: versions that end and versions that begin.
+
+    Only the state and the snapshot are read. For the blacklist this includes the monthly
+    expiry: a new month's list no longer names last month's passports. Ended versions and
+    changes are added, the state is replaced, and all three count from one commit on, so a
+    merge that stops is simply run again. Merging the same snapshot again writes nothing."""
+    state = wh.read_latest(f"{feed.name}_current", feed.current)
+    compared = materialize(H.compare_with_current(state, snapshot, feed.key, feed.attrs), wh.path("_materialized"))
+    ended = H.closed_versions(compared, day, feed.key, feed.attrs)
+    after = H.state_after(compared, day, feed.key, feed.attrs)
+    parts = {f"{feed.name}_day": day.isoformat()}
+    if not compared.filter(F.col("op") != OP_SAME).isEmpty():
+        tables = {
+            f"{feed.name}_hist+": ended,
+            f"{feed.name}_current": after,
+            f"{feed.name}_changes+": H.changes_on(compared, day, feed.key, feed.attrs, run_ts),
+        }
+        parts |= {name: wh.write_part(name.rstrip("+"), df, run_ts) for name, df in tables.items()}
+    wh.commit(parts, run_ts)
+    begun = H.open_versions(after.filter(F.col("update_dt") == F.lit(day)), feed.key, feed.attrs)
+    return ended.unionByName(begun.join(compared.filter(F.col("op") != OP_SAME), feed.key, "left_semi"))
+
+
+def load_snapshots(
+    wh: Warehouse, feed: SnapshotFeed, rows: DataFrame, run_ts: _dt.datetime, screened: DataFrame, write_ledger: bool = True
+) -> None:
+    """Store the newly accepted files of a feed and bring its tables up to date.
+
+    Files newer than everything applied so far are merged one after another. The first
+    load, a late file and a second file for a date rebuild the tables from the stored rows,
+    which gives the same tables."""
+    accepted = screened.filter(F.col("category") == feed.category)
+    days = [r["file_date"] for r in accepted.select("file_date").collect()]
+    if not days:
+        return
+    new = rows.join(accepted.select("file_path"), "file_path", "left_semi").select(*feed.store.fieldNames())
+    known = wh.read(f"{feed.name}_store", feed.store).join(accepted.select("file_path"), "file_path", "left_semi")
+    # Row by row, as a load may have stopped while it stored a file.
+    wh.append(f"{feed.name}_store", new.join(known.select("file_path", "row_no"), ["file_path", "row_no"], "left_anti"))
+    last = _last_day(wh, feed)
+    if last is None or min(days) <= last or len(set(days)) < len(days):
+        rebuild_history(wh, feed, _applied_files(wh, feed.category, accepted), run_ts)
+    else:
+        first = materialize(feed.first_rows(new, accepted), wh.path("_materialized"))
+        for day in sorted(days):
+            merge_snapshot(wh, feed, first.filter(F.col("snapshot_date") == F.lit(day)), day, run_ts)
+    changed = accepted.select(F.col("file_date").alias("from_day"), F.col("file_date").alias("to_day")).distinct()
+    _mark_changed(wh, feed.category, changed)
+    if write_ledger:
+        _record(wh, accepted, run_ts)
 
 
 def terminal_history(wh: Warehouse) -> DataFrame:
-    return wh.read_latest("terminals_hist", TERMINAL_HIST)
+    return TM.with_history_id(history(wh, TERMINALS))
 
 
 def load_terminals(
     wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True, screened: DataFrame | None = None
 ) -> None:
-    """Store the newly accepted terminal snapshots and rebuild the versioned
-    history, the current-state table and the change log from every stored
-    snapshot. A snapshot that arrives late simply takes its place in date order."""
+    """Load the newly accepted terminal snapshots (see :func:`load_snapshots`)."""
     screened = screen(wh, feeds, run_ts) if screened is None else screened
-    accepted = screened.filter(F.col("category") == "terminals")
-    if accepted.limit(1).count() == 0:
-        return
-    stored_paths = wh.read("terminal_store", TERMINAL_STORE).select("file_path").distinct()
-    rows = feeds.terminal_rows.join(accepted.select("file_path"), "file_path", "left_semi")
-    wh.append("terminal_store", rows.join(stored_paths, "file_path", "left_anti").select(*TERMINAL_STORE.fieldNames()))
-    files = _applied_files(wh, "terminals", accepted)
-    store = wh.read("terminal_store", TERMINAL_STORE)
-    first = materialize(TM.terminal_first_rows(store, files), wh.path("_materialized"))
-    snap_files = TM.terminal_files(files)
-    hist = TM.with_history_id(H.versions(first, snap_files, TM.KEY, TERMINAL_ATTRS))
-    wh.write_generation("terminals_hist", hist.select(*TERMINAL_HIST.fieldNames()), run_ts)
-    diff = materialize(H.snapshot_diff(first, snap_files, TM.KEY, TERMINAL_ATTRS), wh.path("_materialized"))
-    current = H.current_state(first, snap_files, diff, TM.KEY, TERMINAL_ATTRS)
-    wh.write_generation("terminals_current", current, run_ts)
-    log = H.change_log(diff, TM.KEY, TERMINAL_ATTRS, run_ts)
-    _write_change_log(wh, "terminals_changes", TERMINAL_CHANGES, log, run_ts)
-    _mark_changed(wh, "terminals", accepted.agg(F.min("file_date").alias("from_day")).withColumn("to_day", F.lit(None).cast("date")))
-    if write_ledger:
-        _record(wh, accepted, run_ts)
+    load_snapshots(wh, TERMINALS, feeds.terminal_rows, run_ts, screened, write_ledger)
 
 
 def blacklist_history(wh: Warehouse) -> DataFrame:
-    return wh.read_latest("blacklist_hist", BLACKLIST_HIST)
+    return history(wh, BLACKLIST)
 
 
 def load_blacklist(
     wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True, screened: DataFrame | None = None
 ) -> None:
-    """Store the newly accepted blacklist snapshots and rebuild the versioned
-    blacklist (monthly expiry included) and its change log."""
+    """Load the newly accepted blacklist snapshots (see :func:`load_snapshots`)."""
     screened = screen(wh, feeds, run_ts) if screened is None else screened
-    accepted = screened.filter(F.col("category") == "passport_blacklist")
-    if accepted.limit(1).count() == 0:
-        return
-    stored_paths = wh.read("blacklist_store", BLACKLIST_STORE).select("file_path").distinct()
-    rows = feeds.blacklist_rows.join(accepted.select("file_path"), "file_path", "left_semi")
-    wh.append("blacklist_store", rows.join(stored_paths, "file_path", "left_anti").select(*BLACKLIST_STORE.fieldNames()))
-    files = _applied_files(wh, "passport_blacklist", accepted)
-    store = wh.read("blacklist_store", BLACKLIST_STORE)
-    first = materialize(BL.blacklist_first_rows(store, files), wh.path("_materialized"))
-    snap_files = BL.blacklist_files(files)
-    hist = H.versions(first, snap_files, BL.KEY, BL.ATTRS)
-    wh.write_generation("blacklist_hist", hist.select(*BLACKLIST_HIST.fieldNames()), run_ts)
-    diff = H.snapshot_diff(first, snap_files, BL.KEY, BL.ATTRS)
-    log = H.change_log(diff, BL.KEY, BL.ATTRS, run_ts)
-    _write_change_log(wh, "blacklist_changes", BLACKLIST_CHANGES, log, run_ts)
-    _mark_changed(wh, "passport_blacklist", accepted.agg(F.min("file_date").alias("from_day")).withColumn("to_day", F.lit(None).cast("date")))
-    if write_ledger:
-        _record(wh, accepted, run_ts)
+    load_snapshots(wh, BLACKLIST, feeds.blacklist_rows, run_ts, screened, write_ledger)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -408,17 +477,13 @@ def days_to_report(wh: Warehouse, through: _dt.date | None = None) -> list[_dt.d
     if through is not None:
         ready = ready.filter(F.col("report_period") <= F.lit(through))
     finished = _finished_days(wh).select("report_period", F.col("seq").alias("done_seq"))
-    changes = wh.read("changes", CHANGES)
-    state = ready.join(finished, "report_period", "left")
-    dirty = state.join(
-        changes,
-        (changes["seq"] > state["done_seq"])
-        & (changes["from_day"] <= state["report_period"])
-        & (F.coalesce(changes["to_day"], state["report_period"]) >= state["report_period"]),
-        "left_semi",
+    changed = wh.read("changes", CHANGES).groupBy(F.col("from_day").alias("report_period")).agg(F.max("seq").alias("changed_seq"))
+    todo = (
+        ready.join(finished, "report_period", "left")
+        .join(changed, "report_period", "left")
+        .filter(F.col("done_seq").isNull() | (F.col("changed_seq") > F.col("done_seq")))
     )
-    todo = state.filter(F.col("done_seq").isNull()).select("report_period").unionByName(dirty.select("report_period"))
-    return sorted({r["report_period"] for r in todo.distinct().collect()})
+    return sorted(r["report_period"] for r in todo.select("report_period").distinct().collect())
 
 
 def incremental_report(wh: Warehouse, run_ts: _dt.datetime, through: _dt.date | None = None) -> DataFrame:

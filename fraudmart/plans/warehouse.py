@@ -93,27 +93,34 @@ class Warehouse:
         row = self._generations().agg(F.max("seq").alias("m")).collect()[0]
         return (row["m"] or 0) + 1
 
-    def write_generation(self, name: str, df: DataFrame, run_ts: _dt.datetime) -> str:
-        """Write ``df`` as a new generation of ``name`` and commit it."""
+    def write_part(self, name: str, df: DataFrame, run_ts: _dt.datetime) -> str:
+        """Write ``df`` as a folder of ``name`` that counts only once it is committed."""
         gen = f"{run_ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
         df.write.mode("append").parquet(f"{self.path(name)}/gen={gen}")
-        commit = self.spark.createDataFrame([(name, gen, self.next_seq(), run_ts)], GENERATIONS)
-        self.append("_generations", commit)
         return gen
 
-    def latest_generation(self, name: str) -> str | None:
-        rows = (
-            self._generations()
-            .filter(F.col("table_name") == name)
-            .orderBy(F.col("seq").desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0]["gen"] if rows else None
+    def commit(self, parts: dict[str, str], run_ts: _dt.datetime) -> None:
+        """Commit folders of several tables in one step. A part of ``<name>+`` adds to the
+        table, one of ``<name>`` replaces it."""
+        seq = self.next_seq()
+        rows = [(name, gen, seq, run_ts) for name, gen in parts.items()]
+        self.append("_generations", self.spark.createDataFrame(rows, GENERATIONS).coalesce(1))
+
+    def write_generation(self, name: str, df: DataFrame, run_ts: _dt.datetime) -> str:
+        """Write ``df`` as a new generation of ``name`` and commit it."""
+        gen = self.write_part(name, df, run_ts)
+        self.commit({name: gen}, run_ts)
+        return gen
+
+    def committed(self, name: str) -> list[str]:
+        """The latest generation of a table and the parts added to it since."""
+        parts = self._generations().filter(F.col("table_name").isin(name, f"{name}+")).orderBy("seq", "table_name").collect()
+        whole = [i for i, part in enumerate(parts) if part["table_name"] == name]
+        return [part["gen"] for part in parts[whole[-1] if whole else 0 :]]
 
     def read_latest(self, name: str, schema: T.StructType) -> DataFrame:
-        """The latest committed generation of a derived table."""
-        gen = self.latest_generation(name)
-        if gen is None:
+        """The latest committed generation of a derived table, with the parts added since."""
+        gens = self.committed(name)
+        if not gens:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/gen={gen}")
+        return self.spark.read.schema(schema).parquet(*[f"{self.path(name)}/gen={gen}" for gen in gens])

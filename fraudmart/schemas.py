@@ -21,13 +21,6 @@ FEED_COLUMNS: dict[str, tuple[str, ...]] = {
     "passport_blacklist": ("date", "passport"),
 }
 
-# File extension each feed category is delivered with.
-FEED_EXTENSIONS: dict[str, str] = {
-    "transactions": ".txt",
-    "terminals": ".xlsx",
-    "passport_blacklist": ".xlsx",
-}
-
 # Extensions a feed load may consume (case-sensitive).
 LOADABLE_EXTENSIONS: tuple[str, ...] = (".txt", ".xlsx")
 
@@ -52,16 +45,6 @@ EVENT_LABELS_RU: dict[str, str] = {
     EVENT_AMOUNT_PROBING: "Подбор суммы",
 }
 
-# Quarantine reasons, in the order they are tested.
-QUARANTINE_REASONS: tuple[str, ...] = (
-    "bad_name",
-    "bad_date",
-    "unknown_category",
-    "empty",
-    "bad_header",
-    "bad_rows",
-)
-
 LANDING_FILES = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
@@ -101,6 +84,4 @@ REPORT = T.StructType(
 
 REPORT_COLUMNS = tuple(f.name for f in REPORT.fields)
 
-RULE_HIT_COLUMNS = ("trans_id", "event_dt", "client_id", "passport")
-
 TERMINAL_ATTRS = ("terminal_type", "terminal_city", "terminal_address")

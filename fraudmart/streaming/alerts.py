@@ -72,7 +72,8 @@ def dirty_days(wh: Warehouse, since_seq: int) -> tuple[list[_dt.date], int]:
     last_day = D.stored_transactions(wh).agg(F.max("trans_day").alias("d")).collect()[0]["d"]
     days: set[_dt.date] = set()
     for m in marks:
-        end = m["to_day"] or last_day
+        # Days without a snapshot of their own see the terminals of an earlier one.
+        end = m["to_day"] if m["category"] == "transactions" else last_day
         if m["from_day"] is None or end is None:
             continue
         d = m["from_day"]

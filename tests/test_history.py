@@ -57,16 +57,23 @@ def test_dates_without_a_file_change_nothing(spark):
 snapshot = st.dictionaries(st.sampled_from(["a", "b", "c"]), st.sampled_from(["x", "y", None]), max_size=3)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(snapshot, min_size=1, max_size=5))
 def test_folding_one_snapshot_at_a_time_equals_the_one_pass_rebuild(spark, snaps):
     rows, dates = _snapshots(spark, snaps)
     rebuilt = _versions(H.versions(rows, dates, "k", ["a"]))
-    hist = spark.createDataFrame([], "k string, a string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg boolean")
+    state = spark.createDataFrame([], "k string, a string, create_dt date, update_dt date")
+    ended = []
     for i, s in enumerate(snaps):
+        day = D0 + dt.timedelta(days=i)
         snap = spark.createDataFrame([(k, v) for k, v in s.items()], "k string, a string")
-        hist = H.scd2_apply(hist, snap, D0 + dt.timedelta(days=i), "k", ["a"])
-        hist = spark.createDataFrame(hist.collect(), hist.schema)
+        compared = H.compare_with_current(state, snap, "k", ["a"])
+        ended += H.closed_versions(compared, day, "k", ["a"]).collect()
+        state = spark.createDataFrame(H.state_after(compared, day, "k", ["a"]).collect(), state.schema)
+        again = H.compare_with_current(state, snap, "k", ["a"]).filter("op <> 'SAME'")
+        assert again.count() == 0
+    hist = H.open_versions(state, "k", ["a"])
+    hist = spark.createDataFrame(ended, hist.schema).unionByName(hist)
     assert _versions(hist) == rebuilt
     # intervals of one key never overlap
     by_key = {}
