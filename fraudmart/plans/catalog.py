@@ -30,6 +30,7 @@ from fraudmart.operators.sequences import previous_attempts as _previous_attempt
 from fraudmart.operators.sequences import previous_location as _previous_location
 from fraudmart.plans.sources import Sources
 from fraudmart.schemas import TERMINAL_ATTRS, TRANSACTION_COLUMNS
+from fraudmart.sources import files as FO
 from fraudmart.sources import listing as L
 
 LOAD_RUN_TS = _dt.datetime(2024, 4, 11, 6, 30, 0)
@@ -646,3 +647,26 @@ def merge_blacklist_snapshot(
 ) -> DataFrame:
     """Blacklist history rows that the merge of a new month's first file writes."""
     return _merged(spark, source_dir, "blacklist", day, run_ts)
+
+
+# ---------------------------------------------------------------- feed files as bytes
+
+
+def _office_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return FO.stored_files(s.table("feed_objects"), s.scratch)
+
+
+def import_transaction_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One clean row per transaction from the text files of all offices."""
+    return FO.kept_transactions(_office_files(spark, source_dir)).drop("file_path")
+
+
+def import_terminal_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Terminals of each accepted workbook."""
+    return FO.terminals(_office_files(spark, source_dir))
+
+
+def import_blacklist_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocked passports of each accepted workbook, whichever way its dates are stored."""
+    return FO.blacklist(_office_files(spark, source_dir))
