@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.operators.common import with_defaults
+from fraudmart.operators.constraints import only
 from fraudmart.schemas import OP_DELETE, OP_INSERT, OP_SAME, OP_UPDATE, OPEN_END
 
 
@@ -154,7 +155,7 @@ def change_log(diff: DataFrame, key: str, attrs: Sequence[str], run_ts: _dt.date
     return diff.filter(F.col("op") != OP_SAME).select(
         key,
         *attrs,
-        F.col("op").alias("operation_type"),
+        only("op", (OP_INSERT, OP_UPDATE, OP_DELETE)).alias("operation_type"),
         "snapshot_date",
         F.lit(run_ts).cast("timestamp_ntz").alias("changed_at"),
     )

@@ -28,10 +28,6 @@ from fraudmart.schemas import (
 HIT_COLUMNS = ("trans_id", "trans_day", "trans_date", "client_id", "passport_num", "fio", "phone")
 
 
-def _labelled(df: DataFrame, label: str) -> DataFrame:
-    return df.select(*HIT_COLUMNS).withColumn("event_type", F.lit(label))
-
-
 def enriched_transactions(
     tx: DataFrame, owners: DataFrame, terminal_history: DataFrame, blacklist_history: DataFrame
 ) -> DataFrame:
@@ -39,7 +35,7 @@ def enriched_transactions(
     terminal as of its day (NULL when unknown) and its blacklist status - one
     owner join and one terminal lookup shared by all four rules."""
     hist = terminal_history.select(
-        F.col("terminal_id").alias("_terminal_id"), "terminal_city", "effective_from", "effective_to"
+        F.col("terminal_id").alias("_terminal_id"), "terminal_type", "terminal_city", "effective_from", "effective_to"
     )
     day_start = tx["trans_day"].cast("timestamp_ntz")
     located = join_valid_at(tx, hist, ("terminal", "_terminal_id"), day_start, how="left")
@@ -62,13 +58,18 @@ def rule_hits(
 
     The enriched transactions are computed once and, given a shared ``scratch``
     folder, written there, so the three rule branches read them instead of each
-    re-deriving transactions and owners. The owner rules flag a successful
-    operation ``passport_invalid`` when the passport had expired or was blocked
-    and ``contract_invalid`` when the contract had ended; the window rules run
-    over all transactions (owned or not) and keep owned hits."""
+    re-deriving transactions and owners."""
     rows = enriched_transactions(tx, owners, terminal_history, blacklist_history)
-    if scratch:
-        rows = materialize(rows, scratch)
+    return flagged(materialize(rows, scratch) if scratch else rows, valid_through_day)
+
+
+def flagged(rows: DataFrame, valid_through_day: bool = False) -> DataFrame:
+    """Rule hits among :func:`enriched_transactions`.
+
+    The owner rules flag a successful operation ``passport_invalid`` when the passport had
+    expired or was blocked and ``contract_invalid`` when the contract had ended. The
+    window rules compare all transactions, owned or not, and keep owned hits. They sort
+    only the columns that they compare; the few hits are then joined to the rest."""
     has_owner = F.col("client_id").isNotNull()
     success = F.col("oper_result") == F.lit("SUCCESS")
     passport_bad = R._ended_before("passport_valid_to", valid_through_day) | F.col("blocked")
@@ -80,25 +81,27 @@ def rule_hits(
         )
     )
     owner_hits = rows.filter(has_owner).select(*HIT_COLUMNS, F.explode(labels).alias("event_type"))
-    located = rows.filter(F.col("_known_terminal"))
-    hops = R.city_hop_hits(previous_location(located)).filter(has_owner)
-    probes = R.amount_probing_hits(previous_attempts(rows, 2), 3).filter(has_owner)
-    return (
-        owner_hits.unionByName(_labelled(hops, EVENT_CITY_HOP))
-        .unionByName(_labelled(probes, EVENT_AMOUNT_PROBING))
+    order = ("trans_id", "card_num", "trans_day", "trans_date")
+    located = rows.filter(F.col("_known_terminal")).select(*order, "terminal_city")
+    hops = R.city_hop_hits(previous_location(located)).select("trans_id", F.lit(EVENT_CITY_HOP).alias("event_type"))
+    attempts = previous_attempts(rows.select(*order, "oper_result", "amt"), 2)
+    probes = R.amount_probing_hits(attempts, 3).select("trans_id", F.lit(EVENT_AMOUNT_PROBING).alias("event_type"))
+    return owner_hits.unionByName(
+        rows.filter(has_owner).select(*HIT_COLUMNS).join(hops.unionByName(probes), "trans_id")
     )
 
 
 def report_rows(hits: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    """One report row per distinct (passport, event_dt, event_type); the same
-    passport always carries the same name and phone, so any copy will do."""
+    """One report row per distinct (passport, event_dt, event_type). Should holders share
+    a passport, the one of the smallest ``trans_id`` is named."""
     rows = hits.select(
         F.col("trans_date").alias("event_dt"),
         F.col("passport_num").alias("passport"),
-        "fio",
-        "phone",
         "event_type",
-    ).dropDuplicates(["passport", "event_dt", "event_type"])
+        F.struct("trans_id", "fio", "phone").alias("_named"),
+    )
+    rows = rows.groupBy("passport", "event_dt", "event_type").agg(F.min("_named").alias("_named"))
+    rows = rows.select("passport", "event_dt", "event_type", "_named.fio", "_named.phone")
     return rows.withColumns(
         {
             "report_dt": F.lit(run_ts).cast("timestamp_ntz"),

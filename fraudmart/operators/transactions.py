@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import is_blank, parse_amount, parse_timestamp
+from fraudmart.functions.columns import parse_amount, parse_timestamp
 from fraudmart.operators.common import first_per_key
+from fraudmart.operators.constraints import rejected
 from fraudmart.schemas import TRANSACTION_COLUMNS
 
 RAW_ATTRS = ("transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal")
@@ -34,14 +35,14 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def violations(raw_id: Column, raw_date: Column) -> Column:
+def violations() -> Column:
     """Row violations in a fixed order: ``trans_id_missing``, ``trans_date_invalid``.
 
     A NULL amount or an unknown card, terminal or result is not a violation."""
     return F.array_compact(
         F.array(
-            F.when(is_blank(raw_id), F.lit("trans_id_missing")),
-            F.when(parse_timestamp(raw_date).isNull(), F.lit("trans_date_invalid")),
+            F.when(rejected("transactions", "transaction_id"), F.lit("trans_id_missing")),
+            F.when(rejected("transactions", "transaction_date"), F.lit("trans_date_invalid")),
         )
     )
 
@@ -63,7 +64,7 @@ def check_transaction_rows(feed: DataFrame, accepted: DataFrame) -> DataFrame:
             "file_path",
             "row_no",
             "transaction_id",
-            violations(F.col("transaction_id"), F.col("transaction_date")).alias("violations"),
+            violations().alias("violations"),
         )
         .filter(F.size("violations") > 0)
     )
@@ -74,7 +75,7 @@ def valid_transaction_rows(rows: DataFrame) -> DataFrame:
     ``trans_date``, ``trans_day`` and ``amt``."""
     trans_date = parse_timestamp("transaction_date")
     return (
-        rows.filter(~is_blank("transaction_id") & trans_date.isNotNull())
+        rows.filter(F.size(violations()) == 0)
         .withColumns(
             {
                 "trans_id": F.col("transaction_id"),
@@ -115,7 +116,7 @@ def append_new_transactions(stored: DataFrame, batch_rows: DataFrame) -> DataFra
 def daily_load_summary(feed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per accepted transactions file: rows read, rejected, kept and repeated."""
     rows = accepted_transaction_rows(feed, accepted)
-    bad = F.size(violations(F.col("transaction_id"), F.col("transaction_date"))) > 0
+    bad = F.size(violations()) > 0
     counts = rows.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(bad, F.lit(1))).alias("rows_rejected"),
@@ -137,9 +138,7 @@ def duplicate_transactions(feed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Ids delivered more than once among valid rows of accepted files: how many
     copies, in how many files, and whether the copies disagree (NULLs equal)."""
     rows = accepted_transaction_rows(feed, accepted)
-    rows = rows.filter(
-        ~is_blank("transaction_id") & parse_timestamp("transaction_date").isNotNull()
-    )
+    rows = rows.filter(F.size(violations()) == 0)
     payload = F.struct(*[F.col(c) for c in RAW_ATTRS])
     return (
         rows.groupBy(F.col("transaction_id").alias("trans_id"))

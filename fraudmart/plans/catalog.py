@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from fraudmart.functions.columns import parse_amount as _parse_amount
 from fraudmart.operators.common import materialize
 from fraudmart.operators import blacklist as BL
+from fraudmart.operators import constraints as CO
 from fraudmart.operators import history as H
+from fraudmart.operators import investigations as I
 from fraudmart.operators import report as RP
 from fraudmart.operators import rules as R
 from fraudmart.operators import terminals as TM
@@ -670,3 +672,135 @@ def import_terminal_workbooks(spark: SparkSession, source_dir: str) -> DataFrame
 def import_blacklist_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Blocked passports of each accepted workbook, whichever way its dates are stored."""
     return FO.blacklist(_office_files(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reports over time
+
+FIRST_RUN_TS = _dt.datetime(2024, 3, 30, 7, 0, 0)
+
+
+def _two_runs(spark: SparkSession, source_dir: str, name: str, first_run: _dt.datetime, load_ts: _dt.datetime):
+    """A warehouse that reported what had arrived before ``first_run`` and has then loaded
+    the remaining files."""
+    from fraudmart.plans import daily as D
+
+    s = Sources(spark, source_dir)
+    wh = fresh_warehouse(spark, name)
+    D.load_dimensions(wh, dimensions_of(s), first_run)
+    early = s.landing.filter(F.col("modified_at") < F.lit(first_run))
+    D.load_feeds(wh, D.Feeds(early, s.feed, s.terminal_rows, s.blacklist_rows), first_run)
+    D.incremental_report(wh, first_run)
+    D.load_feeds(wh, feeds_of(s), load_ts)
+    return wh
+
+
+def rewrite_report_day(
+    spark: SparkSession, source_dir: str, day: _dt.date = _dt.date(2024, 3, 27),
+    first_run: _dt.datetime = FIRST_RUN_TS, run_ts: _dt.datetime = REPORT_RUN_TS,
+) -> DataFrame:
+    """The stored report after one of its days was computed again from newer files."""
+    from fraudmart.plans import daily as D
+
+    wh = _two_runs(spark, source_dir, "rewrite_report_day", first_run, run_ts)
+    D.rewrite_report_day(wh, day, run_ts)
+    return D.current_report(wh)
+
+
+def report_reopen_after_late_file(
+    spark: SparkSession, source_dir: str, first_run: _dt.datetime = FIRST_RUN_TS, run_ts: _dt.datetime = REPORT_RUN_TS
+) -> DataFrame:
+    """Which days two report runs wrote, and which of them the second one reopened."""
+    from fraudmart.plans import daily as D
+
+    wh = _two_runs(spark, source_dir, "report_reopen", first_run, run_ts)
+    D.incremental_report(wh, run_ts)
+    return D.report_run_log(wh)
+
+
+def report_corrections(spark: SparkSession, source_dir: str, hour: int = 7) -> DataFrame:
+    """Rows that files arriving later added to a published report day or withdrew from it.
+
+    A day is published by the first run, daily at ``hour``, that knows a file of each of
+    its feeds. One report covers all published days: every day sees its transactions known
+    by then and the snapshots of its own date, which is all that its report depends on."""
+    s = Sources(spark, source_dir)
+    first = s.accepted.groupBy("file_date", "category").agg(F.min("modified_at").alias("known"))
+    complete = first.groupBy("file_date").agg(F.max("known").alias("known"), F.count(F.lit(1)).alias("feeds"))
+    shifted = F.date_trunc("day", F.col("known") - F.expr(f"INTERVAL {hour} HOURS")).cast("timestamp_ntz")
+    published_at = shifted + F.expr(f"INTERVAL {24 + hour} HOURS")
+    days = materialize(
+        complete.filter(F.col("feeds") == len(L.FEED_CATEGORIES)).select("file_date", published_at.alias("published_at")), s.scratch
+    )
+    files = s.accepted.join(days, "file_date").filter(F.col("modified_at") < F.col("published_at"))
+
+    def of_its_day(rows: DataFrame) -> DataFrame:
+        start = F.col("snapshot_date").cast("timestamp_ntz")
+        return rows.withColumns({"effective_from": start, "effective_to": start + F.expr("INTERVAL 1 DAY")})
+
+    kept = materialize(s.kept.select("modified_at", *TRANSACTION_COLUMNS), s.scratch)
+    known = kept.join(days, F.col("trans_day") == F.col("file_date")).filter(F.col("modified_at") < F.col("published_at"))
+    published = RP.fraud_report(
+        known.select(*TRANSACTION_COLUMNS), s.owners, of_its_day(TM.terminal_first_rows(s.terminal_rows, files)),
+        of_its_day(BL.blacklist_first_rows(s.blacklist_rows, files)), days, REPORT_RUN_TS, scratch=s.scratch,
+    )
+    final = RP.fraud_report(
+        kept.select(*TRANSACTION_COLUMNS), s.owners, s.terminal_history, s.blacklist_history, days, REPORT_RUN_TS, scratch=s.scratch
+    )
+    keys = ["report_period", "passport", "event_dt", "event_type"]
+    both = published.select(*keys, F.lit("withdrawn").alias("change")).unionByName(final.select(*keys, F.lit("added").alias("change")))
+    # Grouping takes NULL passports as equal, which a join would not.
+    differing = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("sides"), F.min("change").alias("change")).filter("sides = 1")
+    return differing.join(days.withColumnRenamed("file_date", "report_period"), "report_period").select(
+        "report_period", "published_at", "passport", "event_dt", "event_type", "change"
+    )
+
+
+# ---------------------------------------------------------------- investigations
+
+
+def _enriched_and_hits(s: Sources) -> tuple[DataFrame, DataFrame]:
+    """All transactions with owner and terminal, stored once, and the rule hits on them."""
+    rows = RP.enriched_transactions(s.transactions, s.owners, s.terminal_history, s.blacklist_history)
+    rows = materialize(rows, s.scratch)
+    return rows, RP.flagged(rows)
+
+
+def transaction_mart(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
+    """Write the analysts' table of transactions and return it. Each run replaces it whole,
+    so none leaves repeated rows."""
+    wh = fresh_warehouse(spark, "transaction_mart")
+    mart = I.transaction_mart(*_enriched_and_hits(Sources(spark, source_dir)))
+    wh.write_generation("transaction_mart", mart, run_ts)
+    return wh.read_latest("transaction_mart", mart.schema)
+
+
+def terminal_fraud_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each terminal's transactions on ready days that the rules flag."""
+    s = Sources(spark, source_dir)
+    rows, hits = _enriched_and_hits(s)
+    return I.terminal_fraud_rates(RP.for_days(rows, s.ready()), hits)
+
+
+def fraud_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flagged transactions of ready days, grouped into cases by holder and time."""
+    s = Sources(spark, source_dir)
+    rows, hits = _enriched_and_hits(s)
+    return I.fraud_cases(RP.for_days(rows, s.ready()), hits)
+
+
+def common_purchase_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Terminals whose cards were later misused elsewhere."""
+    return I.common_purchase_points(*_enriched_and_hits(Sources(spark, source_dir)))
+
+
+def feed_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells of all three feeds that break a rule of the warehouse tables, also in files
+    that were rejected for them."""
+    s = Sources(spark, source_dir)
+    read = s.checked.filter(F.col("reason").isNull() | (F.col("reason") == "bad_rows"))
+    feeds = {"transactions": s.feed, "terminals": s.terminal_rows, "passport_blacklist": s.blacklist_rows}
+    parts = [
+        CO.violations(rows.join(read.filter(F.col("category") == name).select("file_path"), "file_path"), name)
+        for name, rows in feeds.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -525,3 +525,99 @@ REPORT_RUNS_LOG_SQL = (
     + "SELECT d.file_date AS report_period, TIMESTAMP '2024-04-11 07:00:00' AS report_dt, count(r.event_type) AS hits "
     + "FROM days d LEFT JOIN report r ON r.report_period = d.file_date GROUP BY d.file_date"
 )
+
+
+def _merge_sql(block: str, hist: str, day: str) -> str:
+    """History rows over the files up to a day that begin or end on it."""
+    files = _FILES.replace("WHERE reason IS NULL)", f"WHERE reason IS NULL AND file_date <= DATE '{day}')")
+    return _with(files, block) + f"SELECT * FROM {hist} WHERE TIMESTAMP '{day} 00:00:00' IN (effective_from, effective_to)"
+
+
+MERGE_TERMINAL_SNAPSHOT_SQL = _merge_sql(_TERMINALS, "term_hist", "2024-03-30")
+MERGE_BLACKLIST_SNAPSHOT_SQL = _merge_sql(_BLACKLIST, "bl_hist", "2024-04-01")
+
+_FLAGS = "WITH flags AS (" + " UNION ALL ".join(
+    f"SELECT trans_id, '{rule}' AS rule FROM ({sql})"
+    for rule, sql in (
+        ("passport_invalid", FRAUD_EXPIRED_PASSPORT_SQL),
+        ("passport_invalid", FRAUD_BLACKLISTED_PASSPORT_SQL),
+        ("contract_invalid", FRAUD_INVALID_CONTRACT_SQL),
+        ("city_hop", FRAUD_CITY_HOP_SQL),
+        ("amount_probing", FRAUD_AMOUNT_PROBING_SQL),
+    )
+) + "), rules AS (SELECT trans_id, list_sort(list(DISTINCT rule)) AS rules FROM flags GROUP BY trans_id), " + (
+    "tx AS (" + LOADED_TRANSACTIONS_SQL + "), ready AS (SELECT file_date FROM (" + READY_DAYS_SQL + ") WHERE ready), "
+    "owned AS (" + WITH_CARD_OWNER_SQL + "), located AS (" + WITH_TERMINAL_SQL + ")\n"
+)
+TERMINAL_FRAUD_RATES_SQL = _FLAGS + r"""
+SELECT terminal, count(*) AS transactions, count(rules) AS flagged,
+  coalesce(sum(CASE WHEN rules IS NOT NULL THEN amt END), 0)::DECIMAL(28,2) AS flagged_amt, count(rules) / count(*) AS flagged_share
+FROM tx LEFT JOIN rules USING (trans_id) WHERE trans_day IN (SELECT file_date FROM ready) GROUP BY terminal
+"""
+TRANSACTION_MART_SQL = _FLAGS + r"""
+SELECT t.*, o.account, o.client_id, l.terminal_type, l.terminal_city, coalesce(r.rules, []) AS rules
+FROM tx t LEFT JOIN owned o USING (trans_id) LEFT JOIN located l USING (trans_id) LEFT JOIN rules r USING (trans_id)
+"""
+FRAUD_CASES_SQL = _FLAGS + r"""
+, hits AS (
+  SELECT o.client_id, t.*, r.rules FROM tx t JOIN rules r USING (trans_id) JOIN owned o USING (trans_id)
+  WHERE t.trans_day IN (SELECT file_date FROM ready)
+),
+opened AS (
+  SELECT *, coalesce(trans_date > lag(trans_date) OVER w + INTERVAL 86400 SECOND, true)::INT AS opens FROM hits
+  WINDOW w AS (PARTITION BY client_id ORDER BY trans_date, trans_id)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY client_id ORDER BY trans_date, trans_id) AS n FROM opened)
+SELECT client_id, min(trans_date) AS case_start, max(trans_date) AS case_end, count(*) AS hits, count(DISTINCT card_num) AS cards,
+  list_sort(list_distinct(flatten(list(rules)))) AS rules,
+  coalesce(sum(amt) FILTER (WHERE oper_result = 'SUCCESS'), 0)::DECIMAL(28,2) AS lost_amt
+FROM numbered GROUP BY client_id, n
+"""
+COMMON_PURCHASE_POINTS_SQL = _FLAGS + r"""
+, uses AS (SELECT terminal, card_num, min(trans_date) AS first_use FROM tx WHERE card_num IS NOT NULL AND terminal IS NOT NULL GROUP BY ALL),
+alerts AS (
+  SELECT card_num, terminal, trans_date FROM tx WHERE trans_id IN (SELECT trans_id FROM flags WHERE rule IN ('city_hop', 'amount_probing'))
+)
+SELECT terminal, count(*) AS cards, count(*) FILTER (WHERE later) AS later_flagged, count(*) FILTER (WHERE later) / count(*) AS later_share
+FROM (
+  SELECT u.*, EXISTS (SELECT 1 FROM alerts a WHERE a.card_num = u.card_num AND a.trans_date > u.first_use AND a.terminal IS DISTINCT FROM u.terminal) AS later
+  FROM uses u
+) GROUP BY terminal
+"""
+
+
+def _cells(table: str, category: str, rules: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT file_path, row_no, '{column}' AS column_name, {case} AS rule FROM {table} "
+        f"JOIN (SELECT file_path FROM checked WHERE category = '{category}' AND coalesce(reason, 'bad_rows') = 'bad_rows') USING (file_path)"
+        for column, case in rules.items()
+    )
+
+
+def _cell(column: str, needed: bool = False, bad: str = "false", longest: int = 256) -> str:
+    missing = rf"WHEN {column} IS NULL OR regexp_matches({column}, '^\s*$') THEN 'missing' " if needed else ""
+    return f"CASE {missing}WHEN {bad} THEN 'invalid' WHEN length({column}) > {longest} THEN 'too_long' END"
+
+
+FEED_CONSTRAINT_VIOLATIONS_SQL = _with(_FILES) + "SELECT * FROM (" + " UNION ALL ".join(
+    (
+        _cells("txn_feed", "transactions", {
+            "transaction_id": _cell("transaction_id", True),
+            "transaction_date": _cell(
+                "transaction_date", True,
+                f"NOT regexp_matches(transaction_date, {_TS}) OR try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') IS NULL", 10**6,
+            ),
+            **{c: _cell(c) for c in ("card_num", "oper_type", "oper_result", "terminal")},
+        }),
+        _cells("terminal_snapshots", "terminals", {
+            "terminal_id": _cell("terminal_id", True), "terminal_type": _cell("terminal_type"),
+            "terminal_city": _cell("terminal_city"), "terminal_address": _cell("terminal_address", longest=500),
+        }),
+        _cells("blacklist_snapshots", "passport_blacklist", {
+            "entry_date": _cell(
+                "entry_date", True, f"NOT regexp_matches(entry_date, {_ENTRY}) OR try_strptime(entry_date, '%d.%m.%Y') IS NULL", 10**6
+            ),
+            "passport": _cell("passport", True).replace("length(passport)", "length(replace(passport, ' ', ''))"),
+        }),
+    )
+) + ") WHERE rule IS NOT NULL"

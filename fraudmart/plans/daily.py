@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,7 @@ from fraudmart.operators import report as RP
 from fraudmart.operators import terminals as TM
 from fraudmart.operators import transactions as TX
 from fraudmart.operators.common import materialize
+from fraudmart.operators.constraints import only
 from fraudmart.operators.owners import distinct_cards, owner_lookup
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.schemas import OP_SAME, OPEN_END, REPORT, REPORT_COLUMNS, TERMINAL_ATTRS, TRANSACTION_COLUMNS, TRANSACTIONS
@@ -227,7 +228,7 @@ def _record(wh: Warehouse, files: DataFrame, run_ts: _dt.datetime) -> None:
     rows = files.select(
         "file_path",
         "file_name",
-        "category",
+        only("category", L.FEED_CATEGORIES),
         "file_date",
         "modified_at",
         F.lit(run_ts).cast("timestamp_ntz").alias("process_dt"),
@@ -487,9 +488,20 @@ def days_to_report(wh: Warehouse, through: _dt.date | None = None) -> list[_dt.d
 
 
 def incremental_report(wh: Warehouse, run_ts: _dt.datetime, through: _dt.date | None = None) -> DataFrame:
-    """Report every ready day not yet reported (or reopened) and record each as
-    finished with its hit count. Returns the rows added by this run."""
-    days = days_to_report(wh, through)
+    """Report every ready day not yet reported, and again each one whose inputs changed
+    since. Returns the rows added by this run."""
+    return report_days(wh, days_to_report(wh, through), run_ts)
+
+
+def rewrite_report_day(wh: Warehouse, day: _dt.date, run_ts: _dt.datetime) -> DataFrame:
+    """Compute one day of the stored report anew from all that is loaded. Other days keep
+    their rows and report time, also where newer inputs would change them."""
+    return report_days(wh, [day], run_ts)
+
+
+def report_days(wh: Warehouse, days: list[_dt.date], run_ts: _dt.datetime) -> DataFrame:
+    """Write the report of the given days and record each as finished with its hit count;
+    a day without hits ends up empty. Returns the rows written."""
     run_id = f"{run_ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
     if not days:
         return wh.spark.createDataFrame([], REPORT)
@@ -522,6 +534,15 @@ def incremental_report(wh: Warehouse, run_ts: _dt.datetime, through: _dt.date |
     return written.select(*REPORT_COLUMNS)
 
 
+def report_run_log(wh: Warehouse) -> DataFrame:
+    """Every report of every day: ``report_period, run_ts, hits`` and whether an earlier
+    run had finished the day."""
+    earlier = Window.partitionBy("report_period").orderBy("seq")
+    return report_runs(wh).select(
+        "report_period", F.col("report_dt").alias("run_ts"), "hits", (F.row_number().over(earlier) > 1).alias("reopened")
+    )
+
+
 def daily_run(wh: Warehouse, feeds: Feeds, dims: Dimensions, run_ts: _dt.datetime) -> DataFrame:
     """Load dimensions and the three feeds, then report every ready day.
     Returns the whole current report."""

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import (
     FILE_NAME_SHAPE,
-    is_blank,
-    parse_entry_date,
     parse_file_date,
 )
+from fraudmart.operators.constraints import rejected
 from fraudmart.schemas import FEED_COLUMNS, LOADABLE_EXTENSIONS
 
 FEED_CATEGORIES = tuple(FEED_COLUMNS)
@@ -101,13 +100,13 @@ def files_with_bad_rows(terminal_rows: DataFrame, blacklist_rows: DataFrame) ->
     so such a file is rejected whole. Each side is reduced map-side to distinct
     paths before any shuffle."""
     bad_terminals = (
-        terminal_rows.filter(is_blank("terminal_id"))
+        terminal_rows.filter(rejected("terminals", "terminal_id"))
         .select("file_path")
         .distinct()
         .withColumn("category", F.lit("terminals"))
     )
     bad_blacklist = (
-        blacklist_rows.filter(is_blank("passport") | parse_entry_date("entry_date").isNull())
+        blacklist_rows.filter(rejected("passport_blacklist", "passport") | rejected("passport_blacklist", "entry_date"))
         .select("file_path")
         .distinct()
         .withColumn("category", F.lit("passport_blacklist"))
