@@ -8,6 +8,8 @@ texts. A text gets the language whose prototype has the highest cosine with it."
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,9 +22,11 @@ DIMENSIONS = 512
 #: Labelled documents that each language's prototype is learned from, about.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
-#: What :data:`_NOT_LETTERS` leaves, for Spark: letters and numbers other than digits.
-_LETTER = r"[\p{L}\p{Nl}\p{No}]"
+#: Number signs such as fractions, which Python takes for parts of words.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) in ("Nl", "No"))
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBER_SIGNS}]+")
+#: What :data:`_NOT_LETTERS` leaves, for Spark.
+_LETTER = r"\p{L}"
 _BITS = 21  # a code point
 
 

@@ -135,17 +135,17 @@ def tagged_spans(text: str, tagged: np.ndarray) -> list[Span]:
         if kinds[start]:
             kind, piece = KINDS[kinds[start] - 1], text[start:end]
             start, end = end - len(piece.lstrip()), start + len(piece.rstrip())
-            if FORMS[kind].fullmatch(text[start:end]):
+            if FORMS[kind].fullmatch(text[start:end]) and (kind != "card" or _luhn(_digits(text[start:end]))):
                 spans.append((start, end, kind))
     return spans
 
 
 def find_personal_data(docs: DataFrame, weights: tagger.Weights | None) -> DataFrame:
-    """``doc_id, spans`` of every document: an array of ``kind, start, end`` in code
+    """``doc_id, spans`` of every document: an array of ``kind, start, end, known`` in code
     points, end exclusive.
 
-    All matches of the patterns are kept; the tagger adds spans that touch none of
-    them. A null text counts as empty. Repeated rows give repeated rows; other columns
+    All matches of the patterns are kept and ``known``; the tagger adds spans that touch
+    none of them. A null text counts as empty. Repeated rows give repeated rows; other columns
     of ``docs`` are ignored."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,13 +155,14 @@ def find_personal_data(docs: DataFrame, weights: tagger.Weights | None) -> DataF
                 tagged = tag_texts(weights, texts) if weights else [np.zeros(len(t), np.int64) for t in texts]
                 found = []
                 for text, labels in zip(texts, tagged):
-                    spans = known_forms(text)
+                    known = spans = known_forms(text)
                     if labels.any():
                         taken = tags(text, spans) > 0
-                        spans += [s for s in tagged_spans(text, labels) if not taken[s[0] : s[1]].any()]
-                    found.append([{"kind": k, "start": a, "end": b} for a, b, k in sorted(spans, key=_order)])
+                        spans = known + [s for s in tagged_spans(text, labels) if not taken[s[0] : s[1]].any()]
+                    of_patterns = set(known)
+                    found.append([{"kind": s[2], "start": s[0], "end": s[1], "known": s in of_patterns} for s in sorted(spans, key=_order)])
                 yield pd.DataFrame({"doc_id": rows["doc_id"][at : at + 1000].to_numpy(), "spans": found})
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInPandas(
-        scan, "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
+        scan, "doc_id long, spans array<struct<kind: string, start: long, end: long, known: boolean>>"
     )

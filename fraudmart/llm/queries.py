@@ -76,11 +76,12 @@ def _joined(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
 
 
-def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Counts and digest of the spans of ``kinds``, then all spans."""
+def _span_report(found: DataFrame, kinds: tuple[str, ...], known: bool = False) -> DataFrame:
+    """Counts and digest of the spans of ``kinds``, then all spans. With ``known`` only
+    spans that are marked so are counted."""
 
     def of(*wanted: str) -> Column:
-        return F.filter("spans", lambda s: s.kind.isin(*wanted))
+        return F.filter("spans", lambda s: s.kind.isin(*wanted) & (s.known if known else F.lit(True)))
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     digest = F.sha2(_joined(of(*kinds)), 256).alias("base_sha256")
@@ -121,7 +122,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     from fraudmart.llm.personal_data import KINDS, find_personal_data, learn
 
     docs = table(spark, folder, "documents")
-    return _span_report(find_personal_data(docs, learn(docs)), KINDS)
+    return _span_report(find_personal_data(docs, learn(docs)), KINDS, known=True)
 
 
 def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:

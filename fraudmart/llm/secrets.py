@@ -24,7 +24,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?=[A-Za-z0-9+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE, DIGIT = re.compile(r"[A-Za-z0-9+/_=-]{20,}"), re.compile("[0-9]")
 WINDOW = 20
 #: Bits per character that a window of each class needs, most specific class first.
 CLASSES = (
@@ -69,10 +69,13 @@ def secrets(text: str) -> list[Span]:
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    known = sorted(spans)
-    for m in CANDIDATE.finditer(text):
+    candidates = [m for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+    taken = bytearray(len(text) if candidates else 0)
+    for start, end, _ in spans if candidates else ():
+        taken[start:end] = bytes([1]) * (end - start)
+    for m in candidates:
         start, end = m.span()
-        if not any(a < end and start < b for a, b, _ in known) and looks_random(m[0]):
+        if taken.find(1, start, end) < 0 and looks_random(m[0]):
             spans.append((start, end, "random"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

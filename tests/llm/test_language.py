@@ -23,8 +23,8 @@ def test_held_out_texts_are_recognised(spark):
     found = unseen.select("lang", language_of(F.col("text"), prototypes).alias("found")).collect()
     assert all(r.found.lang == r.lang and 0 < r.found.score <= 1 for r in found)
 
-    odd = {r.doc_id: r.found for r in odd_documents(spark, ["123 !?", "ß"]).select("doc_id", language_of(F.col("text"), prototypes).alias("found")).collect()}
-    assert all(tuple(odd[i]) == ("und", 0.0) for i in (0, 1, 2, 8))
+    odd = {r.doc_id: r.found for r in odd_documents(spark, ["123 !?", "ß", "½ ² Ⅷ"]).select("doc_id", language_of(F.col("text"), prototypes).alias("found")).collect()}
+    assert all(tuple(odd[i]) == ("und", 0.0) for i in (0, 1, 2, 8, 10))
     assert odd[5].lang in WORDS and odd[9].lang in WORDS
 
 

@@ -48,6 +48,10 @@ def test_tagger_adds_forms_without_a_pattern(spark):
     spans = {r.doc_id: r.spans for r in find_personal_data(docs, weights).collect()}
     assert sum(any(s.kind == "phone" for s in spans[i]) for i in range(8, 48)) >= 20
     assert all(not spans[i] for i in [*range(8), *range(48, 88)])
+    assert not any(s.known for i in spans for s in spans[i])
+    both = odd_documents(spark, [f"{words(9)} a@b.com {words(9)} {number()} {words(9)} {number()}"])
+    found = [s for r in find_personal_data(both, weights).collect() for s in r.spans]
+    assert [(s.kind, s.known) for s in found][:1] == [("email", True)] and not any(s.known for s in found[1:])
 
 
 def test_nothing_to_learn_from(spark):

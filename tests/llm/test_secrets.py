@@ -26,6 +26,12 @@ def test_random_strings_but_not_names():
         assert found(text) == []
 
 
+def test_very_long_strings_and_lists():
+    assert found("z" * 1_000_000) == []
+    # 400,000 characters of hexadecimal strings, each told apart from random ones.
+    assert len(found(" ".join(["0a1b2c3d" * 4] * 12_000))) == 12_000
+
+
 def test_entropy_matches_counting_each_window():
     rng = random.Random(5)
     for _ in range(200):
