@@ -50,9 +50,9 @@ def fraud_cases(enriched: DataFrame, hits: DataFrame, gap_s: int = 86_400) -> Da
     before it if it comes at most ``gap_s`` seconds later."""
     flagged = enriched.join(rules_by_transaction(hits), "trans_id")
     lost = F.when(F.col("oper_result") == RESULT_SUCCESS, F.col("amt"))
-    # A session ends just before its gap does, and times are whole seconds.
+    # Times are whole seconds, so the half tells the last second that counts from the next.
     return (
-        flagged.groupBy("client_id", F.session_window("trans_date", f"{gap_s + 1} seconds").alias("session"))
+        flagged.groupBy("client_id", F.session_window("trans_date", f"{gap_s * 1000 + 500} milliseconds").alias("session"))
         .agg(
             F.min("trans_date").alias("case_start"),
             F.max("trans_date").alias("case_end"),
