@@ -37,7 +37,7 @@ def test_repeated_null_and_shared_ids(spark, tmp_path):
         (5, long), (5, f"{long} end"), (6, "a text"), (6, "and a different one"),
     ]
     docs = spark.createDataFrame([(i, t, "en", "s", "x", None, 1) for i, t in rows], SCHEMA).repartition(3)
-    unique = corpus_pipeline.one_of_equal_texts(spark, docs, "").localCheckpoint()
+    unique = corpus_pipeline.one_of_equal_texts(spark, docs, "").checkpoint()
     assert unique.columns == docs.columns
     expected = [(1, "sent  twice"), (0, "shared by two"), rows[5], *rows[7:]]
     assert sorted(((r.doc_id, r.text) for r in unique.collect()), key=str) == sorted(expected, key=str)
