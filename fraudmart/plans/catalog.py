@@ -578,7 +578,7 @@ def appended_after_cutoff(
     wh = fresh_warehouse(spark, "append_new_transactions")
     early = D.Feeds(s.landing.filter(F.col("modified_at") < F.lit(cutoff)), s.feed, s.terminal_rows, s.blacklist_rows)
     D.load_transactions(wh, early, run_ts)
-    before = materialize(D.stored_transactions(wh).select("trans_id"), wh.path("_materialized"))
+    before = materialize(D.stored_transactions(wh).select("trans_id"), wh.scratch)
     D.load_transactions(wh, feeds_of(s), run_ts)
     return D.stored_transactions(wh).join(before, "trans_id", "left_anti")
 
@@ -631,7 +631,7 @@ def _merged(spark: SparkSession, source_dir: str, feed_name: str, day: _dt.date,
     wh = fresh_warehouse(spark, f"merge_{feed_name}")
     D.load_snapshots(wh, feed, rows, run_ts, s.accepted.filter(F.col("file_date") < F.lit(day)))
     of_day = s.accepted.filter(F.col("file_date") == F.lit(day))
-    snapshot = materialize(feed.first_rows(rows, of_day), wh.path("_materialized"))
+    snapshot = materialize(feed.first_rows(rows, of_day), wh.scratch)
     if feed.files(of_day).isEmpty():
         return spark.createDataFrame([], feed.hist)
     return D.merge_snapshot(wh, feed, snapshot, day, run_ts)

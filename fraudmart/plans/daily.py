@@ -101,33 +101,6 @@ def _snapshot_tables(key: str, attrs: dict[str, T.DataType]) -> tuple[T.StructTy
 
 TERMINAL_HIST, TERMINAL_CURRENT, TERMINAL_CHANGES = _snapshot_tables(TM.KEY, dict.fromkeys(TERMINAL_ATTRS, T.StringType()))
 BLACKLIST_HIST, BLACKLIST_CURRENT, BLACKLIST_CHANGES = _snapshot_tables(BL.KEY, {"received_dt": T.DateType()})
-CHANGES = T.StructType(
-    [T.StructField("terminal_id", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in TERMINAL_ATTRS]
-    + [
-        T.StructField("operation_type", T.StringType()),
-        T.StructField("snapshot_date", T.DateType()),
-        T.StructField("changed_at", T.TimestampNTZType()),
-    ]
-)
-BLACKLIST_HIST = T.StructType(
-    [
-        T.StructField("passport_num", T.StringType()),
-        T.StructField("received_dt", T.DateType()),
-        T.StructField("effective_from", T.TimestampNTZType()),
-        T.StructField("effective_to", T.TimestampNTZType()),
-        T.StructField("deleted_flg", T.BooleanType()),
-    ]
-)
-BLACKLIST_CHANGES = T.StructType(
-    [
-        T.StructField("passport_num", T.StringType()),
-        T.StructField("received_dt", T.DateType()),
-        T.StructField("operation_type", T.StringType()),
-        T.StructField("snapshot_date", T.DateType()),
-        T.StructField("changed_at", T.TimestampNTZType()),
-    ]
-)
 CHANGES = T.StructType(
     [
         T.StructField("category", T.StringType()),
@@ -210,11 +183,11 @@ def screen(wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime) -> DataFrame:
     Returns the new accepted files (all categories), stored as a small table."""
     rejected_before = wh.read("rejected_files", REJECTED_FILES)
     fresh = L.files_to_load(feeds.landing, ledger(wh), rejected_before)
-    fresh = materialize(fresh, wh.path("_materialized"))
+    fresh = materialize(fresh, wh.scratch)
     listing = feeds.landing.join(fresh, "file_path", "left_semi")
     terminal_rows = feeds.terminal_rows.join(fresh, "file_path", "left_semi")
     blacklist_rows = feeds.blacklist_rows.join(fresh, "file_path", "left_semi")
-    checked = materialize(L.checked_files(listing, terminal_rows, blacklist_rows), wh.path("_materialized"))
+    checked = materialize(L.checked_files(listing, terminal_rows, blacklist_rows), wh.scratch)
     rejected = checked.filter(F.col("reason").isNotNull()).join(
         rejected_before.select("file_path"), "file_path", "left_anti"
     )
@@ -256,6 +229,12 @@ def stored_transactions(wh: Warehouse) -> DataFrame:
     return wh.read("transactions", TRANSACTIONS).select(*TRANSACTION_COLUMNS)
 
 
+def new_transactions(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Kept rows of accepted files whose ids are not stored yet. The table is bucketed by
+    id, so only ``rows`` are shuffled, however much is stored."""
+    return TX.append_new_transactions(wh.bucketed("transactions", TRANSACTIONS, "trans_id", "trans_day"), rows)
+
+
 def load_transactions(
     wh: Warehouse, feeds: Feeds, run_ts: _dt.datetime, write_ledger: bool = True, screened: DataFrame | None = None
 ) -> None:
@@ -270,12 +249,12 @@ def load_transactions(
     bad = TX.check_transaction_rows(feeds.txn_rows, accepted)
     bad = bad.join(wh.read("rejected_rows", REJECTED_ROWS).select("file_path", "row_no"), ["file_path", "row_no"], "left_anti")
     wh.append("rejected_rows", bad.withColumn("process_dt", F.lit(run_ts).cast("timestamp_ntz")))
-    new = materialize(TX.append_new_transactions(stored_transactions(wh), rows), wh.path("_materialized"))
+    new = materialize(new_transactions(wh, rows), wh.scratch)
     # Marked first: a stop before the append marks the days again on the next run, while
     # a stop after it would leave rows that no later run sees as new.
     touched = new.select(F.col("trans_day").alias("from_day")).distinct().withColumn("to_day", F.col("from_day"))
     _mark_changed(wh, "transactions", touched)
-    wh.append("transactions", new.select(*TRANSACTION_COLUMNS), partition_by=("trans_day",))
+    wh.append("transactions", new, bucketed_by="trans_id")
     if write_ledger:
         _record(wh, accepted, run_ts)
 
@@ -315,7 +294,7 @@ def _applied_files(wh: Warehouse, category: str, new: DataFrame) -> DataFrame:
     before = ledger(wh).filter(F.col("category") == category)
     cols = ["file_path", "file_name", "category", "file_date", "modified_at"]
     files = before.select(*cols).unionByName(new.select(*cols)).dropDuplicates(["file_path"])
-    return materialize(files, wh.path("_materialized"))
+    return materialize(files, wh.scratch)
 
 
 def history(wh: Warehouse, feed: SnapshotFeed) -> DataFrame:
@@ -335,9 +314,9 @@ def rebuild_history(wh: Warehouse, feed: SnapshotFeed, files: DataFrame, run_ts:
     """Derive all tables of a feed from the stored rows of ``files``. Changes logged before
     keep their time; those that a late snapshot has made untrue go."""
     stored = wh.read(f"{feed.name}_store", feed.store)
-    first, dates = materialize(feed.first_rows(stored, files), wh.path("_materialized")), feed.files(files)
+    first, dates = materialize(feed.first_rows(stored, files), wh.scratch), feed.files(files)
     versions = H.versions(first, dates, feed.key, feed.attrs)
-    diff = materialize(H.snapshot_diff(first, dates, feed.key, feed.attrs), wh.path("_materialized"))
+    diff = materialize(H.snapshot_diff(first, dates, feed.key, feed.attrs), wh.scratch)
     columns = [c for c in feed.changes.fieldNames() if c != "changed_at"]
     logged = wh.read_latest(f"{feed.name}_changes", feed.changes).select(*columns, "changed_at", F.lit(False).alias("holds"))
     log = (
@@ -365,7 +344,7 @@ def merge_snapshot(wh: Warehouse, feed: SnapshotFeed, snapshot: DataFrame, day:
     changes are added, the state is replaced, and all three count from one commit on, so a
     merge that stops is simply run again. Merging the same snapshot again writes nothing."""
     state = wh.read_latest(f"{feed.name}_current", feed.current)
-    compared = materialize(H.compare_with_current(state, snapshot, feed.key, feed.attrs), wh.path("_materialized"))
+    compared = materialize(H.compare_with_current(state, snapshot, feed.key, feed.attrs), wh.scratch)
     ended = H.closed_versions(compared, day, feed.key, feed.attrs)
     after = H.state_after(compared, day, feed.key, feed.attrs)
     parts = {f"{feed.name}_day": day.isoformat()}
@@ -401,7 +380,7 @@ def load_snapshots(
     if last is None or min(days) <= last or len(set(days)) < len(days):
         rebuild_history(wh, feed, _applied_files(wh, feed.category, accepted), run_ts)
     else:
-        first = materialize(feed.first_rows(new, accepted), wh.path("_materialized"))
+        first = materialize(feed.first_rows(new, accepted), wh.scratch)
         for day in sorted(days):
             merge_snapshot(wh, feed, first.filter(F.col("snapshot_date") == F.lit(day)), day, run_ts)
     changed = accepted.select(F.col("file_date").alias("from_day"), F.col("file_date").alias("to_day")).distinct()
@@ -510,7 +489,7 @@ def report_days(wh: Warehouse, days: list[_dt.date], run_ts: _dt.datetime) -> Da
     owners = owner_lookup(dims.cards, dims.accounts, dims.holders)
     day_df = wh.spark.createDataFrame([(d,) for d in days], "file_date date")
     report = RP.fraud_report(
-        tx, owners, terminal_history(wh), blacklist_history(wh), day_df, run_ts, scratch=wh.path("_materialized")
+        tx, owners, terminal_history(wh), blacklist_history(wh), day_df, run_ts, scratch=wh.scratch
     )
     ordered = report.withColumn("run_id", F.lit(run_id)).sortWithinPartitions(
         "report_period", "passport", "event_dt", "event_type"
@@ -546,9 +525,10 @@ def report_run_log(wh: Warehouse) -> DataFrame:
 def daily_run(wh: Warehouse, feeds: Feeds, dims: Dimensions, run_ts: _dt.datetime) -> DataFrame:
     """Load dimensions and the three feeds, then report every ready day.
     Returns the whole current report."""
-    load_dimensions(wh, dims, run_ts)
-    load_feeds(wh, feeds, run_ts)
-    incremental_report(wh, run_ts)
+    with wh.own_scratch():
+        load_dimensions(wh, dims, run_ts)
+        load_feeds(wh, feeds, run_ts)
+        incremental_report(wh, run_ts)
     return current_report(wh)
 
 
@@ -588,7 +568,7 @@ def daily_run_from_folder(wh: Warehouse, folder: str, dims: Dimensions, run_ts:
     seen before, load them and report every ready day."""
     from fraudmart.sources.landing import landing_listing
 
-    listing = materialize(landing_listing(wh.spark, folder), wh.path("_materialized"))
+    listing = materialize(landing_listing(wh.spark, folder), wh.scratch)
     fresh = L.files_to_load(listing, ledger(wh), wh.read("rejected_files", REJECTED_FILES))
     new = listing.join(fresh, "file_path", "left_semi")
     return daily_run(wh, read_feeds(wh.spark, folder, new), dims, run_ts)

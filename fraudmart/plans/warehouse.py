@@ -1,6 +1,6 @@
 """Warehouse storage: Parquet tables under one root folder.
 
-Nothing is updated in place and nothing is deleted:
+No table is updated in place or deleted; only scratch tables go with the run that made them:
 
 * fact and log tables are appended; each append is made idempotent by the
   caller (an anti-join on the table's key), so a rerun adds nothing;
@@ -15,7 +15,10 @@ Nothing is updated in place and nothing is deleted:
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,10 @@ GENERATIONS = T.StructType(
 )
 
 WAREHOUSE_CONF = "fraudmart.warehouse.dir"
+#: Buckets of a new bucketed table. Set it to about the cores of the cluster before the
+#: first load; a table keeps the number it was made with.
+BUCKETS_CONF = "fraudmart.warehouse.buckets"
+BUCKETS = 16
 
 
 def default_root(spark: SparkSession) -> str:
@@ -63,6 +70,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.scratch = self.path("_materialized")
         ensure_checkpoint_dir(spark, self.root)
 
     def path(self, name: str) -> str:
@@ -77,12 +85,61 @@ class Warehouse:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), bucketed_by: str | None = None) -> None:
+        """Add rows to a table. One that :meth:`bucketed` has registered names its key in
+        ``bucketed_by``; each task then writes one bucket."""
+        if bucketed_by:
+            table, buckets = self._bucketed_name(name), int(self.committed(f"{name}_buckets")[-1])
+            df.select(self.spark.table(table).columns).repartition(buckets, bucketed_by).write.insertInto(table)
+            return
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def _files(self, path: str) -> tuple:
+        """The file system of a path, and the path as it wants it."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    @contextmanager
+    def own_scratch(self) -> Iterator[None]:
+        """Intermediate tables written inside the block lie in a folder of their own, which
+        goes at its end. Nothing that is still to be read may depend on them."""
+        before = self.scratch
+        self.scratch = f"{before}/run-{uuid.uuid4().hex}"
+        try:
+            yield
+        finally:
+            files, folder = self._files(self.scratch)
+            files.delete(folder, True)
+            self.scratch = before
+
+    # -- tables bucketed by a key, for joins that leave the stored side where it is
+
+    def _bucketed_name(self, name: str) -> str:
+        """Name of the table in the session's catalogue, one per warehouse root."""
+        return f"{name}_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+
+    def bucketed(self, name: str, schema: T.StructType, key: str, partition_by: str) -> DataFrame:
+        """The table ``name`` with Spark knowing its buckets; :meth:`read` reads the same
+        files. Registers it, as the catalogue may be new or another session may have
+        added partitions."""
+        known = self.committed(f"{name}_buckets")
+        if not known:
+            known = [self.spark.conf.get(BUCKETS_CONF, str(BUCKETS))]
+            self.commit({f"{name}_buckets": known[0]})
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        location, table = self.path(name).replace("'", "\\'"), self._bucketed_name(name)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (`{partition_by}`) "
+            f"CLUSTERED BY (`{key}`) INTO {int(known[-1])} BUCKETS LOCATION '{location}'"
+        )
+        files, folder = self._files(self.path(name))
+        files.mkdirs(folder)
+        self.spark.catalog.recoverPartitions(table)
+        return self.spark.table(table)
+
     # -- generations of derived tables
 
     def _generations(self) -> DataFrame:
@@ -99,7 +156,7 @@ class Warehouse:
         df.write.mode("append").parquet(f"{self.path(name)}/gen={gen}")
         return gen
 
-    def commit(self, parts: dict[str, str], run_ts: _dt.datetime) -> None:
+    def commit(self, parts: dict[str, str], run_ts: _dt.datetime | None = None) -> None:
         """Commit folders of several tables in one step. A part of ``<name>+`` adds to the
         table, one of ``<name>`` replaces it."""
         seq = self.next_seq()

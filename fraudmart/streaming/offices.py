@@ -45,7 +45,7 @@ def stored(wh: Warehouse, name: str) -> DataFrame:
 def load_office_files(wh: Warehouse, objects: DataFrame) -> None:
     """Load one batch of files; those recorded before are left out."""
     recorded = wh.read("office_files", FILES).select("file_path")
-    files = FO.stored_files(objects.join(recorded, "file_path", "left_anti"), wh.path("_materialized"))
+    files = FO.stored_files(objects.join(recorded, "file_path", "left_anti"), wh.scratch)
     rejected = FO.feed_rows(files, "transactions").select("file_path", "row_no", violations().alias("violations"))
     new = {
         "office_transactions": FO.kept_transactions(files),
