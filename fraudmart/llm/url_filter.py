@@ -8,7 +8,7 @@ log-likelihoods per character. It is accepted from the bound on that best separa
 URLs with a rule that were held out of learning.
 
 Characters are mapped to :data:`SYMBOLS` kinds, so the models have at most SYMBOLS^3
-rows at any input size; that is why they can be broadcast."""
+entries at any input size; that is why every task can hold them and score its URLs alone."""
 
 from __future__ import annotations
 
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 #: 26 letters, digits as one, ten marks, everything else as one, and the start.
 SYMBOLS = 39
+_KINDS = "^abcdefghijklmnopqrstuvwxyz0./?=&_%:#-*"
+#: Each kind is written as a character of its own, from this code on.
+_FIRST_CODE = 48
 ALLOW, BLOCK = "allow", "block"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: One URL in this many is held out to set the bound.
@@ -53,7 +56,22 @@ def _triples(url: Column) -> Column:
     """Each character of a URL after the two before it, as symbols."""
     text = F.translate(F.regexp_replace(url, r"(?s)^.*?://", ""), UPPER + "123456789", LOWER + "0" * 9)
     marked = F.concat(F.lit("^^"), F.regexp_replace(text, r"[^a-z0./?=&_%:#-]", "*"))
-    return F.regexp_extract_all(marked, F.lit("(?=(...))"), F.lit(1))
+    coded = F.translate(marked, _KINDS, "".join(chr(_FIRST_CODE + i) for i in range(SYMBOLS)))
+    return F.regexp_extract_all(coded, F.lit("(?=(...))"), F.lit(1))
+
+
+def mean_ratio(triples: Column, ratios: dict[str, float]) -> Column:
+    """Mean of the ratios of all triples; 0 if there are none. The ratios become one array,
+    in which a triple's characters give its place."""
+    dense = [0.0] * SYMBOLS**3
+    for triple, ratio in ratios.items():
+        first, middle, last = (ord(c) - _FIRST_CODE for c in triple)
+        dense[(first * SYMBOLS + middle) * SYMBOLS + last] = ratio
+    known = F.split(F.lit(",".join(map(repr, dense))), ",").cast("array<double>")
+    kind = lambda triple, place: F.ascii(F.substring(triple, place, 1)) - _FIRST_CODE
+    place = lambda t: (kind(t, 1) * SYMBOLS + kind(t, 2)) * SYMBOLS + kind(t, 3)
+    total = F.aggregate(triples, F.lit(0.0), lambda total, t: total + F.get(known, place(t)))
+    return F.when(F.size(triples) > 0, total / F.size(triples)).otherwise(0.0)
 
 
 def _log_likelihood(n: str) -> Column:
@@ -106,8 +124,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     models decide. A null or empty URL has the score 0. Rows that repeat an id and URL
     are returned as often as they occur; other columns of ``pages`` are ignored."""
     host, path = host_and_path(F.col("url"))
-    row = F.monotonically_increasing_id().alias("row")
-    judged = pages.select(row, "page_id", "url", host.alias("host"), path.alias("path"))
+    judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.name)):
         fits = r.fits(F.col("host"), F.col("path"))
@@ -116,13 +133,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     held_out = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
     ratios = language_model_ratio(judged.select("triples", F.when(~held_out, F.col("by_rule")).alias("label")))
-    keys = ["row", "page_id", "url", "host", "path", "rule", "by_rule"]
-    scored = (
-        judged.select(*keys, F.explode_outer("triples").alias("triple"))
-        .join(F.broadcast(ratios), "triple", "left")
-        .groupBy(*keys)
-        .agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score"))
-    )
+    scored = judged.withColumn("score", mean_ratio(F.col("triples"), {r["triple"]: r["ratio"] for r in ratios.collect()}))
     bins = (
         scored.where(held_out & F.col("by_rule").isNotNull())
         .groupBy(F.round(F.col("score") * BINS).cast("int").alias("bin"))

@@ -1,4 +1,8 @@
-from fraudmart.llm.url_filter import ALLOW, BLOCK, Rule, best_bound, judge_urls
+import time
+
+from pyspark.sql import functions as F
+
+from fraudmart.llm.url_filter import ALLOW, BLOCK, Rule, best_bound, judge_urls, mean_ratio
 
 RULES = [Rule(ALLOW, "com"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/"), Rule(BLOCK, "net", "/es/")]
 SCHEMA = "page_id long, url string, host string, score string"
@@ -50,3 +54,18 @@ def test_repeated_rows_are_all_judged(spark):
 
 def test_no_pages(spark):
     assert judged(spark, []) == {}
+
+
+def test_mean_ratio_matches_looking_up_each_triple(spark):
+    ratios = {"012": 0.5, "VVV": -2.25, "0V0": 1e-3, "V01": 7.0}
+    rows = [["012", "012", "VVV"], ["0V0", "V01", "111"], ["VVV"], []]
+    found = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, t array<string>")
+    scores = dict(found.select("i", mean_ratio(F.col("t"), ratios)).collect())
+    assert scores == {i: sum(ratios.get(t, 0.0) for t in r) / len(r) if r else 0.0 for i, r in enumerate(rows)}
+    assert spark.range(1).select(mean_ratio(F.lit(None).cast("array<string>"), ratios)).first()[0] == 0.0
+
+
+def test_time_is_in_proportion_to_the_length_of_a_url(spark):
+    start = time.monotonic()
+    assert judged(spark, ["http://a.org/" + "long/" * 200_000, "http://b.com/x"])[0].host == "a.org"
+    assert time.monotonic() - start < 60
