@@ -14,7 +14,8 @@ phrases finds them all:
 
 The index has one row per phrase, about one per twenty words. Anchors of one document
 only, which are most of them, drop out first. Both searches reduce the index by partial
-aggregation, so a passage that fills a third of all documents stays a few rows a task."""
+aggregation, and the most frequent keys are joined by broadcast, so a passage that fills a
+third of all documents stays a few rows a task."""
 
 from __future__ import annotations
 
@@ -31,6 +32,8 @@ from fraudmart.llm.common import rolling_hashes, stored, text_or_empty, word_has
 
 WINDOW_WORDS = 50
 GRAM_WORDS = 8
+#: Frequent anchors and phrases that are joined by broadcast.
+FREQUENT = 1000
 PHRASE = "doc_id long, start int, windows int, anchor long, content long"
 
 
@@ -84,6 +87,18 @@ def _single_windows(marked: DataFrame, window: int) -> DataFrame:
     return marked.mapInPandas(hash_windows, "doc_id long, start int, anchor long, content long")
 
 
+def join_by_key(rows: DataFrame, keyed: DataFrame, key: str, on: list[str]) -> DataFrame:
+    """Inner join of stored ``rows`` with ``keyed``, which has one row per ``on``.
+
+    The most frequent values of ``key``, :data:`FREQUENT` at most, are joined by broadcast,
+    so that none of them brings all its rows to one task. They are found by a sketch; which
+    way a value takes does not change the result."""
+    top = rows.agg(F.expr(f"approx_top_k({key}, {FREQUENT}, {16 * FREQUENT})").alias("top")).first()["top"]
+    frequent = F.col(key).isin([row["item"] for row in top or ()])
+    apart = rows.where(frequent).join(F.broadcast(keyed.where(frequent)), on)
+    return apart.unionByName(rows.where(~frequent).join(keyed.where(~frequent), on))
+
+
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
     """``doc_id, start, end``: word positions, end exclusive, of each stretch whose every
     window also starts in a document with a smaller id. Stretches may overlap."""
@@ -100,9 +115,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = G
         .where("low < high")
         .select("anchor", (F.col("least") < F.col("most")).alias("differs"))
     )
-    candidates = stored(index.join(shared, "anchor"))
+    candidates = stored(join_by_key(index, shared, "anchor", ["anchor"]))
     firsts = candidates.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"))
-    found = candidates.join(firsts, ["anchor", "content"])
+    found = join_by_key(candidates, firsts, "content", ["anchor", "content"])
 
     whole = found.where("first < doc_id").select("doc_id", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
     unsure = (
@@ -112,7 +127,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = G
     )
     single = stored(_single_windows(texts.join(unsure, "doc_id"), window))
     firsts = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    partly = single.join(firsts, ["anchor", "content"]).where("first < doc_id")
+    partly = join_by_key(single, firsts, "content", ["anchor", "content"]).where("first < doc_id")
     return whole.union(partly.select("doc_id", "start", (F.col("start") + window).alias("end")))
 
 
