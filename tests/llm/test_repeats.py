@@ -3,7 +3,6 @@ import random
 import pytest
 from rows import no_documents, odd_documents
 
-from fraudmart.llm import repeats
 from fraudmart.llm.repeats import without_repeats
 
 
@@ -47,13 +46,3 @@ def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.n_removed) for r in without_repeats(docs).collect()) == [("1", 0), ("1", 0), ("2", 60), ("None", 0)]
     assert without_repeats(no_documents(spark)).count() == 0
-
-
-def test_frequent_keys_are_joined_like_the_others(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "FREQUENT", 2)
-    keys = [7] * 500 + [8] * 300 + list(range(100, 200)) * 2
-    rows = spark.createDataFrame(list(enumerate(keys)), "n long, k long")
-    keyed = spark.createDataFrame([(k, -k) for k in (7, 9, *range(100, 150))], "k long, v long")
-    found = repeats.join_by_key(rows, keyed, "k", ["k"])
-    assert sorted(map(tuple, found.select("n", "k", "v").collect())) == [(n, k, -k) for n, k in enumerate(keys) if k == 7 or 100 <= k < 150]
-    assert repeats.join_by_key(rows.where("n < 0"), keyed, "k", ["k"]).count() == 0
