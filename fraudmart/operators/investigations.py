@@ -1,7 +1,7 @@
 """What analysts and investigators ask of flagged transactions.
 
-All functions take ``hits``: one row per transaction and rule that flags it, with
-``trans_id`` and ``event_type`` (see :func:`fraudmart.operators.report.flagged`)."""
+``flagged`` is a table of :func:`fraudmart.operators.report.flagged`; ``hits`` has one row per
+transaction and rule that flags it, with ``trans_id`` and ``event_type``."""
 
 from __future__ import annotations
 
@@ -35,13 +35,11 @@ def terminal_fraud_rates(tx: DataFrame, hits: DataFrame) -> DataFrame:
     return rates.withColumn("flagged_share", F.col("flagged") / F.col("transactions"))
 
 
-def transaction_mart(enriched: DataFrame, hits: DataFrame) -> DataFrame:
+def transaction_mart(flagged: DataFrame) -> DataFrame:
     """Every transaction with its account, holder, terminal as of its day and the rules
-    that flag it; what cannot be matched is NULL, and no rule an empty list."""
-    rows = enriched.join(rules_by_transaction(hits), "trans_id", "left")
-    return rows.select(
-        *TRANSACTION_COLUMNS, "account", "client_id", "terminal_type", "terminal_city",
-        F.coalesce("rules", F.array().cast("array<string>")).alias("rules"),
+    that flag it, sorted; what cannot be matched is NULL, and no rule an empty list."""
+    return flagged.select(
+        *TRANSACTION_COLUMNS, "account", "client_id", "terminal_type", "terminal_city", F.array_sort("rules").alias("rules")
     )
 
 

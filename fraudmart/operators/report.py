@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators import rules as R
-from fraudmart.operators.common import materialize
+from fraudmart.operators.common import checkpoint_folder, materialize
 from fraudmart.operators.lookups import join_valid_at
-from fraudmart.operators.sequences import previous_attempts, previous_location
+from fraudmart.operators.sequences import in_large_group, previous_attempts, previous_location, with_previous
 from fraudmart.schemas import (
     EVENT_AMOUNT_PROBING,
     EVENT_CITY_HOP,
@@ -54,41 +54,54 @@ def rule_hits(
     valid_through_day: bool = False,
     scratch: str | None = None,
 ) -> DataFrame:
-    """All rule hits with their label.
+    """All rule hits with their label, ``event_type`` (see :func:`flagged`)."""
+    rows = flagged(tx, owners, terminal_history, blacklist_history, valid_through_day, scratch)
+    return rows.select(*HIT_COLUMNS, F.explode("rules").alias("event_type"))
 
-    The enriched transactions are computed once and, given a shared ``scratch``
-    folder, written there, so the three rule branches read them instead of each
-    re-deriving transactions and owners."""
-    rows = enriched_transactions(tx, owners, terminal_history, blacklist_history)
-    return flagged(materialize(rows, scratch) if scratch else rows, valid_through_day)
 
-
-def flagged(rows: DataFrame, valid_through_day: bool = False) -> DataFrame:
-    """Rule hits among :func:`enriched_transactions`.
+def flagged(
+    tx: DataFrame,
+    owners: DataFrame,
+    terminal_history: DataFrame,
+    blacklist_history: DataFrame,
+    valid_through_day: bool = False,
+    scratch: str | None = None,
+) -> DataFrame:
+    """:func:`enriched_transactions` with ``rules``, the labels that flag each of them.
 
     The owner rules flag a successful operation ``passport_invalid`` when the passport had
-    expired or was blocked and ``contract_invalid`` when the contract had ended. The
-    window rules compare all transactions, owned or not, and keep owned hits. They sort
-    only the columns that they compare; the few hits are then joined to the rest."""
-    has_owner = F.col("client_id").isNotNull()
+    expired or was blocked and ``contract_invalid`` when the contract had ended. The window
+    rules compare all transactions of a card and day, owned or not, and flag owned ones.
+    They run where the owner join has brought a card's rows together, so these are not
+    shuffled again. Cards with too many rows for one task are compared in ranges.
+
+    ``tx`` is read twice and is written to the shared folder ``scratch`` first, if given."""
+    tx = materialize(tx, scratch) if scratch else tx
+    enriched = lambda part: enriched_transactions(part, owners, terminal_history, blacklist_history)
+    window_rules = {EVENT_CITY_HOP: R.is_city_hop(), EVENT_AMOUNT_PROBING: R.is_amount_probing()}
+    is_large = in_large_group(tx, "card_num")
+    rows = with_previous(enriched(tx if is_large is None else tx.filter(~is_large)), F.col("_known_terminal"))
+    rows = rows.withColumns({name: F.col("_known_terminal") & hit if name == EVENT_CITY_HOP else hit for name, hit in window_rules.items()})
+    rows = rows.drop("prev_city", "prev_date", *[f"{c}{i}" for c in ("amt", "result", "date") for i in (1, 2)])
+    if is_large is not None:
+        large = materialize(enriched(tx.filter(is_large)), scratch or checkpoint_folder(tx.sparkSession))
+        order = ("trans_id", "card_num", "trans_day", "trans_date")
+        places = previous_location(large.filter("_known_terminal").select(*order, "terminal_city"), stored=True)
+        attempts = previous_attempts(large.select(*order, "oper_result", "amt"), stored=True)
+        for name, hits in ((EVENT_CITY_HOP, R.city_hop_hits(places)), (EVENT_AMOUNT_PROBING, R.amount_probing_hits(attempts))):
+            large = large.join(hits.select("trans_id", F.lit(True).alias(name)), "trans_id", "left")
+        rows = rows.unionByName(large)
     success = F.col("oper_result") == F.lit("SUCCESS")
     passport_bad = R._ended_before("passport_valid_to", valid_through_day) | F.col("blocked")
-    contract_bad = R._ended_before("account_valid_to", valid_through_day)
-    labels = F.array_compact(
-        F.array(
-            F.when(success & passport_bad, F.lit(EVENT_PASSPORT_INVALID)),
-            F.when(success & contract_bad, F.lit(EVENT_CONTRACT_INVALID)),
-        )
-    )
-    owner_hits = rows.filter(has_owner).select(*HIT_COLUMNS, F.explode(labels).alias("event_type"))
-    order = ("trans_id", "card_num", "trans_day", "trans_date")
-    located = rows.filter(F.col("_known_terminal")).select(*order, "terminal_city")
-    hops = R.city_hop_hits(previous_location(located)).select("trans_id", F.lit(EVENT_CITY_HOP).alias("event_type"))
-    attempts = previous_attempts(rows.select(*order, "oper_result", "amt"), 2)
-    probes = R.amount_probing_hits(attempts, 3).select("trans_id", F.lit(EVENT_AMOUNT_PROBING).alias("event_type"))
-    return owner_hits.unionByName(
-        rows.filter(has_owner).select(*HIT_COLUMNS).join(hops.unionByName(probes), "trans_id")
-    )
+    rules = {
+        EVENT_PASSPORT_INVALID: success & passport_bad,
+        EVENT_CONTRACT_INVALID: success & R._ended_before("account_valid_to", valid_through_day),
+        EVENT_CITY_HOP: F.col(EVENT_CITY_HOP),
+        EVENT_AMOUNT_PROBING: F.col(EVENT_AMOUNT_PROBING),
+    }
+    has_owner = F.col("client_id").isNotNull()
+    labels = F.array_compact(F.array(*[F.when(has_owner & hit, F.lit(name)) for name, hit in rules.items()]))
+    return rows.withColumn("rules", labels).drop(EVENT_CITY_HOP, EVENT_AMOUNT_PROBING)
 
 
 def report_rows(hits: DataFrame, run_ts: _dt.datetime) -> DataFrame:

@@ -67,28 +67,39 @@ def blacklisted_passport(owned: DataFrame, blacklist_history: DataFrame) -> Data
     return with_blacklist_status(owned, blacklist_history).filter(_success() & F.col("blocked"))
 
 
-def city_hop_hits(seq: DataFrame, within_s: int = CITY_HOP_WITHIN_S) -> DataFrame:
-    """Rows of a :func:`previous_location` sequence in another, known city within
-    ``within_s`` seconds of the previous row (inclusive)."""
-    return seq.filter(
+def is_city_hop(within_s: int = CITY_HOP_WITHIN_S) -> Column:
+    """In another, known city (``prev_city``) within ``within_s`` seconds of the previous row
+    (inclusive)."""
+    return (
         F.col("prev_city").isNotNull()
         & F.col("terminal_city").isNotNull()
         & (F.col("prev_city") != F.col("terminal_city"))
         & (F.col("trans_date") <= F.col("prev_date") + F.expr(f"INTERVAL {int(within_s)} SECONDS"))
-    ).drop("prev_city", "prev_date")
+    )
 
 
-def amount_probing_hits(seq: DataFrame, length: int = 3, within_s: int = PROBING_WITHIN_S) -> DataFrame:
-    """Successes of a :func:`previous_attempts` sequence (with ``length - 1``
-    previous attempts) that end a probing chain."""
+def city_hop_hits(seq: DataFrame, within_s: int = CITY_HOP_WITHIN_S) -> DataFrame:
+    """Rows of a :func:`previous_location` sequence that are city hops."""
+    return seq.filter(is_city_hop(within_s)).drop("prev_city", "prev_date")
+
+
+def is_amount_probing(length: int = 3, within_s: int = PROBING_WITHIN_S) -> Column:
+    """A success that ends a probing chain with its ``length - 1`` previous attempts."""
     n = length - 1
     cond = _success()
     newer = F.col("amt")
     for i in range(1, n + 1):
         cond = cond & (F.col(f"result{i}") == F.lit(RESULT_REJECT)) & (F.col(f"amt{i}") > newer)
         newer = F.col(f"amt{i}")
-    cond = cond & (F.col("trans_date") <= F.col(f"date{n}") + F.expr(f"INTERVAL {int(within_s)} SECONDS"))
-    return seq.filter(cond).drop(*[f"{p}{i}" for i in range(1, n + 1) for p in ("amt", "result", "date")])
+    return cond & (F.col("trans_date") <= F.col(f"date{n}") + F.expr(f"INTERVAL {int(within_s)} SECONDS"))
+
+
+def amount_probing_hits(seq: DataFrame, length: int = 3, within_s: int = PROBING_WITHIN_S) -> DataFrame:
+    """Rows of a :func:`previous_attempts` sequence (with ``length - 1`` previous attempts)
+    that end a probing chain."""
+    return seq.filter(is_amount_probing(length, within_s)).drop(
+        *[f"{p}{i}" for i in range(1, length) for p in ("amt", "result", "date")]
+    )
 
 
 def city_hop(

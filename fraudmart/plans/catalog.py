@@ -758,18 +758,22 @@ def report_corrections(spark: SparkSession, source_dir: str, hour: int = 7) -> D
 # ---------------------------------------------------------------- investigations
 
 
-def _enriched_and_hits(s: Sources) -> tuple[DataFrame, DataFrame]:
-    """All transactions with owner and terminal, stored once, and the rule hits on them."""
-    rows = RP.enriched_transactions(s.transactions, s.owners, s.terminal_history, s.blacklist_history)
-    rows = materialize(rows, s.scratch)
-    return rows, RP.flagged(rows)
+def _flagged(s: Sources) -> DataFrame:
+    """All transactions with owner, terminal and the rules that flag them."""
+    return RP.flagged(s.transactions, s.owners, s.terminal_history, s.blacklist_history, scratch=s.scratch)
+
+
+def _rows_and_hits(s: Sources, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The named columns of all transactions, stored once, and the rule hits on them."""
+    rows = materialize(_flagged(s).select("trans_id", *columns, "rules"), s.scratch)
+    return rows, rows.select("trans_id", F.explode("rules").alias("event_type"))
 
 
 def transaction_mart(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
     """Write the analysts' table of transactions and return it. Each run replaces it whole,
     so none leaves repeated rows."""
     wh = fresh_warehouse(spark, "transaction_mart")
-    mart = I.transaction_mart(*_enriched_and_hits(Sources(spark, source_dir)))
+    mart = I.transaction_mart(_flagged(Sources(spark, source_dir)))
     wh.write_generation("transaction_mart", mart, run_ts)
     return wh.read_latest("transaction_mart", mart.schema)
 
@@ -777,20 +781,20 @@ def transaction_mart(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
 def terminal_fraud_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each terminal's transactions on ready days that the rules flag."""
     s = Sources(spark, source_dir)
-    rows, hits = _enriched_and_hits(s)
+    rows, hits = _rows_and_hits(s, "trans_day", "terminal", "amt")
     return I.terminal_fraud_rates(RP.for_days(rows, s.ready()), hits)
 
 
 def fraud_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagged transactions of ready days, grouped into cases by holder and time."""
     s = Sources(spark, source_dir)
-    rows, hits = _enriched_and_hits(s)
-    return I.fraud_cases(RP.for_days(rows, s.ready()), hits)
+    rows, hits = _rows_and_hits(s, "trans_day", "trans_date", "card_num", "client_id", "oper_result", "amt")
+    return I.fraud_cases(RP.for_days(rows.drop("rules"), s.ready()), hits)
 
 
 def common_purchase_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Terminals whose cards were later misused elsewhere."""
-    return I.common_purchase_points(*_enriched_and_hits(Sources(spark, source_dir)))
+    return I.common_purchase_points(*_rows_and_hits(Sources(spark, source_dir), "trans_date", "card_num", "terminal"))
 
 
 def feed_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:

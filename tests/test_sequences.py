@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fraudmart.operators import sequences
 from fraudmart.operators.sequences import previous_rows
 from fraudmart.plans.sources import Sources
 from fraudmart.schemas import TRANSACTIONS
 
 
 @pytest.fixture(autouse=True)
-def many_ranges(spark):
-    """Small inputs keep all their ranges instead of being put together in one."""
+def many_ranges(spark, monkeypatch):
+    """Small inputs are cut into ranges, and keep all of them instead of being put together in one."""
+    monkeypatch.setattr(sequences, "LARGE_GROUP", 0)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")
@@ -35,7 +37,7 @@ def _brute_force(rows, keys, n):
     return out
 
 
-def test_lags_equal_brute_force_on_built_rows(spark):
+def test_lags_equal_brute_force_on_built_rows(spark, monkeypatch):
     base = dt.datetime(2024, 3, 2, 0, 0, 0)
     rows = []
     # one hot card with a burst within one second and a midnight crossing; a quiet card; rows without a card
@@ -50,7 +52,8 @@ def test_lags_equal_brute_force_on_built_rows(spark):
     rows += [("n1", base, None, Decimal(5)), ("n2", base + dt.timedelta(seconds=1), None, Decimal(6))]
     data = [(tid, ts, ts.date(), card, "PAYMENT", "SUCCESS", "T", amt) for tid, ts, card, amt in rows]
     df = spark.createDataFrame(data, TRANSACTIONS)
-    for keys in (["card_num", "trans_day"], ["card_num"]):
+    for keys, large in ((["card_num", "trans_day"], 0), (["card_num"], 0), (["card_num"], 50), (["card_num"], 100)):
+        monkeypatch.setattr(sequences, "LARGE_GROUP", large)
         for n in (1, 3):
             got = previous_rows(df, keys, {"amt": "a"}, n)
             got = {r["trans_id"]: tuple(r[f"a{i}"] for i in range(1, n + 1)) for r in got.collect()}
@@ -68,3 +71,12 @@ def test_lags_equal_plain_window_on_data(spark, small_dir, keys):
     assert plain.columns == split.columns
     assert plain.exceptAll(split).count() == 0
     assert split.exceptAll(plain).count() == 0
+
+
+def test_ordinary_groups_are_shuffled_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sequences, "LARGE_GROUP", 10)
+    when = dt.datetime(2024, 3, 2)
+    rows = [(f"t{i}", when, when.date(), f"c{i % 5}", "PAYMENT", "SUCCESS", "T", Decimal(i)) for i in range(20)]
+    spark.createDataFrame(rows, TRANSACTIONS).write.parquet(f"{tmp_path}/tx")
+    out = previous_rows(spark.read.parquet(f"{tmp_path}/tx"), ["card_num"], {"amt": "a"}, 2, stored=True)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
