@@ -721,8 +721,9 @@ def report_corrections(spark: SparkSession, source_dir: str, hour: int = 7) -> D
     """Rows that files arriving later added to a published report day or withdrew from it.
 
     A day is published by the first run, daily at ``hour``, that knows a file of each of
-    its feeds. One report covers all published days: every day sees its transactions known
-    by then and the snapshots of its own date, which is all that its report depends on."""
+    its feeds. Every day's report sees its transactions known by then and the snapshots of
+    its own date, which is all that it depends on. So only days for which something arrived
+    after they were published can differ, and only these are reported twice."""
     s = Sources(spark, source_dir)
     first = s.accepted.groupBy("file_date", "category").agg(F.min("modified_at").alias("known"))
     complete = first.groupBy("file_date").agg(F.max("known").alias("known"), F.count(F.lit(1)).alias("feeds"))
@@ -731,14 +732,18 @@ def report_corrections(spark: SparkSession, source_dir: str, hour: int = 7) -> D
     days = materialize(
         complete.filter(F.col("feeds") == len(L.FEED_CATEGORIES)).select("file_date", published_at.alias("published_at")), s.scratch
     )
-    files = s.accepted.join(days, "file_date").filter(F.col("modified_at") < F.col("published_at"))
+    kept = materialize(s.kept.select("modified_at", *TRANSACTION_COLUMNS), s.scratch)
+    late = F.col("modified_at") >= F.col("published_at")
+    late_rows = kept.select("modified_at", F.col("trans_day").alias("file_date")).distinct()
+    inputs = s.accepted.select("modified_at", "file_date").unionByName(late_rows)
+    days = materialize(days.join(inputs.join(days, "file_date").filter(late), "file_date", "left_semi"), s.scratch)
+    files = s.accepted.join(days, "file_date").filter(~late)
 
     def of_its_day(rows: DataFrame) -> DataFrame:
         start = F.col("snapshot_date").cast("timestamp_ntz")
         return rows.withColumns({"effective_from": start, "effective_to": start + F.expr("INTERVAL 1 DAY")})
 
-    kept = materialize(s.kept.select("modified_at", *TRANSACTION_COLUMNS), s.scratch)
-    known = kept.join(days, F.col("trans_day") == F.col("file_date")).filter(F.col("modified_at") < F.col("published_at"))
+    known = kept.join(days, F.col("trans_day") == F.col("file_date")).filter(~late)
     published = RP.fraud_report(
         known.select(*TRANSACTION_COLUMNS), s.owners, of_its_day(TM.terminal_first_rows(s.terminal_rows, files)),
         of_its_day(BL.blacklist_first_rows(s.blacklist_rows, files)), days, REPORT_RUN_TS, scratch=s.scratch,
