@@ -19,13 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 512
-#: Labelled documents that each language's prototype is learned from, about.
-TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 #: Number signs such as fractions, which Python takes for parts of words.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) in ("Nl", "No"))
-_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBER_SIGNS}]+")
-#: What :data:`_NOT_LETTERS` leaves, for Spark.
+_NUMBER_SIGNS = {ord(c): " " for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) in ("Nl", "No")}
+_SIGNS = frozenset(map(chr, _NUMBER_SIGNS))
+_LETTERS = re.compile(r"[^\W\d_]+")
+#: The same letters, for Spark.
 _LETTER = r"\p{L}"
 _BITS = 21  # a code point
 
@@ -39,7 +38,9 @@ def _letter(code: int) -> np.ndarray:
 
 def text_vector(text: str | None) -> np.ndarray | None:
     """Sum of the triple vectors of a text; None without letters."""
-    words = _NOT_LETTERS.sub(" ", text or "").strip().lower()
+    text = text or ""
+    # Few texts have number signs, and to look for them is much faster than to replace them.
+    words = " ".join(_LETTERS.findall(text if _SIGNS.isdisjoint(text) else text.translate(_NUMBER_SIGNS))).lower()
     if not words:
         return None
     codes = np.frombuffer(f" {words} ".encode("utf-32-le", "replace"), "<u4").astype(np.int64)
@@ -59,27 +60,27 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(_LETTER), F.lit(False))
 
 
-def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
+def learn_languages(labelled: DataFrame, rows: int | None = None) -> dict[str, np.ndarray]:
     """Unit prototype vector by language from ``text`` and ``lang``; rows whose ``lang``
     is null or :data:`UNKNOWN` teach nothing.
 
-    Up to about ``rows`` documents of each language are used, chosen by a hash of their
-    text: all of a language with fewer, and at least one text of any, so that a rare
-    language is learned beside common ones at every size. Each task sums its own texts,
-    and the driver receives one vector per language."""
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    labelled = labelled.where((F.col("lang") != UNKNOWN) & has_letter(F.col("text"))).select("text", "lang", place.alias("place"))
-    shares = labelled.groupBy("lang").agg((F.lit(rows) / F.count("*")).alias("share"), F.min("place").alias("least"))
-    chosen = labelled.join(F.broadcast(shares), "lang").where(F.col("place") <= F.greatest("share", "least"))
+    All texts are learned from. With ``rows``, about so many of each language are, chosen
+    by a hash of their text: all of a language with fewer, and at least one text of any.
+    Each task sums its own texts, and the driver receives one vector per language."""
+    chosen = labelled.where((F.col("lang") != UNKNOWN) & has_letter(F.col("text"))).select("text", "lang")
+    if rows is not None:
+        placed = chosen.withColumn("place", F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53))
+        shares = placed.groupBy("lang").agg((F.lit(rows) / F.count("*")).alias("share"), F.min("place").alias("least"))
+        chosen = placed.join(F.broadcast(shares), "lang").where(F.col("place") <= F.greatest("share", "least"))
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for rows in batches:
             for text, lang in zip(rows["text"], rows["lang"]):
                 if (vector := text_vector(text)) is not None:
-                    sums[lang] = sums.get(lang, 0) + vector / np.linalg.norm(vector)
+                    sums[lang] = sums.get(lang, 0.0) + vector.astype(float) / np.linalg.norm(vector)
         for lang, vector in sums.items():
-            yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "value": vector.astype(float)})
+            yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "value": vector})
 
     sums = chosen.select("text", "lang").mapInPandas(add, "lang string, place int, value double")
     prototypes: dict[str, np.ndarray] = {}

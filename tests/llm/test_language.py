@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from rows import no_documents, odd_documents
 
-from fraudmart.llm.language import language_of, learn_languages
+from fraudmart.llm.language import language_of, learn_languages, text_vector
 
 #: Made-up words with the letters that three languages use.
 WORDS = {"xa": "the and with thing other that".split(), "xb": "für nicht schön auch über jäger".split(), "xc": "это как не было время".split()}
@@ -42,6 +42,19 @@ def test_one_text_repeated_often_is_learned(spark):
     assert list(learn_languages(spark.createDataFrame(rows, "lang string, text string"), rows=1)) == list(WORDS)
 
 
+def test_every_text_is_learned_from(spark):
+    # More texts than any sample would take; the last letters are in a single one.
+    rows = spark.range(30_000).selectExpr("'xa' lang", "if(id = 29999, repeat('qzj ', 50000), 'the thing') text")
+    alone = text_vector("the thing") / np.linalg.norm(text_vector("the thing")) * 29_999
+    odd = text_vector("qzj " * 50_000)
+    expected = alone + odd / np.linalg.norm(odd)
+    assert np.allclose(learn_languages(rows)["xa"], expected / np.linalg.norm(expected), atol=1e-6)
+
+
+def test_number_signs_part_words():
+    assert np.array_equal(text_vector("ab½cd Ⅷ_9 𐅀ef"), text_vector("ab cd ef"))
+
+
 def test_nothing_to_learn_from(spark):
     assert learn_languages(no_documents(spark)) == {}
     found = odd_documents(spark).select(language_of(F.col("text"), {}).alias("f")).collect()
