@@ -21,13 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.llm.common import text_or_empty, word_hashes
+from fraudmart.llm.common import stored, text_or_empty, word_hashes
 
 TABLES, ROWS, SIZE = 2, 1 << 17, 8
 WIDTHS, FILTERS = (1, 2, 3), 4
-#: Labelled texts of each kind that the network learns from, the longest that it reads
-#: for that (in characters), and how often it reads them.
-TRAINING_ROWS, TRAINING_LENGTH, EPOCHS = 2000, 30_000, 4
+#: Labelled texts that one task learns from, about, and how often it reads them.
+TASK_TEXTS, EPOCHS = 5000, 4
 #: Labelled texts, toxic and clean each, that a spelling needs for a threshold of its own.
 CALIBRATED_FROM = 10
 #: Characters of a text that are looked at together.
@@ -69,6 +68,8 @@ def slices(text: str) -> Iterator[np.ndarray]:
 def spelling(text: str) -> str:
     """The most frequent letter of a text outside a-z, the first in the alphabet of equally
     frequent ones; '' if such letters are rarer than one in a hundred characters."""
+    if text.isascii():
+        return ""
     letters = Counter("".join(FOREIGN.findall(text.lower())))
     if letters.total() * 100 < len(text) or not letters:
         return ""
@@ -109,14 +110,13 @@ def score(net: Network, text: str) -> float:
     return float(1 / (1 + np.exp(np.clip(threshold - raw_score(net, text), -30, 30))))
 
 
-def new_network(texts: list[np.ndarray], toxic: np.ndarray) -> Network:
+def new_network(seen: np.ndarray, texts: np.ndarray) -> Network:
     """A network whose first filter already answers to words that are commoner in toxic
-    texts; the rest is random and small."""
+    texts; the rest is random and small. ``seen`` says how many clean and how many toxic
+    texts have each table row, ``texts`` how many there are."""
     rng = np.random.default_rng(0)
-    seen = np.ones((2, TABLES * ROWS))
-    for rows, label in zip(texts, toxic):
-        seen[label, np.unique(rows)] += 1
-    odds = np.log(seen[1] / max(toxic.sum(), 1)) - np.log(seen[0] / max((1 - toxic).sum(), 1))
+    seen = seen + 1.0
+    odds = np.log(seen[1] / texts[1]) - np.log(seen[0] / texts[0])
     words = rng.normal(0, 0.01, (TABLES * ROWS, SIZE)).astype(np.float32)
     doubt = 2 * np.sqrt((1 / seen).sum(axis=0))  # two standard errors: rare words count little
     words[:, 0] = np.sign(odds) * np.maximum(abs(odds) - doubt, 0) / TABLES
@@ -127,12 +127,24 @@ def new_network(texts: list[np.ndarray], toxic: np.ndarray) -> Network:
     return Network(words, filters, np.zeros(len(WIDTHS) * FILTERS, np.float32), out, {"": 0.0})
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 0.05) -> Network:
-    """A network fitted to the words of labelled texts by gradient steps. Only the places
-    with the highest answers learn, as only they decide."""
-    net = new_network(texts, toxic)
+def packed(net: Network) -> np.ndarray:
+    """All weights as rows of :data:`SIZE` numbers, those of the words first."""
+    rest = np.concatenate([*[f.ravel() for f in net.filters], net.bias, net.out])
+    return np.concatenate([net.words, np.pad(rest, (0, -len(rest) % SIZE)).reshape(-1, SIZE)])
+
+
+def unpacked(rows: np.ndarray) -> Network:
+    """The network that :func:`packed` wrote, without thresholds."""
+    sizes = [width * SIZE * FILTERS for width in WIDTHS] + [len(WIDTHS) * FILTERS, len(WIDTHS) * FILTERS + 1]
+    *filters, bias, out = [x.copy() for x in np.split(rows[TABLES * ROWS :].ravel(), np.cumsum(sizes))[:-1]]
+    return Network(rows[: TABLES * ROWS].copy(), [f.reshape(-1, SIZE, FILTERS) for f in filters], bias, out, {"": 0.0})
+
+
+def train(net: Network, texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, epochs: int = EPOCHS, rate: float = 0.05) -> None:
+    """Fit a network to the words of labelled texts by gradient steps; ``weight`` is that of
+    a clean and of a toxic text. Only the places with the highest answers learn, as only
+    they decide."""
     rng = np.random.default_rng(1)
-    weight = len(toxic) / (2 * np.maximum(np.bincount(toxic, minlength=2), 1))
     for epoch in range(epochs):
         step = rate / (1 + epoch)
         for i in rng.permutation(len(texts)):
@@ -153,51 +165,100 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = EPOCHS, rate
                             vector = net.words[rows].sum(axis=0)
                             net.words[rows] -= part[f] * net.filters[w][k, :, f]
                             net.filters[w][k, :, f] -= part[f] * vector
-    return net
 
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, texts: np.ndarray | int = 1) -> float:
     """The bound with the fewest errors, both kinds of text weighing the same; midway
-    between the scores that it separates."""
-    order = np.argsort(scores)
-    scores, toxic = scores[order], toxic[order]
-    missed = np.append(0, np.cumsum(toxic)) / toxic.sum()
-    wrong = 1 - np.append(0, np.cumsum(1 - toxic)) / (1 - toxic).sum()
-    at = int((missed + wrong).argmin())
-    ends = np.concatenate([scores[:1] - 1, scores, scores[-1:] + 1])
-    return float((ends[at] + ends[at + 1]) / 2)
+    between the scores that it separates. ``texts`` says how many have each score."""
+    values, at = np.unique(scores, return_inverse=True)
+    clean, bad = (np.bincount(at, (toxic == kind) * texts, len(values)).cumsum() for kind in (0, 1))
+    errors = np.append(0, bad / bad[-1]) + 1 - np.append(0, clean / clean[-1])
+    best = int(errors.argmin())
+    ends = np.concatenate([values[:1] - 1, values, values[-1:] + 1])
+    return float((ends[best] + ends[best + 1]) / 2)
+
+
+def _count_words(texts: DataFrame) -> np.ndarray:
+    """How many clean and how many toxic texts have each table row."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros((2, TABLES * ROWS), np.int64)
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                seen[toxic, np.unique(rows_of(WORD.findall(text.lower())))] += 1
+        at = np.flatnonzero(seen.any(axis=0))
+        yield pd.DataFrame({"at": at, "clean": seen[0, at], "toxic": seen[1, at]})
+
+    found = texts.mapInPandas(count, "at long, clean long, toxic long").groupBy("at").agg(F.sum("clean"), F.sum("toxic")).toArrow()
+    seen = np.zeros((2, TABLES * ROWS))
+    seen[:, found.column(0).to_numpy()] = [found.column(i).to_numpy() for i in (1, 2)]
+    return seen
+
+
+def _train_everywhere(net: Network, texts: DataFrame, sizes: np.ndarray) -> Network:
+    """``net`` fitted to all ``texts``. Every task fits a copy to its own share; each weight
+    then moves by the mean of its moves in the tasks that changed it."""
+    weight, names = sizes.sum() / (2 * sizes), [f"w{i}" for i in range(SIZE)]
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, toxic = [], []
+        for batch in batches:
+            found += [rows_of(WORD.findall(text.lower())).astype(np.int32) for text in batch["text"]]
+            toxic += batch["toxic"].tolist()
+        if found:
+            before = packed(net)
+            own = unpacked(before)
+            train(own, found, np.array(toxic), weight)
+            moves = packed(own) - before
+            at = np.flatnonzero(moves.any(axis=1))
+            yield pd.DataFrame(moves[at].astype(float), columns=names).assign(at=at)
+
+    shares = texts.repartition(int(sizes.sum()) // TASK_TEXTS + 1, "doc_id").sortWithinPartitions("doc_id", "text", "toxic")
+    moves = shares.mapInPandas(fit, ", ".join(f"{n} double" for n in names) + ", at long")
+    found = moves.groupBy("at").agg(*[F.avg(n) for n in names]).toArrow()
+    rows = packed(net)
+    rows[found.column(0).to_numpy()] += np.stack([found.column(i + 1).to_numpy() for i in range(SIZE)], 1).astype(np.float32)
+    return unpacked(rows)
+
+
+def _thresholds(net: Network, texts: DataFrame) -> dict[str, float]:
+    """The best threshold of all texts, and of each spelling with enough of both kinds."""
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            scores = [round(raw_score(net, text), 2) for text in batch["text"]]
+            yield pd.DataFrame({"spelling": [spelling(text) for text in batch["text"]], "toxic": batch["toxic"], "score": scores})
+
+    rated = texts.mapInPandas(rate, "spelling string, toxic int, score double")
+    found = rated.groupBy("spelling", "toxic", "score").count().toArrow().to_pandas()
+    thresholds = {"": best_threshold(found["score"], found["toxic"], found["count"])}
+    for name, own in found.groupby("spelling"):
+        if min(own["count"][own["toxic"] == kind].sum() for kind in (0, 1)) >= CALIBRATED_FROM:
+            thresholds[name] = best_threshold(own["score"], own["toxic"], own["count"])
+    return thresholds
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Network | None:
+def learn(docs: DataFrame, labels: DataFrame) -> Network | None:
     """A network trained on ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, toxic``,
     0 or 1); None if there are no texts of one kind.
 
-    Up to ``rows`` labels of each kind are used, chosen by a hash of their id, so the
-    sample fits any machine. Every fourth text sets the thresholds instead of training.
-    Rows without a label or text and texts over :data:`TRAINING_LENGTH` characters teach
-    nothing."""
-    ids = [
-        labels.where(F.col("toxic") == kind).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(rows)
-        for kind in (0, 1)
-    ]
-    usable = docs.where(F.length("text").between(1, TRAINING_LENGTH)).select("doc_id", "text")
-    found = usable.join(F.broadcast(ids[0].union(ids[1])), "doc_id").select("toxic", "text")
-    sample = found.orderBy(F.xxhash64("text"), "text", "toxic").limit(2 * rows).collect()
-    toxic = np.array([int(r["toxic"]) for r in sample], np.int64)
-    if len(set(toxic.tolist())) < 2:
+    All labelled texts are used, whatever their length: about a fourth, chosen by a hash of
+    the text, sets the thresholds, the others train the network. Rows without a label or
+    text teach nothing. The driver receives sums and the network, never texts."""
+    usable = docs.where(F.length("text") > 0).select("doc_id", "text")
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = stored(usable.join(known, "doc_id").withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
+    sizes = np.zeros((2, 2), np.int64)
+    for held_out, toxic, n in texts.groupBy("held_out", "toxic").count().collect():
+        sizes[int(held_out), toxic] = n
+    if not sizes.sum(axis=0).all():
         return None
-    place = np.where(toxic == 1, np.cumsum(toxic), np.cumsum(1 - toxic))
-    held_out = place % 4 == 0
-    net = train([rows_of(WORD.findall(r["text"].lower())) for r, held in zip(sample, held_out) if not held], toxic[~held_out])
-    if len(set(toxic[held_out].tolist())) == 2:
-        sample, toxic = [r for r, held in zip(sample, held_out) if held], toxic[held_out]
-    scores = np.array([raw_score(net, r["text"]) for r in sample])
-    spellings = np.array([spelling(r["text"]) for r in sample])
-    net.thresholds[""] = best_threshold(scores, toxic)
-    for name in set(spellings.tolist()):
-        own = spellings == name
-        if min(np.bincount(toxic[own], minlength=2)) >= CALIBRATED_FROM:
-            net.thresholds[name] = best_threshold(scores[own], toxic[own])
+    training = held_out = texts
+    if sizes.all():
+        training, held_out, sizes = texts.where(~F.col("held_out")), texts.where("held_out"), sizes[:1]
+    sizes = sizes.sum(axis=0)
+    net = _train_everywhere(new_network(_count_words(training), sizes), training, sizes)
+    net.thresholds = _thresholds(net, held_out)
     return net
 
 

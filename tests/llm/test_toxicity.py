@@ -53,3 +53,17 @@ def test_odd_documents(spark, network):
 
 def test_threshold_separates():
     assert X.best_threshold(np.array([3.0, 0.0, 1.0, 5.0]), np.array([1, 0, 0, 1])) == 2
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    # One made-up insult is only in very long texts, among more texts than one task reads.
+    monkeypatch.setattr(X, "TASK_TEXTS", 100)
+    rows = list(texts(5, 600))
+    filler = " ".join(random.Random(6).choices(WORDS[""], k=15_000))
+    rows += [(1000 + i, f"{filler} {i}" + " zeg" * (i % 2), i % 2) for i in range(60)]
+    assert len(filler) > 30_000
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    net = X.learn(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    clean = " ".join(WORDS[""][:30])
+    assert X.score(net, clean) < 0.5 <= X.score(net, clean + " zeg")
+    assert np.mean([(X.score(net, text) >= 0.5) == toxic for _, text, toxic in texts(7, 400)]) > 0.97
