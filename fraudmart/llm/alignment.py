@@ -32,11 +32,13 @@ from tokenizers import Tokenizer
 from fraudmart.llm.common import stored, text_or_empty
 
 #: Words that a worker remembers, and the longest that it does, in characters.
-REMEMBERED, LONGEST = 150_000, 40
+REMEMBERED, LONGEST = 75_000, 40
 #: Characters of a very long text that one task aligns, and fragments joined at once.
 RANGE, FAN_IN = 1 << 16, 32
 #: Links of documents that are looked up together.
 BLOCK = 2_000_000
+#: Groups of tokens that a task holds before it hands them on.
+HELD = 200_000
 #: A pair of ids is one number: the first id, then so many bits for the second.
 PAIR_BITS = 15
 #: A space and what follows, up to the next space between words.
@@ -219,7 +221,7 @@ _NOTHING = (0, 0, 0, "", np.zeros(0, np.int32), np.zeros(0, np.int64))
 def _align_short(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tool, block, names = aligner(a_path, b_path), TaskContext.get().partitionId() << 32, [c.split()[0] for c in ALIGNED.split(", ")]
-        out, size = [], 0
+        out, size, held = [], 0, 0
         for rows in batches:
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 words = tool.words(" " + text) if text else [None]
@@ -228,13 +230,15 @@ def _align_short(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                     continue
                 counts = [sum(x) for x in zip(*[(w.n_a, w.n_b, w.n_groups) for w in words])]
                 out.append((doc_id, block, *counts, ";".join([w.groups for w in words]), *summed([w.pairs for w in words], [w.links for w in words])))
-                size += counts[2]
+                size, held = size + counts[2], held + counts[2]
                 if size > BLOCK:
+                    size, block = 0, block + 1
+                if held > HELD:
                     yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
-                    out, size, block = [], 0, block + 1
+                    out, held = [], 0
             if out:
                 yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
-                out = []
+                out, held = [], 0
 
     return docs.mapInPandas(align, ALIGNED)
 

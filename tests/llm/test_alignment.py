@@ -3,6 +3,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from functools import reduce
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -96,3 +97,14 @@ def test_every_document_with_its_link_counts(spark, whole_text):
 def test_no_documents(spark):
     aligned = stored(A.align(no_documents(spark), *PATHS))
     assert A.with_link_counts(aligned, ["doc_id"]).count() == 0
+
+
+def test_few_aligned_texts_are_held_at_once(spark, monkeypatch):
+    monkeypatch.setattr(A, "HELD", 3)
+    monkeypatch.setattr(A, "BLOCK", 10)
+    monkeypatch.setattr(A.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    docs = type("Docs", (), {"mapInPandas": lambda self, align, schema: align})()
+    rows = pd.DataFrame({"doc_id": range(20), "text": ["one two three four"] * 20})
+    frames = list(A._align_short(docs, *PATHS)([rows]))
+    assert max(map(len, frames)) == 1 and [i for f in frames for i in f["doc_id"]] == list(range(20))
+    assert pd.concat(frames).groupby("block").size().max() == 3
