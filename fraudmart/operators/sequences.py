@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.operators.common import checkpoint_folder, checkpointed, materialize
+from fraudmart.operators.common import checkpoint_folder, checkpointed, materialize, spread
 
 #: Rows with one value of the first key that a single task may sort.
 LARGE_GROUP = 1_000_000
@@ -37,10 +37,10 @@ def previous_rows(
     The rows are read twice, once to find the large groups, and so are written to a file
     first unless they are ``stored`` already."""
     rows = df if stored else materialize(df, checkpoint_folder(df.sparkSession))
-    is_large = in_large_group(rows, keys[0])
+    is_large, size = in_large_group(rows, keys[0]), rows.count()
     if is_large is None:
-        return _lags(rows, keys, cols, n, order)
-    return _lags(rows.filter(~is_large), keys, cols, n, order).unionByName(
+        return _lags(spread(rows, *keys, rows=size), keys, cols, n, order)
+    return _lags(spread(rows.filter(~is_large), *keys, rows=size), keys, cols, n, order).unionByName(
         _lags_by_range(rows.filter(is_large), keys, cols, n, order)
     )
 
