@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators import rules as R
-from fraudmart.operators.common import checkpoint_folder, materialize
+from fraudmart.operators.common import checkpoint_folder, materialize, spread
 from fraudmart.operators.lookups import join_valid_at
 from fraudmart.operators.sequences import in_large_group, previous_attempts, previous_location, with_previous
 from fraudmart.schemas import (
@@ -77,14 +77,17 @@ def flagged(
 
     ``tx`` is read twice and is written to the shared folder ``scratch`` first, if given."""
     tx = materialize(tx, scratch) if scratch else tx
-    enriched = lambda part: enriched_transactions(part, owners, terminal_history, blacklist_history)
+    enriched = lambda part, owners: enriched_transactions(part, owners, terminal_history, blacklist_history)
     window_rules = {EVENT_CITY_HOP: R.is_city_hop(), EVENT_AMOUNT_PROBING: R.is_amount_probing()}
     is_large = in_large_group(tx, "card_num")
-    rows = with_previous(enriched(tx if is_large is None else tx.filter(~is_large)), F.col("_known_terminal"))
+    # Counted threefold, as the joins widen them.
+    ordinary = spread(tx if is_large is None else tx.filter(~is_large), "card_num", rows=3 * tx.count())
+    rows = with_previous(enriched(ordinary, owners), F.col("_known_terminal"))
     rows = rows.withColumns({name: F.col("_known_terminal") & hit if name == EVENT_CITY_HOP else hit for name, hit in window_rules.items()})
     rows = rows.drop("prev_city", "prev_date", *[f"{c}{i}" for c in ("amt", "result", "date") for i in (1, 2)])
     if is_large is not None:
-        large = materialize(enriched(tx.filter(is_large)), scratch or checkpoint_folder(tx.sparkSession))
+        # Such cards are few; to shuffle their rows by card would put each in one task.
+        large = materialize(enriched(tx.filter(is_large), F.broadcast(owners.filter(is_large))), scratch or checkpoint_folder(tx.sparkSession))
         order = ("trans_id", "card_num", "trans_day", "trans_date")
         places = previous_location(large.filter("_known_terminal").select(*order, "terminal_city"), stored=True)
         attempts = previous_attempts(large.select(*order, "oper_result", "amt"), stored=True)
