@@ -243,10 +243,13 @@ def load_transactions(
     ``rejected_rows`` with their violations."""
     screened = screen(wh, feeds, run_ts) if screened is None else screened
     accepted = screened.filter(F.col("category") == "transactions")
-    if accepted.limit(1).count() == 0:
+    paths = [r["file_path"] for r in accepted.select("file_path").collect()]
+    if not paths:
         return
-    rows = TX.accepted_transaction_rows(feeds.txn_rows, accepted)
-    bad = TX.check_transaction_rows(feeds.txn_rows, accepted)
+    # Named, so that the rows of all other files are dropped before anything is parsed.
+    feed = feeds.txn_rows.filter(F.col("file_path").isin(paths))
+    rows = TX.accepted_transaction_rows(feed, accepted)
+    bad = TX.check_transaction_rows(feed, accepted)
     bad = bad.join(wh.read("rejected_rows", REJECTED_ROWS).select("file_path", "row_no"), ["file_path", "row_no"], "left_anti")
     wh.append("rejected_rows", bad.withColumn("process_dt", F.lit(run_ts).cast("timestamp_ntz")))
     new = materialize(new_transactions(wh, rows), wh.scratch)
