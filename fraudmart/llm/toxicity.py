@@ -238,6 +238,15 @@ def _thresholds(net: Network, texts: DataFrame) -> dict[str, float]:
     return thresholds
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, toxic`` of the documents with a text and a label.
+
+    Labels grow with the documents, so they are never sent whole to every executor."""
+    usable = docs.where(F.length("text") > 0).select("doc_id", "text")
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    return usable.join(known.hint("merge"), "doc_id")
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Network | None:
     """A network trained on ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, toxic``,
     0 or 1); None if there are no texts of one kind.
@@ -245,9 +254,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Network | None:
     All labelled texts are used, whatever their length: about a fourth, chosen by a hash of
     the text, sets the thresholds, the others train the network. Rows without a label or
     text teach nothing. The driver receives sums and the network, never texts."""
-    usable = docs.where(F.length("text") > 0).select("doc_id", "text")
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    texts = stored(usable.join(known, "doc_id").withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
+    texts = stored(labelled_texts(docs, labels).withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
     sizes = np.zeros((2, 2), np.int64)
     for held_out, toxic, n in texts.groupBy("held_out", "toxic").count().collect():
         sizes[int(held_out), toxic] = n

@@ -67,3 +67,11 @@ def test_every_labelled_text_is_learned_from(spark, monkeypatch):
     clean = " ".join(WORDS[""][:30])
     assert X.score(net, clean) < 0.5 <= X.score(net, clean + " zeg")
     assert np.mean([(X.score(net, text) >= 0.5) == toxic for _, text, toxic in texts(7, 400)]) > 0.97
+
+
+def test_labels_are_not_sent_to_every_executor(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, ""), (3, None), (4, "b")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, None)], "doc_id long, toxic int")
+    found = X.labelled_texts(docs, labels)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, "a", 1)]
