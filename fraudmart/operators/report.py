@@ -34,16 +34,22 @@ def enriched_transactions(
     """Every transaction with its owner (NULL when the chain is broken), its
     terminal as of its day (NULL when unknown) and its blacklist status - one
     owner join and one terminal lookup shared by all four rules."""
+    return _owned(_located(tx, terminal_history), owners, blacklist_history)
+
+
+def _located(tx: DataFrame, terminal_history: DataFrame) -> DataFrame:
     hist = terminal_history.select(
         F.col("terminal_id").alias("_terminal_id"), "terminal_type", "terminal_city", "effective_from", "effective_to"
     )
     day_start = tx["trans_day"].cast("timestamp_ntz")
     located = join_valid_at(tx, hist, ("terminal", "_terminal_id"), day_start, how="left")
-    located = located.withColumn("_known_terminal", F.col("_terminal_id").isNotNull()).drop(
+    return located.withColumn("_known_terminal", F.col("_terminal_id").isNotNull()).drop(
         "_terminal_id", "effective_from", "effective_to"
     )
-    owned = located.join(owners, "card_num", "left")
-    return R.with_blacklist_status(owned, blacklist_history)
+
+
+def _owned(located: DataFrame, owners: DataFrame, blacklist_history: DataFrame) -> DataFrame:
+    return R.with_blacklist_status(located.join(owners, "card_num", "left"), blacklist_history)
 
 
 def rule_hits(
@@ -72,22 +78,24 @@ def flagged(
     The owner rules flag a successful operation ``passport_invalid`` when the passport had
     expired or was blocked and ``contract_invalid`` when the contract had ended. The window
     rules compare all transactions of a card and day, owned or not, and flag owned ones.
-    They run where the owner join has brought a card's rows together, so these are not
-    shuffled again. Cards with too many rows for one task are compared in ranges.
+    They sort a card's rows before these get their owner, as rows are narrow then, and leave
+    them where the owner join needs them, so that they are shuffled once. Cards with too many
+    rows for one task are compared in ranges.
 
     ``tx`` is read twice and is written to the shared folder ``scratch`` first, if given."""
     tx = materialize(tx, scratch) if scratch else tx
-    enriched = lambda part, owners: enriched_transactions(part, owners, terminal_history, blacklist_history)
     window_rules = {EVENT_CITY_HOP: R.is_city_hop(), EVENT_AMOUNT_PROBING: R.is_amount_probing()}
     is_large = in_large_group(tx, "card_num")
-    # Counted threefold, as the joins widen them.
-    ordinary = spread(tx if is_large is None else tx.filter(~is_large), "card_num", rows=3 * tx.count())
-    rows = with_previous(enriched(ordinary, owners), F.col("_known_terminal"))
+    ordinary = _located(tx if is_large is None else tx.filter(~is_large), terminal_history)
+    ordinary = spread(ordinary.repartition("card_num"), "card_num", rows=tx.count())
+    rows = with_previous(ordinary, F.col("_known_terminal"))
     rows = rows.withColumns({name: F.col("_known_terminal") & hit if name == EVENT_CITY_HOP else hit for name, hit in window_rules.items()})
     rows = rows.drop("prev_city", "prev_date", *[f"{c}{i}" for c in ("amt", "result", "date") for i in (1, 2)])
+    rows = _owned(rows, owners, blacklist_history)
     if is_large is not None:
         # Such cards are few; to shuffle their rows by card would put each in one task.
-        large = materialize(enriched(tx.filter(is_large), F.broadcast(owners.filter(is_large))), scratch or checkpoint_folder(tx.sparkSession))
+        large = enriched_transactions(tx.filter(is_large), F.broadcast(owners.filter(is_large)), terminal_history, blacklist_history)
+        large = materialize(large, scratch or checkpoint_folder(tx.sparkSession))
         order = ("trans_id", "card_num", "trans_day", "trans_date")
         places = previous_location(large.filter("_known_terminal").select(*order, "terminal_city"), stored=True)
         attempts = previous_attempts(large.select(*order, "oper_result", "amt"), stored=True)

@@ -33,5 +33,16 @@ def test_window_rules_shuffle_no_card_again(spark, small_dir):
     assert plain_exchanges(plan) == 2
 
 
+def test_cards_are_compared_before_owners_widen_their_rows(spark, small_dir):
+    from fraudmart.operators.report import flagged
+    from fraudmart.plans.sources import Sources
+
+    s = Sources(spark, small_dir)
+    rows = flagged(s.transactions, s.owners, s.terminal_history, s.blacklist_history, scratch=s.scratch)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "fio" not in plan[plan.index("Window [") :].split("Window [")[1].split("\n")[0]
+    assert plan.index("Join LeftOuter, (card_num") < plan.index("Window [")
+
+
 def plain_exchanges(plan):
     return sum("Exchange hashpartitioning" in line for line in plan.splitlines())

@@ -34,3 +34,10 @@ def test_a_load_parses_new_files_only(spark, small_dir, monkeypatch):
     for feed in read:
         assert {r[0] for r in feed.select("file_path").distinct().collect()} <= new
     assert read
+
+
+def test_many_rows_are_not_merged_into_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    rows = spark.range(300)
+    assert common.spread(rows, "id", rows=300).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert common.spread(rows, "id", rows=99) is rows
