@@ -1,11 +1,12 @@
 """What analysts and investigators ask of flagged transactions.
 
 ``flagged`` is a table of :func:`fraudmart.operators.report.flagged`; ``hits`` has one row per
-transaction and rule that flags it, with ``trans_id`` and ``event_type``."""
+transaction and rule that flags it, with ``trans_id`` and ``event_type``. Without ``hits``, the
+transactions are such a table themselves, and no join has to bring their rules to them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.schemas import EVENT_AMOUNT_PROBING, EVENT_CITY_HOP, RESULT_SUCCESS, TRANSACTION_COLUMNS
@@ -23,6 +24,16 @@ def rules_by_transaction(hits: DataFrame) -> DataFrame:
     return hits.groupBy("trans_id").agg(F.array_sort(F.collect_set("event_type")).alias("rules"))
 
 
+def _with_rules(tx: DataFrame, hits: DataFrame | None) -> DataFrame:
+    return tx if hits is None else tx.join(rules_by_transaction(hits), "trans_id", "left")
+
+
+def _has_rule(*labels: str) -> Column:
+    """Whether one of the labels, or any at all, flags a transaction."""
+    found = F.arrays_overlap("rules", F.array(*map(F.lit, labels))) if labels else F.size("rules") > 0
+    return F.col("rules").isNotNull() & found
+
+
 def terminal_fraud_rates(tx: DataFrame, hits: DataFrame) -> DataFrame:
     """How much of each terminal's traffic is flagged. Transactions without a terminal form
     one row; several rules count once."""
@@ -63,24 +74,26 @@ def fraud_cases(enriched: DataFrame, hits: DataFrame, gap_s: int = 86_400) -> Da
     )
 
 
-def common_purchase_points(tx: DataFrame, hits: DataFrame) -> DataFrame:
+def common_purchase_points(tx: DataFrame, hits: DataFrame | None = None) -> DataFrame:
     """For each terminal, how many cards were used there and how many of these showed
     stolen-card behaviour later at another terminal.
 
     Of a card's alerts only two matter for any terminal: the latest one, and the latest at
-    a different terminal than that. So cards with many alerts meet their uses just once."""
-    uses = (
-        tx.filter(F.col("card_num").isNotNull() & F.col("terminal").isNotNull())
-        .groupBy("terminal", "card_num")
-        .agg(F.min("trans_date").alias("first_use"))
+    a different terminal than that. So transactions are first reduced to one row for each
+    card and terminal."""
+    behaviour = _has_rule(EVENT_CITY_HOP, EVENT_AMOUNT_PROBING)
+    places = (
+        _with_rules(tx, hits)
+        .filter(F.col("card_num").isNotNull())
+        .groupBy("card_num", "terminal")
+        .agg(F.min("trans_date").alias("first_use"), F.max(F.when(behaviour, F.col("trans_date"))).alias("at"))
     )
-    behaviour = hits.filter(F.col("event_type").isin(EVENT_CITY_HOP, EVENT_AMOUNT_PROBING)).select("trans_id").distinct()
-    places = tx.join(behaviour, "trans_id").groupBy("card_num", "terminal").agg(F.max("trans_date").alias("at"))
-    latest = places.groupBy("card_num").agg(F.max(F.struct("at", "terminal")).alias("last"))
-    elsewhere = F.when(~F.col("terminal").eqNullSafe(F.col("last.terminal")), F.col("at"))
-    alerts = places.join(latest, "card_num").groupBy("card_num", "last").agg(F.max(elsewhere).alias("other"))
-    later = F.when(F.col("terminal").eqNullSafe(F.col("last.terminal")), F.col("other")).otherwise(F.col("last.at"))
-    found = uses.join(alerts, "card_num", "left").groupBy("terminal").agg(
+    card = Window.partitionBy("card_num")
+    alert = F.when(F.col("at").isNotNull(), F.struct("at", "terminal"))
+    is_last = F.col("terminal").eqNullSafe(F.col("last.terminal"))
+    places = places.withColumn("last", F.max(alert).over(card)).withColumn("other", F.max(F.when(~is_last, F.col("at"))).over(card))
+    later = F.when(is_last, F.col("other")).otherwise(F.col("last.at"))
+    found = places.filter(F.col("terminal").isNotNull()).groupBy("terminal").agg(
         F.count(F.lit(1)).alias("cards"), F.count_if(later > F.col("first_use")).alias("later_flagged")
     )
     return found.withColumn("later_share", F.col("later_flagged") / F.col("cards"))

@@ -768,12 +768,6 @@ def _flagged(s: Sources) -> DataFrame:
     return RP.flagged(s.transactions, s.owners, s.terminal_history, s.blacklist_history, scratch=s.scratch)
 
 
-def _rows_and_hits(s: Sources, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """The named columns of all transactions, stored once, and the rule hits on them."""
-    rows = materialize(_flagged(s).select("trans_id", *columns, "rules"), s.scratch)
-    return rows, rows.select("trans_id", F.explode("rules").alias("event_type"))
-
-
 def transaction_mart(spark: SparkSession, source_dir: str, run_ts: _dt.datetime = LOAD_RUN_TS) -> DataFrame:
     """Write the analysts' table of transactions and return it. Each run replaces it whole,
     so none leaves repeated rows."""
@@ -783,6 +777,12 @@ def transaction_mart(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
     return wh.read_latest("transaction_mart", mart.schema)
 
 
+def _rows_and_hits(s: Sources, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The named columns of all transactions, stored once, and the rule hits on them."""
+    rows = materialize(_flagged(s).select("trans_id", *columns, "rules"), s.scratch)
+    return rows, rows.select("trans_id", F.explode("rules").alias("event_type"))
+
+
 def terminal_fraud_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each terminal's transactions on ready days that the rules flag."""
     s = Sources(spark, source_dir)
@@ -799,7 +799,7 @@ def fraud_cases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def common_purchase_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Terminals whose cards were later misused elsewhere."""
-    return I.common_purchase_points(*_rows_and_hits(Sources(spark, source_dir), "trans_date", "card_num", "terminal"))
+    return I.common_purchase_points(_flagged(Sources(spark, source_dir)))
 
 
 def feed_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,6 +54,15 @@ def test_rates_count_each_transaction_once(spark):
     assert found == {("T", 2, 2, Decimal("1.50"), 1.0), (None, 1, 0, Decimal("0.00"), 0.0)}
 
 
+def test_flagged_transactions_bring_their_rules_along(spark):
+    tx = _tx(spark, ("1", 0, "a", "T", "SUCCESS", "1.5"), ("2", 5, "a", "U", "SUCCESS", None), ("3", 0, None, None, None, "4"))
+    hits = _hits(spark, ("2", "city_hop"), ("2", "contract_invalid"))
+    flagged = tx.join(I.rules_by_transaction(hits), "trans_id", "left")
+    for query in (I.common_purchase_points,):
+        assert sorted(map(str, query(flagged).collect())) == sorted(map(str, query(tx, hits).collect())) != []
+        assert "Join" not in query(flagged.localCheckpoint())._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_each_cell_breaks_one_rule(spark):
     rows = spark.createDataFrame(
         [("f", 1, " ", "1" * 250 + " " * 9), ("f", 2, "31.04.2024", "1" * 257), ("f", 3, "1.4.2024", None), ("f", 3, "1.4.2024", None)],
