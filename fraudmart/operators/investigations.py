@@ -54,10 +54,10 @@ def transaction_mart(flagged: DataFrame) -> DataFrame:
     )
 
 
-def fraud_cases(enriched: DataFrame, hits: DataFrame, gap_s: int = 86_400) -> DataFrame:
+def fraud_cases(enriched: DataFrame, hits: DataFrame | None = None, gap_s: int = 86_400) -> DataFrame:
     """Each holder's flagged transactions in cases: a hit belongs to the case of the hit
     before it if it comes at most ``gap_s`` seconds later."""
-    flagged = enriched.join(rules_by_transaction(hits), "trans_id")
+    flagged = _with_rules(enriched, hits).filter(_has_rule())
     lost = F.when(F.col("oper_result") == RESULT_SUCCESS, F.col("amt"))
     # Times are whole seconds, so the half tells the last second that counts from the next.
     return (

@@ -793,8 +793,7 @@ def terminal_fraud_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def fraud_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagged transactions of ready days, grouped into cases by holder and time."""
     s = Sources(spark, source_dir)
-    rows, hits = _rows_and_hits(s, "trans_day", "trans_date", "card_num", "client_id", "oper_result", "amt")
-    return I.fraud_cases(RP.for_days(rows.drop("rules"), s.ready()), hits)
+    return I.fraud_cases(RP.for_days(_flagged(s), s.ready()))
 
 
 def common_purchase_points(spark: SparkSession, source_dir: str) -> DataFrame:
