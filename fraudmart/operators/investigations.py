@@ -34,14 +34,13 @@ def _has_rule(*labels: str) -> Column:
     return F.col("rules").isNotNull() & found
 
 
-def terminal_fraud_rates(tx: DataFrame, hits: DataFrame) -> DataFrame:
+def terminal_fraud_rates(tx: DataFrame, hits: DataFrame | None = None) -> DataFrame:
     """How much of each terminal's traffic is flagged. Transactions without a terminal form
     one row; several rules count once."""
-    flagged = hits.select("trans_id").distinct().withColumn("flag", F.lit(1))
     rates = (
-        tx.join(flagged, "trans_id", "left")
+        _with_rules(tx, hits)
         .groupBy("terminal")
-        .agg(F.count(F.lit(1)).alias("transactions"), F.count("flag").alias("flagged"), _total(F.when(F.col("flag") == 1, F.col("amt")), "flagged_amt"))
+        .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(_has_rule()).alias("flagged"), _total(F.when(_has_rule(), F.col("amt")), "flagged_amt"))
     )
     return rates.withColumn("flagged_share", F.col("flagged") / F.col("transactions"))
 

@@ -777,17 +777,10 @@ def transaction_mart(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
     return wh.read_latest("transaction_mart", mart.schema)
 
 
-def _rows_and_hits(s: Sources, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """The named columns of all transactions, stored once, and the rule hits on them."""
-    rows = materialize(_flagged(s).select("trans_id", *columns, "rules"), s.scratch)
-    return rows, rows.select("trans_id", F.explode("rules").alias("event_type"))
-
-
 def terminal_fraud_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each terminal's transactions on ready days that the rules flag."""
     s = Sources(spark, source_dir)
-    rows, hits = _rows_and_hits(s, "trans_day", "terminal", "amt")
-    return I.terminal_fraud_rates(RP.for_days(rows, s.ready()), hits)
+    return I.terminal_fraud_rates(RP.for_days(_flagged(s), s.ready()))
 
 
 def fraud_cases(spark: SparkSession, source_dir: str) -> DataFrame:

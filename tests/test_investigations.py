@@ -58,7 +58,7 @@ def test_flagged_transactions_bring_their_rules_along(spark):
     tx = _tx(spark, ("1", 0, "a", "T", "SUCCESS", "1.5"), ("2", 5, "a", "U", "SUCCESS", None), ("3", 0, None, None, None, "4"))
     hits = _hits(spark, ("2", "city_hop"), ("2", "contract_invalid"))
     flagged = tx.join(I.rules_by_transaction(hits), "trans_id", "left")
-    for query in (I.common_purchase_points, I.fraud_cases):
+    for query in (I.terminal_fraud_rates, I.fraud_cases, I.common_purchase_points):
         assert sorted(map(str, query(flagged).collect())) == sorted(map(str, query(tx, hits).collect())) != []
         assert "Join" not in query(flagged.localCheckpoint())._jdf.queryExecution().optimizedPlan().toString()
 
