@@ -41,3 +41,17 @@ def test_many_rows_are_not_merged_into_few_tasks(spark, monkeypatch):
     rows = spark.range(300)
     assert common.spread(rows, "id", rows=300).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert common.spread(rows, "id", rows=99) is rows
+
+
+def test_a_large_load_writes_each_bucket_in_parts(spark, small_dir, monkeypatch):
+    s, counts = Sources(spark, small_dir), []
+    for task_rows in (common.TASK_ROWS, 50):
+        monkeypatch.setattr(common, "TASK_ROWS", task_rows)
+        wh = C.fresh_warehouse(spark, "test_bucket_parts")
+        D.load_transactions(wh, C.feeds_of(s), dt.datetime(2024, 4, 11, 6, 30))
+        files = D.stored_transactions(wh).select("_metadata.file_name", "trans_id").distinct()
+        counts.append((files.select("file_name").distinct().count(), files.count()))
+        # Every id is found again in its bucket.
+        assert TX.append_new_transactions(wh.bucketed("transactions", D.TRANSACTIONS, "trans_id", "trans_day"), s.transaction_rows).isEmpty()
+    (few, rows), (many, same) = counts
+    assert many > few and rows == same > 0
