@@ -149,8 +149,9 @@ def amount_probing(
     return hits
 
 
-def as_rule_hits(hits: DataFrame) -> DataFrame:
-    """The rule output shape: ``trans_id, event_dt, client_id, passport``."""
+def as_rule_hits(hits: DataFrame, *more: str) -> DataFrame:
+    """The rule output shape: ``trans_id, event_dt, client_id, passport`` and the columns
+    named in ``more``."""
     return hits.select(
-        "trans_id", F.col("trans_date").alias("event_dt"), "client_id", F.col("passport_num").alias("passport")
+        "trans_id", F.col("trans_date").alias("event_dt"), "client_id", F.col("passport_num").alias("passport"), *more
     )

@@ -106,10 +106,9 @@ def refresh_alerts(wh: Warehouse, rule: str) -> int:
     owners = owner_lookup(dims.cards, dims.accounts, dims.holders)
     hits = fn(tx, wh, owners).filter(F.col("trans_day").isin(*days))
     run_id = uuid.uuid4().hex
-    out = R.as_rule_hits(hits).join(hits.select("trans_id", "trans_day"), "trans_id")
     wh.append(
         "alerts",
-        out.withColumns({"rule": F.lit(rule), "run_id": F.lit(run_id)}).select(*ALERTS.fieldNames()),
+        R.as_rule_hits(hits, "trans_day").withColumns({"rule": F.lit(rule), "run_id": F.lit(run_id)}).select(*ALERTS.fieldNames()),
         partition_by=("rule", "trans_day", "run_id"),
     )
     runs = wh.spark.createDataFrame([(rule, d, run_id, seq) for d in days], ALERT_RUNS)
