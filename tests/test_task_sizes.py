@@ -55,3 +55,10 @@ def test_a_large_load_writes_each_bucket_in_parts(spark, small_dir, monkeypatch)
         assert TX.append_new_transactions(wh.bucketed("transactions", D.TRANSACTIONS, "trans_id", "trans_day"), s.transaction_rows).isEmpty()
     (few, rows), (many, same) = counts
     assert many > few and rows == same > 0
+
+
+def test_repeated_ids_are_found_in_as_many_tasks_as_the_session_has(spark, small_dir, monkeypatch):
+    s = Sources(spark, small_dir)
+    monkeypatch.setattr(common, "TASK_ROWS", s.feed.count() // 3)
+    plan = TX.duplicate_transactions(s.feed, s.accepted)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
